@@ -1,0 +1,19 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is sent to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small``.
+
+    The count runs on the small side only. Beyond the bound the join falls back
+    to the shuffle join that Catalyst and AQE choose.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
