@@ -313,3 +313,168 @@ SELECT region, CAST(count(*) AS INT) AS n_months,
             THEN corr(median_price, mean_sora) END AS pearson
 FROM j GROUP BY region
 """
+
+
+RESALE_FILES_SQL = f"SELECT * FROM ({RAW_FILE_MANIFEST_SQL}) WHERE dataset = 'resale' AND is_data"
+RAW_COLS = ("month, town, flat_type, block, street_name, storey_range, floor_area_sqm, flat_model, "
+            "lease_commence_date, remaining_lease, resale_price")
+
+CLASSIFY_TOWNS_SQL = """
+SELECT r.town, coalesce(t.maturity, 'Uncategorized') AS maturity,
+       coalesce(t.region, 'Uncategorized') AS region, t.town IS NOT NULL AS listed, r.n_rows
+FROM (SELECT town, count(*) AS n_rows FROM resale_records GROUP BY town) r
+LEFT JOIN town_classes t ON t.town = r.town
+"""
+
+TOWN_NORMALIZATION_SQL = """
+SELECT r.town, r.n_rows, r.normalized, t.town AS listed_town, r.normalized <> r.town AS changed
+FROM (SELECT town, count(*) AS n_rows,
+             regexp_replace(trim(regexp_replace(upper(town), '\\s+', ' ', 'g')), ' ?/ ?', '/', 'g') AS normalized
+      FROM resale_records WHERE town IS NOT NULL GROUP BY town) r
+LEFT JOIN town_classes t ON t.town = r.normalized
+"""
+
+PARSE_REMAINING_LEASE_SQL = f"""
+SELECT remaining_lease, count(*) AS n_rows, {lease_sql('remaining_lease')} AS lease_months
+FROM resale_records WHERE remaining_lease IS NOT NULL GROUP BY remaining_lease
+"""
+
+STOREY_SQL_LOW = ("CASE WHEN regexp_full_match(storey_range, '[0-9]+ (?i:TO) [0-9]+') "
+                  "THEN TRY_CAST(split_part(storey_range, ' ', 1) AS INT) END")
+STOREY_SQL_HIGH = ("CASE WHEN regexp_full_match(storey_range, '[0-9]+ (?i:TO) [0-9]+') "
+                   "THEN TRY_CAST(split_part(storey_range, ' ', 3) AS INT) END")
+
+STOREY_BOUNDS_SQL = f"""
+SELECT storey_range, n_rows, low, high, high - low + 1 AS band
+FROM (SELECT storey_range, count(*) AS n_rows, {STOREY_SQL_LOW} AS low, {STOREY_SQL_HIGH} AS high
+      FROM resale_records WHERE storey_range IS NOT NULL GROUP BY storey_range)
+"""
+
+BATCH_RANGE_AUDIT_SQL = f"""
+WITH f AS ({RESALE_FILES_SQL}),
+b AS (SELECT batch, lo, hi, CAST(count(*) AS INT) AS n_files FROM f GROUP BY ALL),
+r AS (SELECT f.batch, {month_sql('r.month')} AS m, f.lo, f.hi FROM resale_records r JOIN f USING (file_id)),
+a AS (SELECT batch, count(*) AS n_rows, min(m) AS mn, max(m) AS mx,
+             count(*) FILTER (WHERE m IS NULL) AS n_null_month,
+             count(*) FILTER (WHERE m < CAST(lo || '-01' AS DATE) OR m > CAST(hi || '-01' AS DATE)) AS n_outside
+      FROM r GROUP BY batch)
+SELECT b.batch, b.lo, b.hi, b.n_files, coalesce(a.n_rows, 0) AS n_rows,
+       strftime(a.mn, '%Y-%m') AS min_month, strftime(a.mx, '%Y-%m') AS max_month,
+       coalesce(a.n_null_month, 0) AS n_null_month, coalesce(a.n_outside, 0) AS n_outside,
+       coalesce(strftime(a.mn, '%Y-%m') = b.lo AND strftime(a.mx, '%Y-%m') = b.hi, false) AS matches
+FROM b LEFT JOIN a USING (batch)
+"""
+
+MONTH_COVERAGE_SQL = f"""
+WITH f AS ({RESALE_FILES_SQL}),
+b AS (SELECT batch, lo, hi, max(modified) AS t, bool_and(committed) AS allc, bool_or(committed) AS anyc
+      FROM f GROUP BY ALL),
+bm AS (SELECT b.*, CAST(g AS DATE) AS m FROM b,
+       generate_series(CAST(lo || '-01' AS DATE), CAST(hi || '-01' AS DATE), INTERVAL 1 MONTH) t(g))
+SELECT strftime(m, '%Y-%m') AS month, CAST(count(*) OVER (PARTITION BY m) AS INT) AS n_batches,
+       batch AS winning_batch, allc AS winning_committed,
+       bool_or(anyc) OVER (PARTITION BY m) AS any_committed
+FROM bm QUALIFY row_number() OVER (PARTITION BY m ORDER BY t DESC, hi DESC, lo DESC) = 1
+"""
+
+RAW_VS_LOADED_COUNTS_SQL = f"""
+WITH c AS ({RESALE_CLASSIFIED_SQL}),
+b AS (SELECT DISTINCT batch FROM ({RESALE_FILES_SQL})),
+a AS (SELECT batch, count(*) AS raw_rows, count(*) FILTER (WHERE reason IS NULL) AS loaded,
+             count(*) FILTER (WHERE reason = 'null_month') AS null_month,
+             count(*) FILTER (WHERE reason = 'outside_range') AS outside_range,
+             count(*) FILTER (WHERE reason = 'not_before_as_of') AS not_before_as_of,
+             count(*) FILTER (WHERE reason = 'superseded') AS superseded
+      FROM c GROUP BY batch)
+SELECT b.batch, coalesce(raw_rows, 0) AS raw_rows, coalesce(loaded, 0) AS loaded,
+       coalesce(null_month, 0) AS null_month, coalesce(outside_range, 0) AS outside_range,
+       coalesce(not_before_as_of, 0) AS not_before_as_of, coalesce(superseded, 0) AS superseded
+FROM b LEFT JOIN a USING (batch)
+"""
+
+DUPLICATE_SALES_IN_BATCH_SQL = f"""
+SELECT f.batch, {', '.join('r.' + c.strip() for c in RAW_COLS.split(','))}, count(*) AS n_copies
+FROM resale_records r JOIN ({RESALE_FILES_SQL}) f USING (file_id)
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+CROSS_BATCH_DUPLICATES_SQL = f"""
+SELECT {RAW_COLS}, CAST(count(*) AS INT) AS n_batches, list_sort(list(batch)) AS batches
+FROM (SELECT DISTINCT f.batch, {', '.join('r.' + c.strip() for c in RAW_COLS.split(','))}
+      FROM resale_records r JOIN ({RESALE_FILES_SQL}) f USING (file_id))
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+RULES_SQL = f"""
+  {month_sql('month')} IS NULL AS f_month,
+  town IS NULL OR town NOT IN (SELECT town FROM town_classes) AS f_town,
+  NOT coalesce({valid_sql('resale_price')}, false) AS f_price,
+  NOT coalesce({valid_sql('floor_area_sqm')}, false) AS f_area,
+  lease_commence_date IS NULL OR lease_commence_date < 1900 OR lease_commence_date > 2030 AS f_lease_year,
+  {STOREY_SQL_LOW} IS NULL OR {STOREY_SQL_HIGH} IS NULL AS f_storey
+"""
+
+RESALE_QUALITY_REPORT_SQL = f"""
+WITH f AS ({RESALE_FILES_SQL}),
+r AS (SELECT f.batch, {RULES_SQL} FROM resale_records JOIN f USING (file_id)),
+a AS (SELECT batch, count(*) AS n_rows, count(*) FILTER (WHERE f_month) AS bad_month,
+             count(*) FILTER (WHERE f_town) AS bad_town, count(*) FILTER (WHERE f_price) AS bad_price,
+             count(*) FILTER (WHERE f_area) AS bad_area,
+             count(*) FILTER (WHERE f_lease_year) AS bad_lease_year,
+             count(*) FILTER (WHERE f_storey) AS bad_storey,
+             count(*) FILTER (WHERE NOT (f_month OR f_town OR f_price OR f_area OR f_lease_year OR f_storey)) AS n_clean
+      FROM r GROUP BY batch)
+SELECT b.batch, coalesce(n_rows, 0) AS n_rows, coalesce(bad_month, 0) AS bad_month,
+       coalesce(bad_town, 0) AS bad_town, coalesce(bad_price, 0) AS bad_price,
+       coalesce(bad_area, 0) AS bad_area, coalesce(bad_lease_year, 0) AS bad_lease_year,
+       coalesce(bad_storey, 0) AS bad_storey, coalesce(n_clean, 0) AS n_clean
+FROM (SELECT DISTINCT batch FROM f) b LEFT JOIN a USING (batch)
+"""
+
+RESALE_QUARANTINE_SQL = f"""
+SELECT file_id, {RAW_COLS},
+       CASE WHEN f_month THEN 'month' WHEN f_town THEN 'town' WHEN f_price THEN 'price'
+            WHEN f_area THEN 'area' WHEN f_lease_year THEN 'lease_year' WHEN f_storey THEN 'storey' END AS reason
+FROM (SELECT *, {RULES_SQL} FROM resale_records)
+WHERE f_month OR f_town OR f_price OR f_area OR f_lease_year OR f_storey
+"""
+
+RATES_QUARANTINE_SQL = f"""
+SELECT file_id, end_of_day, sora,
+       CASE WHEN NOT coalesce({COMPLETE_RATES_SQL}, false) THEN 'incomplete'
+            WHEN {day_sql('end_of_day')} IS NULL THEN 'bad_day' END AS reason
+FROM rate_records
+WHERE NOT coalesce({COMPLETE_RATES_SQL}, false) OR {day_sql('end_of_day')} IS NULL
+"""
+
+RATE_BATCH_OVERLAPS_SQL = f"""
+WITH r AS (SELECT r.*, f.batch, {day_sql('r.end_of_day')} AS day
+           FROM rate_records r JOIN ({RATE_FILES_SQL}) f USING (file_id))
+SELECT day, CAST(count(DISTINCT batch) AS INT) AS n_batches, count(*) AS n_rows,
+       CAST(count(DISTINCT CASE WHEN {COMPLETE_RATES_SQL}
+            THEN (CAST(sora AS FLOAT), CAST(sora_index AS FLOAT), CAST(comp_1m_sora AS FLOAT),
+                  CAST(comp_3m_sora AS FLOAT), CAST(comp_6m_sora AS FLOAT)) END) AS INT) AS n_values
+FROM r WHERE day IS NOT NULL GROUP BY day HAVING count(DISTINCT batch) >= 2
+"""
+
+RATE_REVISIONS_SQL = f"""
+WITH c AS (
+  SELECT {day_sql('end_of_day')} AS end_of_day, CAST(sora AS FLOAT) AS sora
+  FROM (SELECT DISTINCT end_of_day, sora, sora_index, comp_1m_sora, comp_3m_sora, comp_6m_sora
+        FROM rate_records WHERE {COMPLETE_RATES_SQL}
+          AND file_id IN (SELECT file_id FROM ({RATE_FILES_SQL}))))
+SELECT end_of_day, CAST(count(DISTINCT sora) AS INT) AS n_values,
+       min(CAST(sora AS DOUBLE)) AS min_sora, max(CAST(sora AS DOUBLE)) AS max_sora
+FROM c WHERE end_of_day IS NOT NULL GROUP BY end_of_day HAVING count(DISTINCT sora) >= 2
+"""
+
+NEWEST_RAW_BATCH_SQL = f"""
+SELECT dataset, batch, modified, committed FROM ({RAW_FILE_MANIFEST_SQL}) WHERE is_data
+QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY modified DESC, path DESC) = 1
+"""
+
+LOAD_WATERMARK_SQL = f"""
+SELECT dataset, hi AS watermark, batch FROM ({RAW_FILE_MANIFEST_SQL})
+WHERE is_data AND committed AND modified < TIMESTAMPTZ '2022-01-15 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY hi DESC, lo DESC) = 1
+"""
