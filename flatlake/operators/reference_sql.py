@@ -478,3 +478,218 @@ SELECT dataset, hi AS watermark, batch FROM ({RAW_FILE_MANIFEST_SQL})
 WHERE is_data AND committed AND modified < TIMESTAMPTZ '2022-01-15 00:00:00+00'
 QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY hi DESC, lo DESC) = 1
 """
+
+
+# ---- captured feed pages -------------------------------------------------
+
+PAGE_OK_SQL = ("(status = 200 AND CASE WHEN coalesce(json_valid(body), false) "
+               "THEN json_type(body, '$.result.records') = 'ARRAY' ELSE false END)")
+NOT_PROBE_SQL = "coalesce(json_extract_string(params, '$.sort'), '') <> 'month desc'"
+
+
+def whole_sql(x: str) -> str:
+    t = f"trim({x})"
+    return (f"CASE WHEN regexp_full_match({t}, '-?[0-9]+') THEN TRY_CAST({t} AS BIGINT) "
+            f"WHEN TRY_CAST({t} AS DOUBLE) = floor(TRY_CAST({t} AS DOUBLE)) "
+            f"THEN CAST(TRY_CAST({t} AS DOUBLE) AS BIGINT) END")
+
+
+def field_sql(rec: str, name: str) -> str:
+    return f"json_extract_string({rec}, '$.\"{name}\"')"
+
+
+FEED_RECORDS_SQL = """
+WITH p AS (SELECT page_id, dataset, body FROM feed_pages
+           WHERE coalesce(json_valid(body), false) AND json_type(body, '$.result.records') = 'ARRAY'),
+e AS (SELECT page_id, dataset, body, unnest(range(CAST(json_array_length(body, '$.result.records') AS BIGINT))) AS i FROM p),
+r AS (SELECT page_id, dataset, body, i, json_extract(body, '$.result.records[' || i || ']') AS rec FROM e)
+SELECT page_id, dataset,
+       """ + whole_sql("json_extract_string(body, '$.result.total')") + """ AS total,
+       CAST(i AS INT) AS pos,
+       MAP(json_keys(rec), list_transform(json_keys(rec), lambda k: json_extract_string(rec, '$."' || k || '"'))) AS record
+FROM r
+"""
+
+
+def latest_pages_sql(dataset: str, drop_probes: bool) -> str:
+    probe = f" AND {NOT_PROBE_SQL}" if drop_probes else ""
+    return (f"SELECT * FROM feed_pages WHERE dataset = '{dataset}' AND {PAGE_OK_SQL}{probe} "
+            "QUALIFY row_number() OVER (PARTITION BY params ORDER BY requested_at DESC, page_id DESC) = 1")
+
+
+def records_sql(pages: str) -> str:
+    return (f"SELECT page_id, params, unnest(CAST(json_extract(body, '$.result.records') AS JSON[])) AS rec "
+            f"FROM ({pages})")
+
+
+RESALE_FEED_COLUMNS_SQL = ", ".join(
+    (f"TRY_CAST(trim({field_sql('rec', c)}) AS DOUBLE) AS {c}" if c in ("floor_area_sqm", "resale_price")
+     else f"{whole_sql(field_sql('rec', c))} AS {c}" if c == "lease_commence_date"
+     else f"{field_sql('rec', c)} AS {c}")
+    for c in ["month", "town", "flat_type", "block", "street_name", "storey_range", "floor_area_sqm",
+              "flat_model", "lease_commence_date", "remaining_lease", "resale_price"]
+)
+
+RESALE_FEED_EXTRACT_SQL = (f"SELECT {RESALE_FEED_COLUMNS_SQL} "
+                           f"FROM ({records_sql(latest_pages_sql('resale', True))})")
+
+_RATE_EXTRA = [
+    "aggregate_volume", "calculation_method", "commercial_bills_3m", "highest_transaction",
+    "interbank_12m", "interbank_1m", "interbank_1w", "interbank_2m", "interbank_3m", "interbank_6m",
+    "interbank_overnight", "lowest_transaction", "on_rmb_facility_rate", "preliminary",
+    "published_date", "sgs_repo_overnight_rate", "sor_average", "standing_facility_borrow",
+    "standing_facility_deposit", "usd_sibor_3m", "timestamp",
+]
+_RATE_VALUES = ["sora", "sora_index", "comp_1m_sora", "comp_3m_sora", "comp_6m_sora"]
+
+RATES_FEED_EXTRACT_SQL = (
+    f"SELECT {field_sql('rec', 'end_of_day')} AS end_of_day, "
+    + ", ".join(f"TRY_CAST(trim({field_sql('rec', c)}) AS DOUBLE) AS {c}" for c in _RATE_VALUES) + ", "
+    + ", ".join(f"{field_sql('rec', c)} AS \"{c}\"" for c in _RATE_EXTRA)
+    + f" FROM ({records_sql(latest_pages_sql('rates', False))})"
+)
+
+PAGE_PLAN_CHECK_SQL = f"""
+WITH p AS (
+  SELECT dataset,
+         CASE dataset WHEN 'resale' THEN json_extract_string(params, '$.filters')
+                      WHEN 'rates' THEN json_extract_string(params, '$."between[end_of_day]"') END AS request,
+         coalesce(TRY_CAST(json_extract_string(params, '$.offset') AS BIGINT), 0) AS off,
+         requested_at, page_id, coalesce({PAGE_OK_SQL}, false) AS ok,
+         {whole_sql("json_extract_string(CASE WHEN coalesce(json_valid(body), false) THEN body END, '$.result.total')")} AS total,
+         CASE WHEN coalesce({PAGE_OK_SQL}, false) THEN json_array_length(CASE WHEN coalesce({PAGE_OK_SQL}, false) THEN body END, '$.result.records') END AS n
+  FROM feed_pages WHERE {NOT_PROBE_SQL}),
+reqs AS (SELECT DISTINCT dataset, request FROM p),
+t AS (SELECT dataset, request, total FROM p WHERE ok
+      QUALIFY row_number() OVER (PARTITION BY dataset, request ORDER BY requested_at DESC, page_id DESC) = 1),
+o AS (SELECT dataset, request, count(*) AS offs, sum(n) AS recs FROM (
+        SELECT dataset, request, off, n FROM p WHERE ok
+        QUALIFY row_number() OVER (PARTITION BY dataset, request, off ORDER BY requested_at DESC, page_id DESC) = 1)
+      GROUP BY ALL)
+SELECT r.dataset, r.request, t.total,
+       CAST(CASE WHEN t.total = 0 THEN 1
+                 ELSE ceil(t.total / CASE r.dataset WHEN 'resale' THEN 500 ELSE 100 END) END AS INT) AS pages_expected,
+       CAST(coalesce(o.offs, 0) AS INT) AS offsets_received,
+       CAST(coalesce(o.recs, 0) AS BIGINT) AS records_received,
+       coalesce(o.recs, 0) = t.total AND coalesce(o.offs, 0) =
+         CAST(CASE WHEN t.total = 0 THEN 1
+                   ELSE ceil(t.total / CASE r.dataset WHEN 'resale' THEN 500 ELSE 100 END) END AS INT) AS complete
+FROM reqs r LEFT JOIN t USING (dataset, request) LEFT JOIN o USING (dataset, request)
+"""
+
+FEED_PAGE_ERRORS_SQL = f"""
+WITH p AS (SELECT dataset, params, requested_at, NOT coalesce({PAGE_OK_SQL}, false) AS failed FROM feed_pages)
+SELECT dataset, params, CAST(count(*) AS INT) AS n_attempts,
+       CAST(count(*) FILTER (WHERE failed) AS INT) AS n_failed,
+       min(requested_at) FILTER (WHERE failed) AS first_failure,
+       coalesce(max(requested_at) FILTER (WHERE NOT failed) > min(requested_at) FILTER (WHERE failed), false) AS recovered
+FROM p GROUP BY ALL HAVING count(*) FILTER (WHERE failed) > 0
+"""
+
+
+def source_periods_sql(as_of: str | None) -> str:
+    cut = f" AND requested_at < TIMESTAMPTZ '{as_of} 00:00:00+00'" if as_of else ""
+    return f"""
+SELECT dataset, CASE
+    WHEN dataset = 'resale' AND regexp_full_match({field_sql('rec', 'month')}, '[0-9]{{4}}-(0[1-9]|1[0-2])')
+      THEN {field_sql('rec', 'month')}
+    WHEN dataset = 'rates' AND regexp_full_match({field_sql('rec', 'end_of_day')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      AND try_strptime({field_sql('rec', 'end_of_day')}, '%Y-%m-%d') IS NOT NULL
+      THEN {field_sql('rec', 'end_of_day')} END AS p
+FROM (SELECT dataset, unnest(CAST(json_extract(body, '$.result.records') AS JSON[])) AS rec
+      FROM feed_pages WHERE {PAGE_OK_SQL}{cut})
+"""
+
+
+LATEST_SOURCE_PERIOD_SQL = f"""
+SELECT dataset, max(p) AS latest FROM ({source_periods_sql('2022-01-15')}) WHERE p IS NOT NULL GROUP BY dataset
+"""
+
+
+def watermark_sql(dataset: str, as_of: str | None) -> str:
+    cut = f" AND modified < TIMESTAMPTZ '{as_of} 00:00:00+00'" if as_of else ""
+    return (f"SELECT hi AS watermark FROM ({RAW_FILE_MANIFEST_SQL}) "
+            f"WHERE dataset = '{dataset}' AND is_data AND committed{cut} ORDER BY hi DESC LIMIT 1")
+
+
+MONTHLY_FRESHNESS_SQL = f"""
+WITH l AS (SELECT max(p) AS latest FROM ({source_periods_sql('2022-01-15')}) WHERE dataset = 'resale'),
+w AS ({watermark_sql('resale', '2022-01-15')})
+SELECT 'resale' AS dataset, l.latest, w.watermark,
+       CAST(date_diff('month', CAST(w.watermark || '-01' AS DATE), CAST(l.latest || '-01' AS DATE)) AS INT) AS months_ahead,
+       coalesce(date_diff('month', CAST(w.watermark || '-01' AS DATE), CAST(l.latest || '-01' AS DATE)) >= 1, true) AS has_new
+FROM l LEFT JOIN w ON true
+"""
+
+DAILY_FRESHNESS_SQL = f"""
+WITH l AS (SELECT max(p) AS latest FROM ({source_periods_sql(None)}) WHERE dataset = 'rates'),
+w AS ({watermark_sql('rates', None)})
+SELECT 'rates' AS dataset, l.latest, w.watermark,
+       CAST(CAST(l.latest AS DATE) - CAST(w.watermark AS DATE) AS INT) AS days_ahead,
+       coalesce(CAST(l.latest AS DATE) - CAST(w.watermark AS DATE) >= 1, true) AS has_new
+FROM l LEFT JOIN w ON true
+"""
+
+PENDING_MONTHS_SQL = f"""
+WITH f AS ({MONTHLY_FRESHNESS_SQL}),
+e AS (SELECT min(p) AS earliest FROM ({source_periods_sql('2022-01-15')}) WHERE dataset = 'resale'),
+b AS (SELECT CASE WHEN watermark IS NULL THEN CAST(e.earliest || '-01' AS DATE)
+                  ELSE CAST(watermark || '-01' AS DATE) + INTERVAL 1 MONTH END AS first_m,
+             least(CAST(latest || '-01' AS DATE), DATE '2021-12-01') AS last_m
+      FROM f, e WHERE latest IS NOT NULL)
+SELECT strftime(CAST(g AS DATE), '%Y-%m') AS month FROM b, generate_series(first_m, last_m, INTERVAL 1 MONTH) t(g)
+"""
+
+RESALE_MONTHLY_LOAD_SQL = f"""
+WITH src AS ({RESALE_FEED_EXTRACT_SQL}),
+w AS ({watermark_sql('resale', '2022-02-01')}),
+cur AS (SELECT {CURATED_RESALE_COLUMNS_SQL} FROM src r LEFT JOIN town_classes t ON t.town = r.town)
+SELECT cur.* FROM cur LEFT JOIN w ON true
+WHERE cur.month IS NOT NULL AND cur.month < DATE '2022-02-01'
+  AND (w.watermark IS NULL OR cur.month > CAST(w.watermark || '-01' AS DATE))
+"""
+
+RATES_DAILY_LOAD_SQL = f"""
+WITH src AS ({RATES_FEED_EXTRACT_SQL}),
+d AS ({watermark_sql('rates', '2026-06-01')}),
+t AS (SELECT DISTINCT {day_sql('end_of_day')} AS end_of_day, CAST(sora AS FLOAT) AS sora,
+             CAST(sora_index AS FLOAT) AS sora_index, CAST(comp_1m_sora AS FLOAT) AS comp_1m_sora,
+             CAST(comp_3m_sora AS FLOAT) AS comp_3m_sora, CAST(comp_6m_sora AS FLOAT) AS comp_6m_sora
+      FROM rate_records WHERE {COMPLETE_RATES_SQL} AND file_id IN (
+        SELECT file_id FROM ({RATE_FILES_SQL}) WHERE committed AND modified < TIMESTAMPTZ '2026-06-01 00:00:00+00')),
+c AS (SELECT DISTINCT {day_sql('end_of_day')} AS end_of_day, CAST(sora AS FLOAT) AS sora,
+             CAST(sora_index AS FLOAT) AS sora_index, CAST(comp_1m_sora AS FLOAT) AS comp_1m_sora,
+             CAST(comp_3m_sora AS FLOAT) AS comp_3m_sora, CAST(comp_6m_sora AS FLOAT) AS comp_6m_sora
+      FROM (SELECT DISTINCT end_of_day, sora, sora_index, comp_1m_sora, comp_3m_sora, comp_6m_sora
+            FROM src WHERE {COMPLETE_RATES_SQL})),
+l AS (SELECT max({day_sql('end_of_day')}) AS latest FROM src)
+SELECT c.* FROM c, l LEFT JOIN d ON true
+WHERE c.end_of_day IS NOT NULL AND c.end_of_day <= l.latest
+  AND (d.watermark IS NULL OR c.end_of_day >= CAST(d.watermark AS DATE))
+  AND NOT EXISTS (SELECT 1 FROM t WHERE t.end_of_day = c.end_of_day AND t.sora = c.sora
+                  AND t.sora_index = c.sora_index AND t.comp_1m_sora = c.comp_1m_sora
+                  AND t.comp_3m_sora = c.comp_3m_sora AND t.comp_6m_sora = c.comp_6m_sora)
+"""
+
+RESALE_LOAD_RECOVERY_SQL = f"""
+WITH files AS ({RESALE_FILES_SQL}),
+b AS (SELECT batch, lo, hi, max(modified) AS t, bool_and(committed) AS allc FROM files GROUP BY ALL),
+bm AS (SELECT b.*, CAST(g AS DATE) AS m FROM b,
+       generate_series(CAST(lo || '-01' AS DATE), CAST(hi || '-01' AS DATE), INTERVAL 1 MONTH) t(g)),
+pending AS (SELECT m FROM bm WHERE m < DATE '2027-01-01'
+            QUALIFY row_number() OVER (PARTITION BY m ORDER BY t DESC, hi DESC, lo DESC) = 1 AND NOT allc)
+SELECT * FROM ({RESALE_LAKE_REBUILD_SQL}) WHERE month IN (SELECT m FROM pending)
+"""
+
+CURATED_BATCH_WRITE_SQL = f"""
+SELECT f.batch, {CURATED_RESALE_COLUMNS_SQL}
+FROM resale_records r JOIN ({RESALE_FILES_SQL}) f USING (file_id)
+LEFT JOIN town_classes t ON t.town = r.town
+"""
+
+RESALE_FEED_LAND_SQL = f"""
+WITH r AS (SELECT json_extract_string(params, '$.filters') AS filters, {RESALE_FEED_COLUMNS_SQL}
+           FROM ({records_sql(latest_pages_sql('resale', True))})),
+g AS (SELECT filters, min(month) AS lo, max(month) AS hi FROM r GROUP BY filters)
+SELECT g.lo || '_' || g.hi AS batch, {RAW_COLS} FROM r JOIN g USING (filters) WHERE g.lo IS NOT NULL
+"""

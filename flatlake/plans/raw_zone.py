@@ -143,3 +143,18 @@ def feed_page_errors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_source_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.latest_source_period(Lake(spark, source_dir).feed_pages, PROBE_AS_OF)
+
+
+def monthly_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lake(spark, source_dir)
+    return incremental.monthly_freshness(lake.feed_pages, lake.raw_files, PROBE_AS_OF)
+
+
+def daily_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lake(spark, source_dir)
+    return incremental.daily_freshness(lake.feed_pages, lake.raw_files)
+
+
+def pending_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lake(spark, source_dir)
+    return incremental.pending_months(lake.feed_pages, lake.raw_files, PROBE_AS_OF)

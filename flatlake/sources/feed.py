@@ -196,7 +196,8 @@ def earliest_source_month(pages: DataFrame, as_of) -> DataFrame:
         p = p.where(F.col("requested_at") < F.lit(as_of_timestamp(as_of)))
     month = F.col("r")["month"]
     rec = p.where(page_ok()).select(F.explode("records").alias("r"))
-    return rec.where(is_strict_month(month)).agg(F.min(month).alias("earliest"))
+    return (rec.where(is_strict_month(month)).groupBy(F.lit("resale").alias("dataset"))
+            .agg(F.min(month).alias("earliest")))
 
 
 def as_of_timestamp(as_of) -> Column:
