@@ -33,11 +33,12 @@ def whole_number(text: Column) -> Column:
             .when(~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < 9.0e18), d.cast("bigint")))
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
+def parsed_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
     """Pages with ``records`` (array, NULL when the body has none) and ``total``."""
     env = F.from_json(F.col("body"), ENVELOPE)
     return pages.select(
         "page_id", "dataset", "requested_at", "params", "status",
+        *(["body"] if keep_body else []),
         env["result"]["records"].alias("records"),
         whole_number(env["result"]["total"]).alias("total"),
     )
@@ -80,7 +81,11 @@ def resale_feed_rows(pages: DataFrame) -> DataFrame:
     """Typed resale records of the latest successful page per request, with
     the request's ``params`` and ``page_id``."""
     rec = _records(latest_ok_pages(pages, "resale", drop_probes=True))
-    r = F.col("r")
+    return rec.select("page_id", "params", *resale_record_columns(F.col("r")))
+
+
+def resale_record_columns(r: Column) -> list[Column]:
+    """Typed resale raw columns read by name from a record map."""
     cols = []
     for c in RESALE_RAW_COLUMNS:
         v = r[c]
@@ -89,7 +94,7 @@ def resale_feed_rows(pages: DataFrame) -> DataFrame:
         elif c == "lease_commence_date":
             v = whole_number(v)
         cols.append(v.alias(c))
-    return rec.select("page_id", "params", *cols)
+    return cols
 
 
 def resale_feed_extract(pages: DataFrame) -> DataFrame:
