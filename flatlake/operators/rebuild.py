@@ -74,18 +74,20 @@ def winners_of(bm: DataFrame) -> DataFrame:
 
 def classify_resale_records(records: DataFrame, raw_files: DataFrame,
                             town_classes: DataFrame, as_of: str | dt.date,
-                            keep_raw: bool = False) -> DataFrame:
+                            keep_raw: bool = False, carry: list[str] | None = None
+                            ) -> DataFrame:
     """Curated records of resale data files with ``batch`` and load ``reason``.
 
     ``reason`` is NULL for records the table takes, else one of ``REASONS``.
-    With ``keep_raw`` the raw month text and ``file_id`` are kept as well.
+    With ``keep_raw`` the raw month text is kept as ``_raw_month``; ``carry``
+    names further record columns to pass through.
     """
     files = data_files(raw_files, "resale")
     winners = month_winners(batches(files), as_of).select(
         "month", F.col("batch").alias("_winner")
     )
     lookup = TownLookup(town_classes)
-    keep = ["file_id", "batch", "lo", "hi"] + (["_raw_month"] if keep_raw else [])
+    keep = ["file_id", "batch", "lo", "hi"] + (["_raw_month"] if keep_raw else []) + (carry or [])
     src = records
     if keep_raw:
         src = src.withColumn("_raw_month", F.col("month"))
@@ -107,10 +109,11 @@ def classify_resale_records(records: DataFrame, raw_files: DataFrame,
 
 
 def resale_table_rows(records: DataFrame, raw_files: DataFrame,
-                      town_classes: DataFrame, as_of: str | dt.date) -> DataFrame:
+                      town_classes: DataFrame, as_of: str | dt.date,
+                      carry: list[str] | None = None) -> DataFrame:
     """The rows of the curated resale table rebuilt from every landed batch."""
-    classified = classify_resale_records(records, raw_files, town_classes, as_of)
-    return classified.where(F.col("reason").isNull()).select(*RESALE_COLUMNS)
+    classified = classify_resale_records(records, raw_files, town_classes, as_of, carry=carry)
+    return classified.where(F.col("reason").isNull()).select(*RESALE_COLUMNS, *(carry or []))
 
 
 def rate_data_rows(records: DataFrame, raw_files: DataFrame,
