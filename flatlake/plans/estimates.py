@@ -36,3 +36,48 @@ def audit_sample(spark: SparkSession, source_dir: str, seed: int = AUDIT_SEED,
     rows = rebuild.resale_table_rows(records, lake.raw_files, lake.town_classes, LAKE_AS_OF,
                                      carry=["_key", "_pos"])
     return approx.audit_sample(rows, k)
+
+
+def _models():
+    from flatlake.operators import models
+    return models
+
+
+def price_model(spark: SparkSession, source_dir: str, model_dir: str | None = None
+                ) -> DataFrame:
+    """Train on sales up to 2024-12, save the model, and report its median
+    absolute percentage error on each month of 2025-2026 (never seen)."""
+    import datetime as dt
+
+    from flatlake.session import scratch_dir
+
+    models = _models()
+    rows = models.eligible(resale_table(spark, source_dir))
+    train, test = models.split_by_month(rows, dt.date(2024, 12, 1), dt.date(2025, 1, 1),
+                                        dt.date(2026, 12, 1))
+    model = models.fit_price_model(train)
+    model.write().overwrite().save(model_dir or scratch_dir(spark, "price-model"))
+    return models.holdout_error(model, test)
+
+
+def price_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every sale by how far its price is from a model of all sales."""
+    models = _models()
+    table = resale_table(spark, source_dir)
+    model = models.fit_price_model(models.eligible(table))
+    return models.anomaly_scores(model, table)
+
+
+def town_price_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _models().town_price_clusters(resale_table(spark, source_dir), k=4)
+
+
+def repeat_sales_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _models().repeat_sales_index(resale_table(spark, source_dir))
+
+
+def compounded_rate_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from flatlake.operators.rates import compounded_rate_check as check
+    from flatlake.plans.tables import rates_current
+
+    return check(rates_current(spark, source_dir))
