@@ -640,23 +640,25 @@ b AS (SELECT CASE WHEN watermark IS NULL THEN CAST(e.earliest || '-01' AS DATE)
 SELECT strftime(CAST(g AS DATE), '%Y-%m') AS month FROM b, generate_series(first_m, last_m, INTERVAL 1 MONTH) t(g)
 """
 
-RESALE_MONTHLY_LOAD_SQL = f"""
+def resale_monthly_load_sql(as_of: str) -> str:
+    return f"""
 WITH src AS ({RESALE_FEED_EXTRACT_SQL}),
-w AS ({watermark_sql('resale', '2022-02-01')}),
+w AS ({watermark_sql('resale', as_of)}),
 cur AS (SELECT {CURATED_RESALE_COLUMNS_SQL} FROM src r LEFT JOIN town_classes t ON t.town = r.town)
 SELECT cur.* FROM cur LEFT JOIN w ON true
-WHERE cur.month IS NOT NULL AND cur.month < DATE '2022-02-01'
+WHERE cur.month IS NOT NULL AND cur.month < date_trunc('month', DATE '{as_of}')
   AND (w.watermark IS NULL OR cur.month > CAST(w.watermark || '-01' AS DATE))
 """
 
-RATES_DAILY_LOAD_SQL = f"""
+def rates_daily_load_sql(as_of: str) -> str:
+    return f"""
 WITH src AS ({RATES_FEED_EXTRACT_SQL}),
-d AS ({watermark_sql('rates', '2026-06-01')}),
+d AS ({watermark_sql('rates', as_of)}),
 t AS (SELECT DISTINCT {day_sql('end_of_day')} AS end_of_day, CAST(sora AS FLOAT) AS sora,
              CAST(sora_index AS FLOAT) AS sora_index, CAST(comp_1m_sora AS FLOAT) AS comp_1m_sora,
              CAST(comp_3m_sora AS FLOAT) AS comp_3m_sora, CAST(comp_6m_sora AS FLOAT) AS comp_6m_sora
       FROM rate_records WHERE {COMPLETE_RATES_SQL} AND file_id IN (
-        SELECT file_id FROM ({RATE_FILES_SQL}) WHERE committed AND modified < TIMESTAMPTZ '2026-06-01 00:00:00+00')),
+        SELECT file_id FROM ({RATE_FILES_SQL}) WHERE committed AND modified < TIMESTAMPTZ '{as_of} 00:00:00+00')),
 c AS (SELECT DISTINCT {day_sql('end_of_day')} AS end_of_day, CAST(sora AS FLOAT) AS sora,
              CAST(sora_index AS FLOAT) AS sora_index, CAST(comp_1m_sora AS FLOAT) AS comp_1m_sora,
              CAST(comp_3m_sora AS FLOAT) AS comp_3m_sora, CAST(comp_6m_sora AS FLOAT) AS comp_6m_sora
@@ -671,6 +673,39 @@ WHERE c.end_of_day IS NOT NULL AND c.end_of_day <= l.latest
                   AND t.comp_3m_sora = c.comp_3m_sora AND t.comp_6m_sora = c.comp_6m_sora)
 """
 
+RESALE_MONTHLY_LOAD_SQL = resale_monthly_load_sql("2022-02-01")
+RATES_DAILY_LOAD_SQL = rates_daily_load_sql("2026-06-01")
+
+LAKE_RUN_SQL = f"""
+WITH r AS ({resale_monthly_load_sql('2022-02-01')}),
+d AS ({rates_daily_load_sql('2022-02-01')}),
+wr AS ({watermark_sql('resale', '2022-02-01')}),
+wd AS ({watermark_sql('rates', '2022-02-01')}),
+lr AS (SELECT max(month) AS m FROM ({RESALE_FEED_EXTRACT_SQL})
+       WHERE regexp_full_match(month, '[0-9]{{4}}-(0[1-9]|1[0-2])')),
+ld AS (SELECT max({day_sql('end_of_day')}) AS d FROM ({RATES_FEED_EXTRACT_SQL}))
+SELECT 'resale' AS dataset, wr.watermark AS watermark_before,
+       lr.m IS NOT NULL AND (wr.watermark IS NULL OR lr.m > wr.watermark) AS has_new,
+       (SELECT count(*) FROM r) AS rows_loaded,
+       coalesce((SELECT strftime(max(month), '%Y-%m') FROM r), wr.watermark) AS watermark_after
+FROM lr LEFT JOIN wr ON true
+UNION ALL
+SELECT 'rates', wd.watermark,
+       ld.d IS NOT NULL AND (wd.watermark IS NULL OR strftime(ld.d, '%Y-%m-%d') > wd.watermark),
+       (SELECT count(*) FROM d),
+       coalesce((SELECT strftime(max(end_of_day), '%Y-%m-%d') FROM d), wd.watermark)
+FROM ld LEFT JOIN wd ON true
+"""
+
+ORDERED_RATES_EXTRACT_SQL = f"""
+SELECT CAST(rn - 1 AS BIGINT) AS pos, end_of_day, sora, sora_index, comp_1m_sora, comp_3m_sora, comp_6m_sora
+FROM (SELECT *, row_number() OVER (ORDER BY end_of_day ASC NULLS FIRST, sora ASC NULLS FIRST,
+             sora_index ASC NULLS FIRST, comp_1m_sora ASC NULLS FIRST, comp_3m_sora ASC NULLS FIRST,
+             comp_6m_sora ASC NULLS FIRST) AS rn
+      FROM ({RATES_FEED_EXTRACT_SQL}))
+WHERE rn > 200 AND rn <= 300
+"""
+
 RESALE_LOAD_RECOVERY_SQL = f"""
 WITH files AS ({RESALE_FILES_SQL}),
 b AS (SELECT batch, lo, hi, max(modified) AS t, bool_and(committed) AS allc FROM files GROUP BY ALL),

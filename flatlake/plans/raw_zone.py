@@ -158,3 +158,7 @@ def daily_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 def pending_months(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake(spark, source_dir)
     return incremental.pending_months(lake.feed_pages, lake.raw_files, PROBE_AS_OF)
+
+
+def ordered_rates_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.ordered_rates_extract(Lake(spark, source_dir).feed_pages, 200, 100)

@@ -207,3 +207,25 @@ def earliest_source_month(pages: DataFrame, as_of) -> DataFrame:
 
 def as_of_timestamp(as_of) -> Column:
     return F.lit(as_timestamp(as_of)).cast("timestamp")
+
+
+def ordered_window(rows: DataFrame, order: list[Column], offset: int, limit: int) -> DataFrame:
+    """Rows at positions ``offset .. offset + limit - 1`` of ``order``, with ``pos``.
+
+    Spark plans ``orderBy().offset().limit()`` as a top-k that keeps at most
+    ``offset + limit`` rows per partition, so no full sort is shuffled.
+    """
+    from pyspark.sql import Window
+
+    page = rows.orderBy(*order).offset(offset).limit(limit)
+    w = Window.orderBy(*order)
+    return page.select((F.row_number().over(w) - 1 + offset).cast("bigint").alias("pos"), "*")
+
+
+def ordered_rates_extract(pages: DataFrame, offset: int = 200, limit: int = 100) -> DataFrame:
+    """One window of the rate feed in ascending day order, as the paged reader
+    requests it."""
+    cols = ["end_of_day", *RATE_VALUE_COLUMNS]
+    rows = rates_feed_extract(pages).select(*cols)
+    order = [F.col(c).asc_nulls_first() for c in cols]
+    return ordered_window(rows, order, offset, limit)

@@ -13,6 +13,7 @@ FEED = [
     ("page_plan_check", ref.PAGE_PLAN_CHECK_SQL),
     ("feed_page_errors", ref.FEED_PAGE_ERRORS_SQL),
     ("latest_source_period", ref.LATEST_SOURCE_PERIOD_SQL),
+    ("ordered_rates_extract", ref.ORDERED_RATES_EXTRACT_SQL),
 ]
 
 LOADS = [
@@ -23,6 +24,7 @@ LOADS = [
     ("resale_feed_land", ref.RESALE_FEED_LAND_SQL),
     ("resale_monthly_load", ref.RESALE_MONTHLY_LOAD_SQL),
     ("rates_daily_load", ref.RATES_DAILY_LOAD_SQL),
+    ("lake_run", ref.LAKE_RUN_SQL),
 ]
 
 
