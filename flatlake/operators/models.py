@@ -3,9 +3,10 @@
 The price model is a linear model of log price on one-hot town, flat type and
 flat model, log floor area, lease start year, storey, and a piecewise-linear
 time trend (hinge terms at fixed knots, so the latest slope extrapolates into
-months the model has not seen). It is fitted with the Huber loss, so the few
-prices keyed in 1000 times too large barely move it. Fitting is a distributed
-L-BFGS over aggregated gradients: no data leaves the executors.
+months the model has not seen). It is fitted by least squares twice, the
+second time without the rows the first fit finds grossly mispriced (prices
+keyed 1000 times too large). Each fit aggregates the normal equations on the
+executors in one pass; no rows leave them.
 """
 
 from __future__ import annotations
@@ -75,13 +76,37 @@ def price_pipeline() -> Pipeline:
     numeric = ["log_area", "lease_year", "log_storey", "t"] + [f"t_{k}" for k in TREND_KNOTS]
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES] + numeric,
                           outputCol="features")
-    reg = LinearRegression(featuresCol="features", labelCol="label", loss="huber",
-                           maxIter=200, regParam=1e-4, solver="l-bfgs")
+    reg = LinearRegression(featuresCol="features", labelCol="label", regParam=1e-6,
+                           solver="normal")
     return Pipeline(stages=[*idx, enc, vec, reg])
 
 
+# A training row whose price is this far (in log units) from the first fit is
+# treated as mis-keyed and left out of the second fit.
+OUTLIER_LOG_DISTANCE = 0.7
+
+
 def fit_price_model(train: DataFrame) -> PipelineModel:
-    return price_pipeline().fit(features(train))
+    """Fit the pipeline robustly in two least-squares passes.
+
+    Each fit solves the normal equations from one aggregated pass (weighted
+    least squares over at most a few hundred features). The second fit leaves
+    out rows more than ``exp(0.7)`` (about 2x) away from the first fit, so
+    prices keyed 1000 times too large do not bend the model. The feature rows
+    are persisted (memory, spilling to disk) while fitting, since every stage
+    passes over them; a lost executor recomputes its part from lineage.
+    """
+    from pyspark import StorageLevel
+
+    rows = features(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = price_pipeline().fit(rows)
+        kept = first.transform(rows).where(
+            F.abs(F.col("label") - F.col("prediction")) <= OUTLIER_LOG_DISTANCE
+        ).select(*rows.columns)
+        return price_pipeline().fit(kept)
+    finally:
+        rows.unpersist()
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

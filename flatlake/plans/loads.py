@@ -32,7 +32,7 @@ from flatlake.sinks.lake import (
     write_folders, write_month_table,
 )
 from flatlake.sources import feed
-from flatlake.sources.manifest import batches, data_files
+from flatlake.sources.manifest import batches, data_files, folder_of
 from flatlake.sources.snapshot import csv_snapshot_scan as scan_snapshot
 from flatlake.sources.tables import Lake
 
@@ -181,7 +181,7 @@ def curated_batch_write(spark: SparkSession, source_dir: str, lake_root: str | N
 
 def _folder_of_file():
     """The folder directly holding each row's file."""
-    return F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
+    return folder_of(F.col("_metadata.file_path"))
 
 
 def resale_feed_land(spark: SparkSession, source_dir: str, lake_root: str | None = None

@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 
 from flatlake.functions.periods import STRICT_DAY, STRICT_MONTH
 
-_FOLDER = r"([^/]+)/[^/]+$"
-_NAME = r"([^/]+)$"
+
+
+def folder_of(path: Column) -> Column:
+    """Name of the folder directly holding an object (linear-time string ops)."""
+    return F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+
+
+def name_of(path: Column) -> Column:
+    """Object name: the last path segment."""
+    return F.substring_index(path, "/", -1)
 
 
 def _strict(pattern: str) -> str:
@@ -36,8 +44,8 @@ def raw_file_manifest(raw_files: DataFrame) -> DataFrame:
     (resale) or two days (rates); ``is_data`` marks ``.json`` objects that are
     not hidden or marker files and sit in such a folder.
     """
-    folder = F.regexp_extract("path", _FOLDER, 1)
-    name = F.regexp_extract("path", _NAME, 1)
+    folder = F.when(F.col("path").contains("/"), folder_of(F.col("path"))).otherwise(F.lit(""))
+    name = name_of(F.col("path"))
     lo = F.split(folder, "_").getItem(0)
     hi = F.split(folder, "_").getItem(1)
     is_batch = (

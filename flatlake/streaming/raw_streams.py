@@ -29,14 +29,13 @@ from pyspark.sql import types as T
 
 from flatlake.functions.periods import month_start, parse_day, parse_month
 from flatlake.operators.curate import complete_rates, curate_resale, type_rates
-from flatlake.operators.joins import checked_broadcast
 from flatlake.operators.lookup import bounded_rows
 from flatlake.operators.rebuild import batch_months, winners_of
 from flatlake.schemas import (
     RATE_KEPT_COLUMNS, RATE_RAW_SCHEMA, RATE_VALUE_COLUMNS, RESALE_RAW_SCHEMA,
 )
 from flatlake.sinks.lake import read_month_table, write_month_table
-from flatlake.sources.manifest import _RATES_BATCH, _RESALE_BATCH
+from flatlake.sources.manifest import _RATES_BATCH, _RESALE_BATCH, folder_of, name_of
 
 FILE_ID = T.StructField("file_id", T.LongType())
 REGISTRY_SCHEMA = T.StructType([
@@ -53,11 +52,11 @@ def with_file_id(schema: T.StructType) -> T.StructType:
 
 
 def _folder() -> F.Column:
-    return F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
+    return folder_of(F.col("_metadata.file_path"))
 
 
 def _name() -> F.Column:
-    return F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    return name_of(F.col("_metadata.file_path"))
 
 
 def _data_file(pattern: str) -> F.Column:
@@ -90,11 +89,12 @@ class ResaleRawStream:
     """Load resale raw batches into the month-partitioned table as they land."""
 
     def __init__(self, raw_zone: str, table: str, registry: str, checkpoint: str,
-                 town_classes: DataFrame, as_of: str | dt.date):
+                 staging: str, town_classes: DataFrame, as_of: str | dt.date):
         self.raw_zone = raw_zone.rstrip("/")
         self.table = table
         self.registry = registry
         self.checkpoint = checkpoint
+        self.staging = staging
         self.town_classes = town_classes
         self.as_of = as_of
         self.schema = with_file_id(RESALE_RAW_SCHEMA)
@@ -104,12 +104,16 @@ class ResaleRawStream:
         folders = [r["batch"] for r in bounded_rows(batch.select("batch").distinct())]
         if not folders:
             return
-        # Whole folders: every file of a touched folder, as present now.
-        whole = (spark.read.schema(self.schema)
-                 .json([f"{self.raw_zone}/{b}" for b in folders])
-                 .where(_data_file(_RESALE_BATCH))
-                 .select("*", _folder().alias("batch"),
-                         F.col("_metadata.file_modification_time").alias("file_time")))
+        # Whole folders: every file of a touched folder, as present now, parsed
+        # once into a staging table that the steps below read.
+        stage = f"{self.staging}/epoch={epoch}"
+        (spark.read.schema(self.schema)
+         .json([f"{self.raw_zone}/{b}" for b in folders])
+         .where(_data_file(_RESALE_BATCH))
+         .select("*", _folder().alias("batch"),
+                 F.col("_metadata.file_modification_time").alias("file_time"))
+         .write.mode("overwrite").parquet(stage))
+        whole = spark.read.parquet(stage)
         touched = whole.groupBy("batch").agg(F.max("file_time").alias("batch_time")).select(
             "batch", F.split("batch", "_")[0].alias("lo"), F.split("batch", "_")[1].alias("hi"),
             "batch_time", F.lit(epoch).cast("long").alias("epoch"))
@@ -125,9 +129,11 @@ class ResaleRawStream:
         months = batch_months(all_batches).where(F.col("month") < F.lit(open_month))
         won = winners_of(months).where(F.col("batch").isin(folders)).select(
             "month", F.col("batch").alias("_winner"))
-        curated = curate_resale(whole, self.town_classes, keep=["batch"])
-        rows = curated.join(checked_broadcast(won), "month").where(F.col("batch") == F.col("_winner"))
-        if won.limit(1).count() > 0:
+        won_rows = bounded_rows(won)
+        if won_rows:
+            won_months = F.broadcast(spark.createDataFrame(won_rows, won.schema))
+            curated = curate_resale(whole, self.town_classes, keep=["batch"])
+            rows = curated.join(won_months, "month").where(F.col("batch") == F.col("_winner"))
             write_month_table(rows, self.table)
         # Registry last: a folder counts as processed once its months are written.
         spark.createDataFrame(touched_rows, REGISTRY_SCHEMA).write.mode("append").parquet(
