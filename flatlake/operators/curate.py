@@ -74,3 +74,15 @@ def curate_rates(records: DataFrame) -> DataFrame:
 
 
 RESALE_OUTPUT = RESALE_COLUMNS
+
+
+def conform_schema(df: DataFrame, schema) -> DataFrame:
+    """Give raw values the declared column types; absent fields become typed
+    NULLs, values that do not convert become NULL, extra columns are dropped."""
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
