@@ -728,3 +728,15 @@ WITH r AS (SELECT json_extract_string(params, '$.filters') AS filters, {RESALE_F
 g AS (SELECT filters, min(month) AS lo, max(month) AS hi FROM r GROUP BY filters)
 SELECT g.lo || '_' || g.hi AS batch, {RAW_COLS} FROM r JOIN g USING (filters) WHERE g.lo IS NOT NULL
 """
+
+FEED_LAKE_RECONCILIATION_SQL = f"""
+WITH f AS (SELECT {month_sql('month')} AS month, count(*) AS n FROM ({RESALE_FEED_EXTRACT_SQL}) GROUP BY 1),
+l AS (SELECT {month_sql('r.month')} AS month, count(*) AS n
+      FROM resale_records r WHERE file_id IN (SELECT file_id FROM ({RESALE_FILES_SQL})) GROUP BY 1),
+t AS (SELECT month, count(*) AS n FROM ({RESALE_LAKE_REBUILD_SQL}) GROUP BY 1),
+m AS (SELECT month FROM f UNION SELECT month FROM l UNION SELECT month FROM t)
+SELECT m.month, coalesce(f.n, 0) AS n_feed, coalesce(l.n, 0) AS n_landed,
+       coalesce(t.n, 0) AS n_loaded, coalesce(f.n, 0) - coalesce(t.n, 0) AS feed_minus_loaded
+FROM m LEFT JOIN f USING (month) LEFT JOIN l USING (month) LEFT JOIN t USING (month)
+WHERE m.month IS NOT NULL
+"""

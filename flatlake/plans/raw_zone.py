@@ -162,3 +162,13 @@ def pending_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ordered_rates_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.ordered_rates_extract(Lake(spark, source_dir).feed_pages, 200, 100)
+
+
+def feed_lake_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lake(spark, source_dir)
+    files = manifest.data_files(lake.raw_files, "resale").select("file_id")
+    landed = lake.resale_records.join(files, "file_id", "left_semi")
+    table = rebuild.resale_table_rows(lake.resale_records, lake.raw_files, lake.town_classes,
+                                      LAKE_AS_OF)
+    return audit.feed_lake_reconciliation(feed.resale_feed_extract(lake.feed_pages), landed,
+                                          table)

@@ -28,6 +28,7 @@ CASES = [
     ("rate_revisions", ref.RATE_REVISIONS_SQL),
     ("newest_raw_batch", ref.NEWEST_RAW_BATCH_SQL),
     ("load_watermark", ref.LOAD_WATERMARK_SQL),
+    ("feed_lake_reconciliation", ref.FEED_LAKE_RECONCILIATION_SQL),
 ]
 
 
