@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from flatlake.functions.periods import parse_day, parse_month
 from flatlake.operators.lookup import TownLookup
-from flatlake.schemas import (
-    RATE_KEPT_COLUMNS, RATE_VALUE_COLUMNS, RESALE_COLUMNS, UNCATEGORIZED,
-)
+from flatlake.schemas import RATE_KEPT_COLUMNS, RATE_VALUE_COLUMNS, UNCATEGORIZED
 
 
 def curate_resale_columns(lookup: TownLookup, keep: list[str] | None = None) -> list:
@@ -73,8 +71,6 @@ def curate_rates(records: DataFrame) -> DataFrame:
     return type_rates(complete_rates(kept).distinct())
 
 
-RESALE_OUTPUT = RESALE_COLUMNS
-
 
 def conform_schema(df: DataFrame, schema) -> DataFrame:
     """Give raw values the declared column types; absent fields become typed

@@ -45,7 +45,7 @@ def eligible_condition() -> Column:
 
 
 def eligible(resale: DataFrame) -> DataFrame:
-    """Rows a price model can learn from or be judged on."""
+    """Rows a price model can learn from or be evaluated on."""
     return resale.where(eligible_condition())
 
 

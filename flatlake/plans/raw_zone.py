@@ -81,7 +81,7 @@ def rate_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     from flatlake.operators.rates import rate_revisions as revisions
 
     lake = Lake(spark, source_dir)
-    return revisions(audit.rate_revisions_input(lake.rate_records, lake.raw_files))
+    return revisions(audit.curated_rate_files(lake.rate_records, lake.raw_files))
 
 
 def curate_resale(spark: SparkSession, source_dir: str) -> DataFrame:
