@@ -68,7 +68,7 @@ def features(rows: DataFrame) -> DataFrame:
     return rows.select("*", *cols)
 
 
-def price_pipeline() -> Pipeline:
+def feature_pipeline() -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep")
            for c in CATEGORIES]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES],
@@ -76,9 +76,12 @@ def price_pipeline() -> Pipeline:
     numeric = ["log_area", "lease_year", "log_storey", "t"] + [f"t_{k}" for k in TREND_KNOTS]
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES] + numeric,
                           outputCol="features")
-    reg = LinearRegression(featuresCol="features", labelCol="label", regParam=1e-6,
-                           solver="normal")
-    return Pipeline(stages=[*idx, enc, vec, reg])
+    return Pipeline(stages=[*idx, enc, vec])
+
+
+def regression() -> LinearRegression:
+    return LinearRegression(featuresCol="features", labelCol="label", regParam=1e-6,
+                            solver="normal")
 
 
 # A training row whose price is this far (in log units) from the first fit is
@@ -87,26 +90,33 @@ OUTLIER_LOG_DISTANCE = 0.7
 
 
 def fit_price_model(train: DataFrame) -> PipelineModel:
-    """Fit the pipeline robustly in two least-squares passes.
-
-    Each fit solves the normal equations from one aggregated pass (weighted
-    least squares over at most a few hundred features). The second fit leaves
-    out rows more than ``exp(0.7)`` (about 2x) away from the first fit, so
-    prices keyed 1000 times too large do not bend the model. The feature rows
-    are persisted (memory, spilling to disk) while fitting, since every stage
-    passes over them; a lost executor recomputes its part from lineage.
+    """Fit the model robustly in two least-squares passes.
+
+    The categorical encoders are fitted once. Each regression solves the normal
+    equations from one aggregated pass (weighted least squares over a few
+    hundred features); the second leaves out rows more than ``exp(0.7)``
+    (about 2x) away from the first fit, so prices keyed 1000 times too large do
+    not bend the model. The assembled rows are persisted (memory, spilling to
+    disk) while fitting; a lost executor recomputes its part from lineage.
     """
     from pyspark import StorageLevel
 
     rows = features(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = price_pipeline().fit(rows)
-        kept = first.transform(rows).where(
-            F.abs(F.col("label") - F.col("prediction")) <= OUTLIER_LOG_DISTANCE
-        ).select(*rows.columns)
-        return price_pipeline().fit(kept)
+        prep = feature_pipeline().fit(rows)
+        assembled = prep.transform(rows).select("features", "label").persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            first = regression().fit(assembled)
+            kept = first.transform(assembled).where(
+                F.abs(F.col("label") - F.col("prediction")) <= OUTLIER_LOG_DISTANCE
+            ).select("features", "label")
+            second = regression().fit(kept)
+        finally:
+            assembled.unpersist()
     finally:
         rows.unpersist()
+    return PipelineModel(stages=[*prep.stages, second])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
