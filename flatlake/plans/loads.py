@@ -9,6 +9,8 @@ come back to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from flatlake.operators import rebuild
 from flatlake.operators.curate import (
     complete_rates, curate_resale, curate_resale_columns, type_rates,
 )
+from flatlake.operators.filters import exclude_open_month, filter_date_range, filter_months
 from flatlake.operators.incremental import load_watermark
 from flatlake.operators.joins import checked_broadcast
 from flatlake.operators.lookup import TownLookup
@@ -76,8 +79,7 @@ def resale_first_load(spark: SparkSession, source_dir: str, lake_root: str | Non
     lookup_cols = curate_resale_columns(TownLookup(lake.town_classes))
     staged = raw.select(*RESALE_RAW_COLUMNS, F.struct(*RESALE_RAW_COLUMNS).alias("_raw"))
     curated = staged.select("_raw", *lookup_cols)
-    open_month = month_start(as_of)
-    loadable = curated.where(F.col("month").isNotNull() & (F.col("month") < F.lit(open_month)))
+    loadable = exclude_open_month(curated.where(F.col("month").isNotNull()), "month", as_of)
     quarantine = curated.where(F.col("month").isNull()).select("_raw.*").withColumn(
         "reason", F.lit("null_month"))
     lo, hi, n = _month_range(loadable)
@@ -154,7 +156,7 @@ def resale_load_recovery(spark: SparkSession, source_dir: str, lake_root: str |
     layout = _layout(spark, lake_root, "resale-recovery")
     pending = pending_resale_months(lake.raw_files, as_of)
     rows = rebuild.resale_table_rows(lake.resale_records, lake.raw_files, lake.town_classes, as_of)
-    redo = rows.join(checked_broadcast(pending.select("month")), "month", "left_semi")
+    redo = filter_months(rows, "month", pending.select("month"))
     write_month_table(redo, layout.table("resale"))
     done = [(r["batch"], r["lo"], r["hi"], 0) for r in
             pending.select("batch", "lo", "hi").distinct().collect()]
@@ -282,11 +284,10 @@ def rates_daily_load(spark: SparkSession, source_dir: str, lake_root: str | None
                                          "comp_1m_sora float, comp_3m_sora float, comp_6m_sora float")
     kept = complete_rates(source.select(*RATE_KEPT_COLUMNS)).distinct()
     typed = type_rates(kept).where(F.col("end_of_day").isNotNull())
-    cond = F.col("end_of_day") <= F.lit(latest)
-    if mark is not None:
-        cond = cond & (F.col("end_of_day") >= F.to_date(F.lit(mark)))
+    lo = dt.date.fromisoformat(mark) if mark is not None else None
+    window = filter_date_range(typed, "end_of_day", lo, latest)
     stored = spark.read.parquet(table_path)
-    delta = typed.where(cond).distinct().join(stored, RATE_KEPT_COLUMNS, "left_anti")
+    delta = window.distinct().join(stored, RATE_KEPT_COLUMNS, "left_anti")
     staging = layout.staging("rates", "delta")
     delta.write.mode("overwrite").parquet(staging)
     delta = spark.read.parquet(staging)

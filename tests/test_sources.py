@@ -95,3 +95,32 @@ def test_conform_schema_types_and_fills(spark):
     out = conform_schema(df, schema)
     assert out.schema == schema
     assert [tuple(r) for r in out.collect()] == [(1985, 12.5, None), (None, None, None)]
+
+
+def test_narrowing_matches_type_classes_and_raises_on_overflow(spark):
+    from flatlake.functions.numeric import narrow_numerics
+
+    df = spark.createDataFrame([(1985, 1234567.89, [1, 2], "x")],
+                               "lease bigint, price double, floors array<int>, town string")
+    out = narrow_numerics(df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == [
+        "int", "float", "array<int>", "string"]
+    assert out.first()["price"] == 1234567.875
+    too_big = spark.createDataFrame([(3_000_000_000,)], "lease bigint")
+    with pytest.raises(Exception):
+        narrow_numerics(too_big).collect()
+
+
+def test_period_filters(spark):
+    import datetime as dt
+
+    from flatlake.operators.filters import exclude_open_month, filter_date_range, filter_months
+
+    days = [dt.date(2022, 12, 1), dt.date(2023, 1, 1), dt.date(2023, 2, 1)]
+    df = spark.createDataFrame([(d,) for d in days], "m date")
+    assert [r.m for r in exclude_open_month(df, "m", "2023-01-10").collect()] == days[:1]
+    assert sorted(r.m for r in filter_months(df, "m", days[1:]).collect()) == days[1:]
+    sel = spark.createDataFrame([(days[0],)], "x date")
+    assert [r.m for r in filter_months(df, "m", sel).collect()] == days[:1]
+    assert sorted(r.m for r in filter_date_range(df, "m", days[1], None).collect()) == days[1:]
+    assert df.transform(lambda d: filter_date_range(d, "m", None, None)).count() == 3
