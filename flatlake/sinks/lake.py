@@ -37,7 +37,7 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 # Folders written by one call of ``write_folders`` at a time.
-MAX_PARALLEL_WRITES = 8
+MAX_PARALLEL_WRITES = 16
 # Most distinct folders ``write_folders`` will write in one call.
 MAX_FOLDERS = 100_000
 
