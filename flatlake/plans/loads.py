@@ -207,6 +207,14 @@ def resale_feed_land(spark: SparkSession, source_dir: str, lake_root: str | None
     return back.select(_folder_of_file().alias("batch"), *RESALE_RAW_COLUMNS)
 
 
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to shared storage and read it back, so the steps that
+    follow (gate, range, landing) do not parse the feed pages again and a lost
+    executor does not force a re-fetch."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _watermark(raw_files: DataFrame, commits: DataFrame, dataset: str, as_of) -> str | None:
     listed = load_watermark(raw_files, as_of).where(F.col("dataset") == dataset).select("watermark")
     own = commits.where(F.col("dataset") == dataset).select(F.col("hi").alias("watermark"))
@@ -221,7 +229,7 @@ def resale_monthly_load(spark: SparkSession, source_dir: str, lake_root: str | N
     layout = _layout(spark, lake_root, "resale-monthly")
     commits = read_commits(spark, layout.commits("resale"))
     mark = _watermark(lake.raw_files, commits, "resale", as_of)
-    source = feed.resale_feed_extract(lake.feed_pages)
+    source = _staged(feed.resale_feed_extract(lake.feed_pages), layout.staging("resale", "fetched"))
     latest = source.where(F.col("month").rlike(STRICT_MONTH)).agg(F.max("month")).first()[0]
     info = {"watermark_before": mark, "has_new": latest is not None and (mark is None or latest > mark),
             "rows_loaded": 0, "watermark_after": mark}
@@ -271,7 +279,7 @@ def rates_daily_load(spark: SparkSession, source_dir: str, lake_root: str | None
         # The table state the increment starts from: committed batches before as_of.
         _committed_rate_rows(lake, as_of).write.mode("overwrite").parquet(table_path)
     mark = _watermark(lake.raw_files, commits, "rates", as_of)
-    source = feed.rates_feed_extract(lake.feed_pages)
+    source = _staged(feed.rates_feed_extract(lake.feed_pages), layout.staging("rates", "fetched"))
     day = parse_day(F.col("end_of_day"))
     latest = source.select(day.alias("d")).agg(F.max("d")).first()[0]
     info = {"watermark_before": mark,
