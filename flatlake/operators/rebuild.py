@@ -156,3 +156,27 @@ def rates_current_by_day(records: DataFrame, raw_files: DataFrame) -> DataFrame:
         *[F.col(f"v.{c}").cast("float").alias(c) for c in RATE_VALUE_COLUMNS],
         F.col("v.file_id").alias("file_id"),
     )
+
+
+def rate_day_lineage(records: DataFrame, raw_files: DataFrame) -> DataFrame:
+    """For each day of the current rate table: the file and batch that supplied
+    it, how many complete copies of the day competed, and how many distinct
+    values they carried (more than one means the day was revised)."""
+    rows = rate_data_rows(records, raw_files, extra=["preliminary", "timestamp"])
+    rows = complete_rates(rows).withColumn("_day", parse_day(F.col("end_of_day")))
+    rows = rows.where(F.col("_day").isNotNull())
+    key = F.struct(
+        F.col("modified"),
+        F.coalesce(F.col("preliminary") != "1", F.lit(True)),
+        F.col("timestamp"),
+        F.col("file_id"),
+        *[F.col(c) for c in RATE_VALUE_COLUMNS],
+    )
+    values = F.struct(*[F.col(c).cast("float") for c in RATE_VALUE_COLUMNS])
+    return rows.groupBy(F.col("_day").alias("end_of_day")).agg(
+        F.max_by(F.struct("file_id", "batch"), key).alias("w"),
+        F.count(F.lit(1)).alias("n_copies"),
+        F.count_distinct("batch").cast("int").alias("n_batches"),
+        F.count_distinct(values).cast("int").alias("n_values"),
+    ).select("end_of_day", F.col("w.file_id").alias("file_id"), F.col("w.batch").alias("batch"),
+             "n_copies", "n_batches", "n_values")

@@ -740,3 +740,16 @@ SELECT m.month, coalesce(f.n, 0) AS n_feed, coalesce(l.n, 0) AS n_landed,
 FROM m LEFT JOIN f USING (month) LEFT JOIN l USING (month) LEFT JOIN t USING (month)
 WHERE m.month IS NOT NULL
 """
+
+RATE_DAY_LINEAGE_SQL = f"""
+WITH c AS (SELECT r.*, f.modified, f.batch, {day_sql('r.end_of_day')} AS day
+           FROM rate_records r JOIN ({RATE_FILES_SQL}) f USING (file_id)
+           WHERE {COMPLETE_RATES_SQL.replace('end_of_day', 'r.end_of_day')})
+SELECT day AS end_of_day,
+       arg_max(file_id, (modified, coalesce(preliminary <> '1', true), coalesce("timestamp", ''), file_id)) AS file_id,
+       arg_max(batch, (modified, coalesce(preliminary <> '1', true), coalesce("timestamp", ''), file_id)) AS batch,
+       count(*) AS n_copies, CAST(count(DISTINCT batch) AS INT) AS n_batches,
+       CAST(count(DISTINCT (CAST(sora AS FLOAT), CAST(sora_index AS FLOAT), CAST(comp_1m_sora AS FLOAT),
+                            CAST(comp_3m_sora AS FLOAT), CAST(comp_6m_sora AS FLOAT))) AS INT) AS n_values
+FROM c WHERE day IS NOT NULL GROUP BY day
+"""

@@ -172,3 +172,8 @@ def feed_lake_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
                                       LAKE_AS_OF)
     return audit.feed_lake_reconciliation(feed.resale_feed_extract(lake.feed_pages), landed,
                                           table)
+
+
+def rate_day_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lake(spark, source_dir)
+    return rebuild.rate_day_lineage(lake.rate_records, lake.raw_files)

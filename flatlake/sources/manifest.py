@@ -29,8 +29,8 @@ def _strict(pattern: str) -> str:
     return pattern.strip("^$")
 
 
-_RESALE_BATCH = f"^({_strict(STRICT_MONTH)})_({_strict(STRICT_MONTH)})$"
-_RATES_BATCH = f"^({_strict(STRICT_DAY)})_({_strict(STRICT_DAY)})$"
+RESALE_BATCH_PATTERN = f"^({_strict(STRICT_MONTH)})_({_strict(STRICT_MONTH)})$"
+RATES_BATCH_PATTERN = f"^({_strict(STRICT_DAY)})_({_strict(STRICT_DAY)})$"
 
 
 def _valid_day(text: Column) -> Column:
@@ -51,11 +51,11 @@ def raw_file_manifest(raw_files: DataFrame) -> DataFrame:
     is_batch = (
         F.when(
             F.col("dataset") == "resale",
-            folder.rlike(_RESALE_BATCH),
+            folder.rlike(RESALE_BATCH_PATTERN),
         )
         .when(
             F.col("dataset") == "rates",
-            folder.rlike(_RATES_BATCH) & _valid_day(lo) & _valid_day(hi),
+            folder.rlike(RATES_BATCH_PATTERN) & _valid_day(lo) & _valid_day(hi),
         )
         .otherwise(F.lit(False))
     )

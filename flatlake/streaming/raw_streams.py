@@ -35,7 +35,9 @@ from flatlake.schemas import (
     RATE_KEPT_COLUMNS, RATE_RAW_SCHEMA, RATE_VALUE_COLUMNS, RESALE_RAW_SCHEMA,
 )
 from flatlake.sinks.lake import read_month_table, write_month_table
-from flatlake.sources.manifest import _RATES_BATCH, _RESALE_BATCH, folder_of, name_of
+from flatlake.sources.manifest import (
+    RATES_BATCH_PATTERN, RESALE_BATCH_PATTERN, folder_of, name_of,
+)
 
 FILE_ID = T.StructField("file_id", T.LongType())
 REGISTRY_SCHEMA = T.StructType([
@@ -109,7 +111,7 @@ class ResaleRawStream:
         stage = f"{self.staging}/epoch={epoch}"
         (spark.read.schema(self.schema)
          .json([f"{self.raw_zone}/{b}" for b in folders])
-         .where(_data_file(_RESALE_BATCH))
+         .where(_data_file(RESALE_BATCH_PATTERN))
          .select("*", _folder().alias("batch"),
                  F.col("_metadata.file_modification_time").alias("file_time"))
          .write.mode("overwrite").parquet(stage))
@@ -142,7 +144,7 @@ class ResaleRawStream:
     def run_available(self) -> None:
         """Process every file present now, then stop (``availableNow``)."""
         spark = self.town_classes.sparkSession
-        stream = raw_file_stream(spark, self.raw_zone, self.schema, _RESALE_BATCH)
+        stream = raw_file_stream(spark, self.raw_zone, self.schema, RESALE_BATCH_PATTERN)
         q = (stream.writeStream.foreachBatch(self.process)
              .option("checkpointLocation", self.checkpoint)
              .trigger(availableNow=True).start())
@@ -173,7 +175,7 @@ class RatesRawStream:
         spark.read.parquet(stage).write.mode("append").parquet(self.table)
 
     def run_available(self, spark: SparkSession) -> None:
-        stream = raw_file_stream(spark, self.raw_zone, self.schema, _RATES_BATCH)
+        stream = raw_file_stream(spark, self.raw_zone, self.schema, RATES_BATCH_PATTERN)
         q = (stream.writeStream.foreachBatch(self.process)
              .option("checkpointLocation", self.checkpoint)
              .trigger(availableNow=True).start())
@@ -234,7 +236,7 @@ class RatesUpsertStream:
          .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(self.table))
 
     def run_available(self, spark: SparkSession) -> None:
-        stream = raw_file_stream(spark, self.raw_zone, self.schema, _RATES_BATCH)
+        stream = raw_file_stream(spark, self.raw_zone, self.schema, RATES_BATCH_PATTERN)
         q = (stream.writeStream.foreachBatch(self.process)
              .option("checkpointLocation", self.checkpoint)
              .trigger(availableNow=True).start())
@@ -258,7 +260,7 @@ class ArrivalCounts:
         counts.write.mode("overwrite").parquet(self.table)
 
     def run_available(self, spark: SparkSession) -> None:
-        stream = raw_file_stream(spark, self.raw_zone, self.schema, _RESALE_BATCH)
+        stream = raw_file_stream(spark, self.raw_zone, self.schema, RESALE_BATCH_PATTERN)
         counts = stream.groupBy(parse_month(F.col("month")).alias("month")).agg(
             F.count(F.lit(1)).alias("n_records"))
         q = (counts.writeStream.outputMode("complete").foreachBatch(self.process)

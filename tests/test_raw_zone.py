@@ -29,6 +29,7 @@ CASES = [
     ("newest_raw_batch", ref.NEWEST_RAW_BATCH_SQL),
     ("load_watermark", ref.LOAD_WATERMARK_SQL),
     ("feed_lake_reconciliation", ref.FEED_LAKE_RECONCILIATION_SQL),
+    ("rate_day_lineage", ref.RATE_DAY_LINEAGE_SQL),
 ]
 
 
