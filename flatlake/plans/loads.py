@@ -32,10 +32,10 @@ from flatlake.schemas import (
 from flatlake.session import scratch_dir
 from flatlake.sinks.lake import (
     LakeLayout, append_commits, batch_name, land_raw, read_commits, read_month_table,
-    write_folders, write_month_table,
+    with_folder_key, write_folders, write_month_table,
 )
 from flatlake.sources import feed
-from flatlake.sources.manifest import batches, data_files, folder_of
+from flatlake.sources.manifest import batches, data_files
 from flatlake.sources.snapshot import csv_snapshot_scan as scan_snapshot
 from flatlake.sources.tables import Lake
 
@@ -178,12 +178,7 @@ def curated_batch_write(spark: SparkSession, source_dir: str, lake_root: str | N
     if not written:
         return spark.createDataFrame([], _with_batch(RESALE_SCHEMA))
     back = spark.read.parquet(*[layout.curated_batch("resale", b) for b in written])
-    return back.select(_folder_of_file().alias("batch"), *RESALE_COLUMNS)
-
-
-def _folder_of_file():
-    """The folder directly holding each row's file."""
-    return folder_of(F.col("_metadata.file_path"))
+    return with_folder_key(back, written, "batch").select("batch", *RESALE_COLUMNS)
 
 
 def resale_feed_land(spark: SparkSession, source_dir: str, lake_root: str | None = None
@@ -204,7 +199,7 @@ def resale_feed_land(spark: SparkSession, source_dir: str, lake_root: str | None
         return spark.createDataFrame([], _with_batch(RESALE_RAW_SCHEMA))
     back = spark.read.schema(RESALE_RAW_SCHEMA).json(
         [layout.raw_batch("resale", b) for b in written])
-    return back.select(_folder_of_file().alias("batch"), *RESALE_RAW_COLUMNS)
+    return with_folder_key(back, written, "batch").select("batch", *RESALE_RAW_COLUMNS)
 
 
 def _staged(df: DataFrame, path: str) -> DataFrame:

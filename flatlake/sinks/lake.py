@@ -17,6 +17,8 @@ only appended after the data write it describes has finished.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
@@ -42,6 +44,21 @@ MAX_PARALLEL_WRITES = 16
 MAX_FOLDERS = 100_000
 
 
+_SAFE_SEGMENT = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+
+
+def safe_segment(name: str) -> str:
+    """A batch name usable as one folder name.
+
+    Batch names are period ranges and normally pass unchanged. A name built
+    from malformed periods (for example holding '/') cannot be one path
+    segment; it gets a stable name derived from its digest instead.
+    """
+    if _SAFE_SEGMENT.fullmatch(name):
+        return name
+    return "batch-" + hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
+
+
 class LakeLayout:
     """Paths of one lake root."""
 
@@ -52,13 +69,13 @@ class LakeLayout:
         return f"{self.root}/{dataset}"
 
     def raw_batch(self, dataset: str, batch: str) -> str:
-        return f"{self.dataset(dataset)}/raw/{batch}"
+        return f"{self.dataset(dataset)}/raw/{safe_segment(batch)}"
 
     def raw_zone(self, dataset: str) -> str:
         return f"{self.dataset(dataset)}/raw"
 
     def curated_batch(self, dataset: str, batch: str) -> str:
-        return f"{self.dataset(dataset)}/transformed/{batch}"
+        return f"{self.dataset(dataset)}/transformed/{safe_segment(batch)}"
 
     def table(self, dataset: str) -> str:
         return f"{self.dataset(dataset)}/table"
@@ -147,3 +164,14 @@ def write_folders(df: DataFrame, key: str, folder_of: Callable[[str], str], fmt:
 
     with ThreadPoolExecutor(MAX_PARALLEL_WRITES) as pool:
         return list(pool.map(copy, values))
+
+
+def with_folder_key(df: DataFrame, values: list[str], key: str) -> DataFrame:
+    """Attach ``key`` to rows read back from folders written by
+    ``write_folders``, by the folder holding each row's file."""
+    spark = df.sparkSession
+    mapping = spark.createDataFrame([(safe_segment(v), v) for v in values],
+                                    f"_segment string, {key} string")
+    folder = F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -2), "/", 1)
+    return df.select("*", folder.alias("_segment")).join(F.broadcast(mapping), "_segment").drop(
+        "_segment")

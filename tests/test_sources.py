@@ -124,3 +124,31 @@ def test_period_filters(spark):
     assert [r.m for r in filter_months(df, "m", sel).collect()] == days[:1]
     assert sorted(r.m for r in filter_date_range(df, "m", days[1], None).collect()) == days[1:]
     assert df.transform(lambda d: filter_date_range(d, "m", None, None)).count() == 3
+
+
+def test_feed_land_keeps_batch_names_that_are_not_folder_names(spark, tmp_path):
+    import datetime as dt
+
+    from flatlake.plans import loads
+
+    # Made-up captured pages: one fetch session whose records include a
+    # malformed month, so its batch name holds a '/'.
+    def page(i, months):
+        body = {"success": True, "result": {"total": len(months), "records": [
+            {"_id": k, "month": m, "town": "BEDOK", "resale_price": 1000 + k}
+            for k, m in enumerate(months)]}}
+        params = {"filters": json.dumps({"month": sorted(set(months))}), "limit": 500}
+        return (i, "resale", dt.datetime(2022, 6, 2, 12, i), json.dumps(params), 200,
+                json.dumps(body))
+
+    pages = spark.createDataFrame(
+        [page(1, ["2022-05", "2020/07", "2022-05"]), page(2, ["2022-04"])],
+        "page_id long, dataset string, requested_at timestamp, params string, status int, "
+        "body string")
+    src = tmp_path / "src"
+    pages.write.parquet(str(src / "feed_pages.parquet"))
+    out = loads.resale_feed_land(spark, str(src), lake_root=str(tmp_path / "lake"))
+    got = sorted((r.batch, r.month) for r in out.collect())
+    assert got == [("2020/07_2022-05", "2020/07"), ("2020/07_2022-05", "2022-05"),
+                   ("2020/07_2022-05", "2022-05"), ("2022-04_2022-04", "2022-04")]
+    assert (tmp_path / "lake" / "resale" / "raw" / "2022-04_2022-04").is_dir()
