@@ -62,12 +62,20 @@ def month_start(value: str | dt.date | dt.datetime) -> dt.date:
 
 
 def as_timestamp(value: str | dt.date | dt.datetime) -> dt.datetime:
-    """A UTC-naive timestamp for an ``as_of`` parameter given as text or date."""
+    """The instant of an ``as_of`` parameter (text, date or datetime), in UTC.
+
+    The result is timezone-aware, so it denotes the same instant whatever the
+    session or process time zone is.
+    """
     if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None)
-    if isinstance(value, dt.date):
-        return dt.datetime(value.year, value.month, value.day)
-    return dt.datetime.fromisoformat(value).replace(tzinfo=None)
+        ts = value
+    elif isinstance(value, dt.date):
+        ts = dt.datetime(value.year, value.month, value.day)
+    else:
+        ts = dt.datetime.fromisoformat(value)
+    if ts.tzinfo is None:
+        return ts.replace(tzinfo=dt.timezone.utc)
+    return ts.astimezone(dt.timezone.utc)
 
 
 def months_between_whole(later: Column, earlier: Column) -> Column:
