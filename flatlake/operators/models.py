@@ -278,16 +278,19 @@ def repeat_sales_index(resale: DataFrame) -> DataFrame:
     each town's system is then solved in one ``applyInPandas`` group.
     """
     pairs = repeat_sale_pairs(resale)
-    one = F.lit(1.0)
+    one, y = F.lit(1.0), F.col("y")
+    t1, t2 = F.col("t1"), F.col("t2")
+
+    def entry(kind: str, a, b, v):
+        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"), v.alias("v"))
+
+    # Each pair adds +1 at (t1,t1) and (t2,t2), -1 at (t1,t2) and (t2,t1) to
+    # X'X; +y at t2 and -y at t1 to X'y; and counts one pair at each month.
     entries = pairs.select("town", F.explode(F.array(
-        F.struct(F.lit("xtx").alias("kind"), F.col("t1").alias("a"), F.col("t1").alias("b"), one.alias("v")),
-        F.struct(F.lit("xtx").alias("kind"), F.col("t2").alias("a"), F.col("t2").alias("b"), one.alias("v")),
-        F.struct(F.lit("xtx").alias("kind"), F.col("t1").alias("a"), F.col("t2").alias("b"), (-one).alias("v")),
-        F.struct(F.lit("xtx").alias("kind"), F.col("t2").alias("a"), F.col("t1").alias("b"), (-one).alias("v")),
-        F.struct(F.lit("xty").alias("kind"), F.col("t2").alias("a"), F.col("t2").alias("b"), F.col("y").alias("v")),
-        F.struct(F.lit("xty").alias("kind"), F.col("t1").alias("a"), F.col("t1").alias("b"), (-F.col("y")).alias("v")),
-        F.struct(F.lit("n").alias("kind"), F.col("t2").alias("a"), F.col("t2").alias("b"), one.alias("v")),
-        F.struct(F.lit("n").alias("kind"), F.col("t1").alias("a"), F.col("t1").alias("b"), one.alias("v")),
+        entry("xtx", t1, t1, one), entry("xtx", t2, t2, one),
+        entry("xtx", t1, t2, -one), entry("xtx", t2, t1, -one),
+        entry("xty", t2, t2, y), entry("xty", t1, t1, -y),
+        entry("n", t2, t2, one), entry("n", t1, t1, one),
     )).alias("e")).select("town", "e.*")
     summed = entries.groupBy("town", "kind", "a", "b").agg(F.sum("v").alias("v"))
     solved = summed.groupBy("town").applyInPandas(

@@ -13,23 +13,33 @@ AUDIT_SEED = 42
 
 
 def approx_median_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per town and month: exact count and approximate median price (rank error at most n/10 000).
+    """
     return approx.approx_median_price(resale_table(spark, source_dir))
 
 
 def approx_price_deciles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region and year: exact count and nine approximate price deciles."""
     return approx.approx_price_deciles(resale_table(spark, source_dir))
 
 
 def approx_distinct_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per town: approximate number of distinct addresses sold (HyperLogLog++, 1% relative
+    deviation).
+    """
     return approx.approx_distinct_addresses(resale_table(spark, source_dir))
 
 
 def heavy_hitter_streets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per town: streets holding at least 2% of the town's sales, with their counts."""
     return approx.heavy_hitter_streets(resale_table(spark, source_dir), 0.02)
 
 
 def audit_sample(spark: SparkSession, source_dir: str, seed: int = AUDIT_SEED,
                  k: int = 20) -> DataFrame:
+    """Per month: up to ``k`` sales drawn uniformly without replacement, the same for the same
+    ``seed``.
+    """
     lake = Lake(spark, source_dir)
     key, pos = approx.sample_key(seed)
     records = lake.resale_records.select("*", key.alias("_key"), pos.alias("_pos"))
@@ -69,14 +79,21 @@ def price_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def town_price_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Towns grouped by k-means on their price level and growth relative to all towns."""
     return _models().town_price_clusters(resale_table(spark, source_dir), k=4)
 
 
 def repeat_sales_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price index per town (first month = 100) from repeat sales of the same kind of
+    flat.
+    """
     return _models().repeat_sales_index(resale_table(spark, source_dir))
 
 
 def compounded_rate_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published 1, 3 and 6-month compounded rates against values recomputed from the daily
+    series.
+    """
     from flatlake.operators.rates import compounded_rate_check as check
     from flatlake.plans.tables import rates_current
 

@@ -63,6 +63,8 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 
 def csv_snapshot_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed raw resale rows parsed from the CSV snapshot lines, with snapshot id and line number.
+    """
     return scan_snapshot(Lake(spark, source_dir).snapshot_lines)
 
 

@@ -17,10 +17,12 @@ LAKE_AS_OF = "2027-01-10"
 
 
 def resale_table(spark: SparkSession, source_dir: str, as_of: str = LAKE_AS_OF) -> DataFrame:
+    """The curated resale table as of ``as_of``, rebuilt from the raw zone."""
     lake = Lake(spark, source_dir)
     return rebuild.resale_table_rows(lake.resale_records, lake.raw_files, lake.town_classes, as_of)
 
 
 def rates_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current one-row-per-day rate table, rebuilt from the raw zone."""
     lake = Lake(spark, source_dir)
     return rebuild.rates_current_by_day(lake.rate_records, lake.raw_files)
