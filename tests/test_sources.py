@@ -152,3 +152,14 @@ def test_feed_land_keeps_batch_names_that_are_not_folder_names(spark, tmp_path):
     assert got == [("2020/07_2022-05", "2020/07"), ("2020/07_2022-05", "2022-05"),
                    ("2020/07_2022-05", "2022-05"), ("2022-04_2022-04", "2022-04")]
     assert (tmp_path / "lake" / "resale" / "raw" / "2022-04_2022-04").is_dir()
+
+
+def test_paged_feed_page_size_does_not_change_records(spark, tmp_path):
+    paged_feed.register(spark)
+    records_a, _ = _write_pages(str(tmp_path / "p100"), 730, 100)
+    _write_pages(str(tmp_path / "p500"), 730, 500)
+    rows = {}
+    for size in (100, 500):
+        df = spark.read.format("paged_feed").option("pageSize", size).load(str(tmp_path / f"p{size}"))
+        rows[size] = sorted(tuple(sorted(r["record"].items())) for r in df.collect())
+    assert rows[100] == rows[500] and len(rows[100]) == len(records_a)
