@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlake.llm import repetition, sampling
+from flatlake.llm import language, quality, repetition, sampling, toxicity
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -20,3 +20,18 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from every document."""
     drawn = sampling.draw_counts(table(spark, source_dir, "documents"))
     return drawn.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality.quality_scores(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity.toxicity_scores(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from the rows that name theirs."""
+    return language.identify_languages(table(spark, source_dir, "documents"))
