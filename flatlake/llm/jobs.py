@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlake.llm import language, quality, repetition, sampling, toxicity
+from flatlake.llm import language, lines, quality, repetition, sampling, substrings, toxicity
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,13 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every document, learned from the rows that name theirs."""
     return language.identify_languages(table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return substrings.remove_repeated_passages(table(spark, source_dir, "documents")).drop("kept_text")
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occurred before."""
+    return lines.remove_repeated_lines(table(spark, source_dir, "documents"))
