@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlake.llm import language, lines, quality, repetition, sampling, substrings, toxicity
+from flatlake.llm import decontamination, language, lines, quality, repetition, sampling, substrings, toxicity
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,8 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the runs of lines that occurred before."""
     return lines.remove_repeated_lines(table(spark, source_dir, "documents"))
+
+
+def benchmark_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, also with other values."""
+    return decontamination.find_benchmark_copies(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
