@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlake.llm import decontamination, language, lines, quality, repetition, sampling, substrings, toxicity
+from flatlake.llm import (
+    decontamination,
+    language,
+    lines,
+    near_duplicates,
+    quality,
+    repetition,
+    sampling,
+    substrings,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -50,3 +60,8 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold an item of the benchmark, also with other values."""
     return decontamination.find_benchmark_copies(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def near_duplicates_by_document(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"))
