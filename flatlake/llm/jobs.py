@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlake.llm import (
     decontamination,
     language,
+    language_model,
     lines,
     near_duplicates,
     quality,
@@ -54,7 +55,7 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the runs of lines that occurred before."""
-    return lines.remove_repeated_lines(table(spark, source_dir, "documents"))
+    return lines.remove_repeated_lines(table(spark, source_dir, "documents").select("doc_id", "text"))
 
 
 def benchmark_copies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,3 +66,8 @@ def benchmark_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates_by_document(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of every document under a language model of the training part."""
+    return language_model.score_texts(table(spark, source_dir, "documents"))

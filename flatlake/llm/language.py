@@ -148,12 +148,14 @@ def fit_language_model(known: DataFrame) -> LanguageModel:
 
 
 def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the share of the words' mass, to ``doc_id`` and ``held_out`` of ``docs``.
+    """Add ``lang_pred`` and ``score``, the share of the words' mass, to the columns of ``docs``.
 
     Texts that are null or hold no letter are ``und`` with score 0, as are all texts
     if the model has learned no language. Equal shares go to the first language by name.
     """
 
+    columns = docs.columns
+
     def detect(part: pa.RecordBatch) -> dict:
         texts = part.column("text").to_pylist()
         names, shares = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
@@ -166,9 +168,10 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             known = np.array([bool(t and LETTER.search(t)) for t in texts], bool)
             names[known] = np.array(model.labels, object)[mass[known].argmax(1)]
             shares[known] = mass[known].max(1) / np.maximum(mass[known].sum(1), 1e-9)
-        return {"doc_id": part.column("doc_id"), "held_out": part.column("held_out"), "lang_pred": pa.array(names, pa.string()), "score": np.clip(shares, 0, 1)}
+        return {**{k: part.column(k) for k in columns}, "lang_pred": pa.array(names, pa.string()), "score": np.clip(shares, 0, 1)}
 
-    return map_texts(docs.select("doc_id", "text", "held_out"), "doc_id long, held_out boolean, lang_pred string, score double", detect)
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
+    return map_texts(docs, f"{schema}, lang_pred string, score double", detect)
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
@@ -177,4 +180,5 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     Held-out documents never take part in training. Repeated rows give a row each.
     """
     marked = docs.select("doc_id", "text", "lang", held_out(F.col("doc_id"), 4, 2).alias("held_out"))
-    return detect_languages(marked, fit_language_model(marked.where("not held_out")))
+    model = fit_language_model(marked.where("not held_out"))
+    return detect_languages(marked.drop("lang"), model).drop("text")

@@ -44,17 +44,20 @@ def _keep(text: str | None, starts: list | None) -> tuple[str | None, int, int]:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Delete runs of three or more lines that an earlier place holds too.
 
-    Earlier means a smaller ``doc_id``, or further up in the same text. Returns
-    ``doc_id``, ``n_lines`` (lines that hold a word), ``n_removed`` and ``kept_text``.
-    Null texts stay null and texts of fewer lines stay as they are; a null id counts as
-    the largest; rows that repeat an id do not delete each other's lines.
+    Earlier means a smaller ``doc_id``, or further up in the same text. Returns the
+    columns of ``docs`` with the text that is left, and ``n_lines`` (lines that held a
+    word) and ``n_removed``. Null texts stay null and texts of fewer lines stay as they
+    are; a null id counts as the largest; rows that repeat an id do not delete each
+    other's lines.
     """
 
+    columns = docs.columns
+
     def clean(part: pa.RecordBatch) -> dict:
         rows = [_keep(t, s) for t, s in zip(part.column("text").to_pylist(), part.column("starts").to_pylist())]
-        text, n_lines, n_removed = zip(*rows) if rows else ((), (), ())
-        return {"doc_id": part.column("doc_id"), "n_lines": n_lines, "n_removed": n_removed, "kept_text": pa.array(text, pa.string())}
+        text, n_lines, n_removed = zip(*rows)
+        return {**{k: part.column(k) for k in columns}, "text": pa.array(text, pa.string()), "n_lines": n_lines, "n_removed": n_removed}
 
-    docs = docs.select("doc_id", "text")
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
     runs = repeated_runs(docs, winnowed_lines, RUN, 1, within=True)
-    return map_texts(with_starts(docs, runs), "doc_id long, n_lines long, n_removed long, kept_text string", clean)
+    return map_texts(with_starts(docs, runs), f"{schema}, n_lines long, n_removed long", clean)
