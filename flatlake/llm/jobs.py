@@ -64,8 +64,8 @@ def benchmark_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def near_duplicates_by_document(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The group of near duplicates that every document belongs to."""
-    return near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"))
+    """The group of near duplicates that every document belongs to, by shingles of four words."""
+    return near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"), shingle=4)
 
 
 def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ def _pairs_by_bucket(docs: DataFrame, shared, bits: int) -> DataFrame:
     """The distinct pairs of each text with their numbers of occurrences, packed by bucket."""
 
     def pack(part: pa.RecordBatch) -> dict:
-        _, _, numbers, owner = _tokens(part, shared.value)
+        _, _, numbers, owner = _tokens(part, Vocabulary(**shared.value))
         before = np.concatenate([[END], numbers[:-1]])  # a text begins after an end
         pair = ((before.astype(np.uint64) << np.uint64(WORD_BITS)) | numbers.astype(np.uint64)) * _SPREAD & _PAIR_MASK
         bucket = pair >> np.uint64(2 * WORD_BITS - bits)
@@ -173,7 +173,8 @@ def _backoff_weights(table: DataFrame, shared, factor: np.ndarray, bits: int) ->
     """Backoff weight of each number: the mass left to unseen pairs over their mass alone."""
 
     def add(batches):
-        single = shared.value.single
+        vocabulary = Vocabulary(**shared.value)
+        single = vocabulary.single
         for part in batches:
             for bucket, pairs, counts in zip(*(part.column(k).to_pylist() for k in ("bucket", "pairs", "counts"))):
                 first, second = _numbers(np.frombuffer(pairs, np.uint32), bucket, bits)
@@ -183,17 +184,18 @@ def _backoff_weights(table: DataFrame, shared, factor: np.ndarray, bits: int) ->
 
     sums = table.select("bucket", "pairs", "counts").mapInArrow(add, "word long, used double, alone double")
     sums = sums.groupBy("word").agg(F.sum("used").alias("used"), F.sum("alone").alias("alone")).toPandas()
-    used, alone = np.zeros((2, len(shared.value.counts)))
+    used, alone = np.zeros((2, len(shared.value["counts"])))
     used[sums["word"]], alone[sums["word"]] = sums["used"], sums["alone"]
     # Every word has been followed once more, by something unseen, so that some mass is always left.
-    return (1 - used / (shared.value.counts + 1)) / np.maximum(1 - alone, 1e-12)
+    return (1 - used / (shared.value["counts"] + 1)) / np.maximum(1 - alone, 1e-12)
 
 
 def _pair_scores(looked_up: DataFrame, shared, factor: np.ndarray, weights, bits: int) -> DataFrame:
     """Sum over each text's pairs in a bucket of the logarithm of their probability, but for seen first words."""
 
     def score(batches):
-        single = shared.value.single
+        vocabulary = Vocabulary(**shared.value)
+        single = vocabulary.single
         for part in batches:
             for bucket, rows, sizes, pairs, times, counts in zip(*(part.column(k).to_pylist() for k in ("bucket", "rows", "sizes", "pairs", "times", "counts"))):
                 counts = np.frombuffer(counts, np.int32)
@@ -202,7 +204,7 @@ def _pair_scores(looked_up: DataFrame, shared, factor: np.ndarray, weights, bits
                     new = np.flatnonzero(counts == 0)
                     first, second = _numbers(np.frombuffer(pairs, np.uint32)[new], bucket, bits)
                     # The first word's count is taken off for all pairs elsewhere.
-                    value[new] = np.log10(weights.value[first] * single[second] * (shared.value.counts[first] + 1))
+                    value[new] = np.log10(weights.value[first] * single[second] * (vocabulary.counts[first] + 1))
                 sizes = np.frombuffer(sizes, np.int32)
                 total = np.add.reduceat(value * np.frombuffer(times, np.int32), np.cumsum(sizes) - sizes)
                 yield pa.RecordBatch.from_pydict({"row": np.frombuffer(rows, np.int64), "score": total})
@@ -214,7 +216,7 @@ def _word_scores(docs: DataFrame, shared) -> DataFrame:
     """What the numbers of a text's tokens say alone, and the hashes of its other words."""
 
     def score(part: pa.RecordBatch) -> dict:
-        vocabulary = shared.value
+        vocabulary = Vocabulary(**shared.value)
         batch, hashes, numbers, owner = _tokens(part, vocabulary)
         n, named = len(batch), numbers != OTHER
         base = np.log10((vocabulary.counts[numbers] + 1) / (vocabulary.tokens + vocabulary.distinct + 1))
@@ -249,7 +251,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     context = docs.sparkSession.sparkContext
     words = stored(count_words(docs), "word-counts")
     vocabulary = choose_vocabulary(words, docs.where("not held_out").count())
-    shared = context.broadcast(vocabulary)
+    shared = context.broadcast(vars(vocabulary))
     bits = max(6, int(np.ceil(np.log2(max(vocabulary.tokens, 1) / BUCKET_WORDS))))
 
     counted = stored(_count_pairs(_pairs_by_bucket(docs, shared, bits)), "pair-counts")

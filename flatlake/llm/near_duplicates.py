@@ -21,7 +21,8 @@ from flatlake.llm.components import components
 from flatlake.llm.store import stored
 from flatlake.llm.words import Batch, map_texts, mix, span_hashes
 
-SHINGLE = 4
+# Words of a shingle, unless the caller asks for others.
+SHINGLE = 5
 # Percentage of common shingles from which two documents are near duplicates.
 SIMILAR = 80
 TREES = 16
@@ -35,16 +36,16 @@ HUBS = 5
 FILTER_BITS = 24
 
 
-def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: list[str | None], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of all texts, text after text, and where each text's begin.
 
-    Shingles are hashes of four words in lower case; a text of fewer words is one shingle.
+    Shingles are hashes of ``size`` words in lower case; a text of fewer words is one shingle.
     """
     batch = Batch(texts)
     words, counts = batch.word_hashes(lower=True), batch.counts
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
-    start = np.concatenate([batch.window_starts(SHINGLE), batch.first[short]])
-    end = np.concatenate([start[: len(start) - len(short)] + SHINGLE, batch.first[short + 1]])
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    start = np.concatenate([batch.window_starts(size), batch.first[short]])
+    end = np.concatenate([start[: len(start) - len(short)] + size, batch.first[short + 1]])
     owner, found = batch.owner[start], span_hashes(words, start, end)
     _, keep = np.unique(found ^ mix(owner.astype(np.uint64)), return_index=True)
     keep = keep[np.argsort(owner[keep], kind="stable")]
@@ -62,11 +63,11 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _described(docs: DataFrame) -> DataFrame:
+def _described(docs: DataFrame, size: int) -> DataFrame:
     """Size, fingerprint and signature of each document's shingle set."""
 
     def describe(part: pa.RecordBatch) -> dict:
-        shingles, first = shingle_sets(part.column("text").to_pylist())
+        shingles, first = shingle_sets(part.column("text").to_pylist(), size)
         sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(salt)), dtype=np.uint64)]) for salt in (1, 2)]
         return {
             "doc_id": part.column("doc_id"),
@@ -116,14 +117,14 @@ def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(agree, "a long, b long")
 
 
-def _sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """Full shingle sets of the documents in ``pairs``, and of a few others."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.xxhash64("node").alias("key"))
     table = key_filter(wanted, FILTER_BITS)
 
     def collect(part: pa.RecordBatch) -> dict:
         part = part.filter(pa.array(may_hold(table.value, part.column("key").to_numpy().view(np.uint64))))
-        shingles, first = shingle_sets(part.column("text").to_pylist())
+        shingles, first = shingle_sets(part.column("text").to_pylist(), size)
         return {"node": part.column("doc_id"), "shingles": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))}
 
     keyed = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
@@ -152,21 +153,21 @@ def _hub_pairs(compared: DataFrame, groups: DataFrame) -> DataFrame:
     return near.select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """Group the documents that links of at least 80 % common shingles connect.
 
-    Shingles are four words in lower case; a text of fewer words is one shingle.
+    Shingles are ``shingle`` words in lower case; a text of fewer words is one shingle.
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the group)
     and ``kept`` (whether the document has that id). Null texts and texts without words
     are alone, as are rows without an id, whose ``component_id`` is null and which stay.
     Rows that repeat an id with the same text are judged alike.
     """
-    described = stored(_described(docs), "signatures")
+    described = stored(_described(docs, shingle), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
     nodes = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
     nodes = stored(nodes, "nodes")
     pairs = stored(_promising(_neighbours(nodes), nodes), "pairs")
-    sets = stored(_sets(docs, pairs), "shingles")
+    sets = stored(_sets(docs, pairs, shingle), "shingles")
     compared = stored(_compared(pairs, sets), "compared")
     groups = components(compared.where("similar"))
     more = _compared(_promising(_hub_pairs(compared, groups), nodes), sets).where("similar").select("a", "b")

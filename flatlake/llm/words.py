@@ -9,7 +9,6 @@ hash of any span in constant time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,24 +36,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, _INVERSE):
-        table = np.full(size, base, np.uint64)
-        table[0] = 1
-        out.append(np.multiply.accumulate(table))
-    return out[0], out[1]
+class Powers:
+    """Powers of the hash base and of its inverse, as many as were asked for; they do not travel with tasks."""
 
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n at least of the hash base and of its inverse."""
-    return _powers(1 << max(21, int(n).bit_length()))
+    def __reduce__(self):
+        return Powers, ()
+
+    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Powers 0 to ``n`` at least."""
+        if n >= len(self.up):
+            table = np.ones((2, 1 << max(21, int(n).bit_length())), np.uint64)
+            table[0, 1:], table[1, 1:] = _BASE, _INVERSE
+            self.up, self.down = np.multiply.accumulate(table, axis=1)
+        return self.up, self.down
+
+
+_POWERS = Powers()
 
 
 def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of ``values[start:end]`` for each pair of bounds; equal spans get equal hashes."""
-    up, down = powers(len(values))
+    up, down = _POWERS.upto(len(values))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
     return mix((total[end] - total[start]) * down[start])
