@@ -16,9 +16,9 @@ def key_filter(keys: DataFrame, bits: int) -> Broadcast:
     """The ``key`` column of ``keys`` as ``2 ** bits`` bits, of which at most that many reach the driver."""
     slot = F.shiftrightunsigned("key", 64 - bits)
     words = keys.select(slot.alias("slot")).selectExpr("shiftright(slot, 6) AS word", "shiftleft(1L, CAST(slot & 63 AS INT)) AS bit")
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(1 << (bits - 6), np.uint64)
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    table[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
     return keys.sparkSession.sparkContext.broadcast(table)
 
 

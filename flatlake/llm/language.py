@@ -139,7 +139,7 @@ def fit_language_model(known: DataFrame) -> LanguageModel:
     """Learn from ``known`` (``doc_id``, ``text``, ``lang``), an excerpt of each of a bounded sample."""
     room = F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1
     excerpt = F.substr("text", (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(EXCERPT))
-    rows = training_sample(known.where("text is not null and lang is not null").select("doc_id", excerpt.alias("text"), "lang"), TRAINING_ROWS).toPandas()
+    rows = training_sample(known.where("text is not null and lang is not null").select("doc_id", excerpt.alias("text"), "lang"), TRAINING_ROWS).toArrow().to_pandas()
     labels, at = np.unique(rows["lang"].to_numpy(str), return_inverse=True)
     model = LanguageModel([str(x) for x in labels])
     if len(rows):

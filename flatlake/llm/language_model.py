@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flatlake.llm.folds import held_out
 from flatlake.llm.store import stored
-from flatlake.llm.words import Batch, map_texts
+from flatlake.llm.words import Batch, each_row, map_texts
 
 # Words with a number of their own.
 VOCABULARY = (1 << 19) - 2
@@ -31,7 +31,7 @@ OTHER, END = 0, 1
 # Pairs seen more often keep their count.
 TRUSTED = 5
 # Words that a bucket holds, about.
-BUCKET_WORDS = 4_000_000
+BUCKET_WORDS = 2_000_000
 # Spreads pairs over buckets; odd, so that no two pairs fall together.
 _SPREAD = np.uint64(0x1B873593CC9E2D51)
 _UNSPREAD = np.uint64(pow(int(_SPREAD), -1, 1 << 2 * WORD_BITS))
@@ -42,8 +42,7 @@ _PAIR_MASK = np.uint64((1 << 2 * WORD_BITS) - 1)
 class Vocabulary:
     """Numbers and training counts of words; ``counts`` is by number."""
 
-    hashes: np.ndarray  # sorted
-    numbers: np.ndarray
+    hashes: np.ndarray  # sorted; the numbers follow their order
     counts: np.ndarray
     tokens: int  # in training texts, ends included
     distinct: int
@@ -51,7 +50,7 @@ class Vocabulary:
     def number(self, words: np.ndarray) -> np.ndarray:
         distinct, inverse = np.unique(words, return_inverse=True)
         at = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
-        return (np.where(self.hashes[at] == distinct, self.numbers[at], OTHER) if len(self.hashes) else np.zeros(len(distinct), np.int64))[inverse]
+        return (np.where(self.hashes[at] == distinct, at + 2, OTHER) if len(self.hashes) else np.zeros(len(distinct), np.int64))[inverse]
 
     @property
     def single(self) -> np.ndarray:
@@ -72,13 +71,21 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def choose_vocabulary(words: DataFrame, texts: int) -> Vocabulary:
-    """Number the most frequent words; each training text adds one end."""
+    """Number the words from the smallest count on that leaves at most ``VOCABULARY`` of them; each training text adds one end.
+
+    Counts are told apart in steps of a sixteenth of a power of two, which keeps the table of their frequencies small.
+    """
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    hashes, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    steps = words.groupBy(F.floor(F.log2("n") * 16).alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).collect()
+    least, room = 1 << 62, VOCABULARY
+    for step in steps:
+        room -= step["words"]
+        least = step["n"] if room >= 0 else least
+    top = words.where(F.col("n") >= least).toArrow()
+    hashes, n = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(hashes)
-    counts = np.concatenate([[total[0] - n.sum(), texts], n])
-    return Vocabulary(hashes[order], order + 2, counts, total[0] + texts, total[1] + (texts > 0))
+    counts = np.concatenate([[total[0] - n.sum(), texts], n[order]]).astype(np.int64)
+    return Vocabulary(hashes[order], counts, total[0] + texts, total[1] + (texts > 0))
 
 
 def _tokens(part: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[Batch, np.ndarray, np.ndarray, np.ndarray]:
@@ -175,17 +182,17 @@ def _backoff_weights(table: DataFrame, shared, factor: np.ndarray, bits: int) ->
     def add(batches):
         vocabulary = Vocabulary(**shared.value)
         single = vocabulary.single
-        for part in batches:
-            for bucket, pairs, counts in zip(*(part.column(k).to_pylist() for k in ("bucket", "pairs", "counts"))):
-                first, second = _numbers(np.frombuffer(pairs, np.uint32), bucket, bits)
-                word, inverse = np.unique(first, return_inverse=True)
-                used = np.bincount(inverse, _lowered(np.frombuffer(counts, np.int32), factor), len(word))
-                yield pa.RecordBatch.from_pydict({"word": word, "used": used, "alone": np.bincount(inverse, single[second], len(word))})
+        for bucket, pairs, counts in each_row(batches):
+            first, second = _numbers(np.frombuffer(pairs, np.uint32), bucket, bits)
+            word, inverse = np.unique(first, return_inverse=True)
+            used = np.bincount(inverse, _lowered(np.frombuffer(counts, np.int32), factor), len(word))
+            yield pa.RecordBatch.from_pydict({"word": word, "used": used, "alone": np.bincount(inverse, single[second], len(word))})
 
     sums = table.select("bucket", "pairs", "counts").mapInArrow(add, "word long, used double, alone double")
-    sums = sums.groupBy("word").agg(F.sum("used").alias("used"), F.sum("alone").alias("alone")).toPandas()
+    sums = sums.groupBy("word").agg(F.sum("used").alias("used"), F.sum("alone").alias("alone")).toArrow()
     used, alone = np.zeros((2, len(shared.value["counts"])))
-    used[sums["word"]], alone[sums["word"]] = sums["used"], sums["alone"]
+    word = sums.column("word").to_numpy()
+    used[word], alone[word] = sums.column("used").to_numpy(), sums.column("alone").to_numpy()
     # Every word has been followed once more, by something unseen, so that some mass is always left.
     return (1 - used / (shared.value["counts"] + 1)) / np.maximum(1 - alone, 1e-12)
 
@@ -196,20 +203,19 @@ def _pair_scores(looked_up: DataFrame, shared, factor: np.ndarray, weights, bits
     def score(batches):
         vocabulary = Vocabulary(**shared.value)
         single = vocabulary.single
-        for part in batches:
-            for bucket, rows, sizes, pairs, times, counts in zip(*(part.column(k).to_pylist() for k in ("bucket", "rows", "sizes", "pairs", "times", "counts"))):
-                counts = np.frombuffer(counts, np.int32)
-                value = np.log10(np.maximum(_lowered(counts, factor), 1e-300))
-                if pairs is not None:
-                    new = np.flatnonzero(counts == 0)
-                    first, second = _numbers(np.frombuffer(pairs, np.uint32)[new], bucket, bits)
-                    # The first word's count is taken off for all pairs elsewhere.
-                    value[new] = np.log10(weights.value[first] * single[second] * (vocabulary.counts[first] + 1))
-                sizes = np.frombuffer(sizes, np.int32)
-                total = np.add.reduceat(value * np.frombuffer(times, np.int32), np.cumsum(sizes) - sizes)
-                yield pa.RecordBatch.from_pydict({"row": np.frombuffer(rows, np.int64), "score": total})
-
-    return looked_up.mapInArrow(score, "row long, score double")
+        for bucket, rows, sizes, pairs, times, counts in each_row(batches):
+            counts = np.frombuffer(counts, np.int32)
+            value = np.log10(np.maximum(_lowered(counts, factor), 1e-300))
+            if pairs is not None:
+                new = np.flatnonzero(counts == 0)
+                first, second = _numbers(np.frombuffer(pairs, np.uint32)[new], bucket, bits)
+                # The first word's count is taken off for all pairs elsewhere.
+                value[new] = np.log10(weights.value[first] * single[second] * (vocabulary.counts[first] + 1))
+            sizes = np.frombuffer(sizes, np.int32)
+            total = np.add.reduceat(value * np.frombuffer(times, np.int32), np.cumsum(sizes) - sizes)
+            yield pa.RecordBatch.from_pydict({"row": np.frombuffer(rows, np.int64), "score": total})
+
+    return looked_up.select("bucket", "rows", "sizes", "pairs", "times", "counts").mapInArrow(score, "row long, score double")
 
 
 def _word_scores(docs: DataFrame, shared) -> DataFrame:
@@ -258,10 +264,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     table, looked_up = counted.where("rows is null"), counted.where("rows is not null")
 
     def tally(batches):
-        for part in batches:
-            for counts in part.column("counts").to_pylist():
-                n = np.bincount(np.minimum(np.frombuffer(counts, np.int32), TRUSTED + 2), minlength=TRUSTED + 3)
-                yield pa.RecordBatch.from_pydict({"r": np.arange(len(n)), "n": n})
+        for (counts,) in each_row(batches):
+            n = np.bincount(np.minimum(np.frombuffer(counts, np.int32), TRUSTED + 2), minlength=TRUSTED + 3)
+            yield pa.RecordBatch.from_pydict({"r": np.arange(len(n)), "n": n})
 
     seen = np.zeros(TRUSTED + 3)
     for row in table.select("counts").mapInArrow(tally, "r long, n long").groupBy("r").agg(F.sum("n").alias("n")).collect():

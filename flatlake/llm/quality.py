@@ -70,10 +70,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     described = stored(map_texts(docs.select("doc_id", "text"), "doc_id long, features array<double>", describe), "quality-features")
     known = labels.select("doc_id", F.col("quality").alias("label")).where("label is not null and doc_id is not null")
     known = known.where(~held_out(F.col("doc_id"), 5, 0)).dropDuplicates(["doc_id"])
-    sample = training_sample(known.join(described, "doc_id"), TRAINING_ROWS).select("features", "label").toPandas()
+    sample = training_sample(known.join(described, "doc_id"), TRAINING_ROWS).select("features", "label").toArrow()
     width = len(text_statistics([None])[0])
-    x = np.stack(sample["features"]) if len(sample) else np.zeros((0, width))
-    model = fit_trees(x, sample["label"].to_numpy(float))
+    x = sample.column("features").combine_chunks().flatten().to_numpy().reshape(-1, width)
+    model = fit_trees(x, sample.column("label").to_numpy().astype(float))
 
     def score(batches):
         for part in batches:

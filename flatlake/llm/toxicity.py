@@ -136,8 +136,8 @@ def _choose_features(texts: DataFrame) -> np.ndarray:
     counted = map_texts(texts, "feature long, toxic long, clean long", count).groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     both = F.col("toxic") + F.col("clean")
     surprise = F.abs(F.col("toxic") - both * base) / F.sqrt(both * base * (1 - base))
-    best = counted.where(both >= 3).orderBy(surprise.desc(), "feature").limit(FEATURES).select("feature").toPandas()
-    return np.union1d(best["feature"].to_numpy(np.int64).view(np.uint64), _identity_swaps()[0])
+    best = counted.where(both >= 3).orderBy(surprise.desc(), "feature").limit(FEATURES).select("feature").toArrow()
+    return np.union1d(best.column("feature").to_numpy().view(np.uint64), _identity_swaps()[0])
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -161,12 +161,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             lists[name] = pa.array(np.split(index, np.searchsorted(owner, np.arange(1, len(rows)))), pa.list_(pa.int64()))
         return {"label": part.column("label"), **lists}
 
-    sample = map_texts(texts, "label int, own array<long>, swapped array<long>", chosen).toPandas()
-    pairs = [
-        (np.repeat(np.arange(len(sample)), sample[k].map(len).to_numpy(np.int64)), np.concatenate([np.zeros(0, np.int64), *sample[k]]).astype(np.int64))
-        for k in ("own", "swapped")
-    ]
-    model.fit(*pairs, sample["label"].to_numpy(float))
+    sample = map_texts(texts, "label int, own array<long>, swapped array<long>", chosen).toArrow()
+    lists = [sample.column(k).combine_chunks() for k in ("own", "swapped")]
+    pairs = [(np.repeat(np.arange(len(x)), x.value_lengths().to_numpy()), x.flatten().to_numpy()) for x in lists]
+    model.fit(*pairs, sample.column("label").to_numpy().astype(float))
 
     def score(part: pa.RecordBatch) -> dict:
         rows = part.column("text").to_pylist()

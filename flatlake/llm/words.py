@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 # Texts are handled together up to this many bytes; a longer text comes alone.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -48,7 +48,7 @@ class Powers:
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Powers 0 to ``n`` at least."""
         if n >= len(self.up):
-            table = np.ones((2, 1 << max(21, int(n).bit_length())), np.uint64)
+            table = np.ones((2, 1 << max(20, int(n).bit_length())), np.uint64)
             table[0, 1:], table[1, 1:] = _BASE, _INVERSE
             self.up, self.down = np.multiply.accumulate(table, axis=1)
         return self.up, self.down
@@ -147,6 +147,13 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = CHUNK_BYTES)
         at = upto
 
 
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches as Python values, copied one at a time."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield tuple(column[row].as_py() for column in batch.columns)
+
+
 def map_texts(docs: DataFrame, schema: str, function: Callable[[pa.RecordBatch], dict]) -> DataFrame:
     """Apply ``function`` to pieces of ``docs``; it returns the columns of ``schema``."""
 
