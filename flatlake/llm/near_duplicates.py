@@ -80,7 +80,11 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _neighbours(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that are close in the order of a tree, ``a`` before ``b``."""
+    """Pairs of nodes that are close in the order of a tree, ``a`` before ``b``.
+
+    Of two nodes further apart, one has no closer relative in between: the prefix they
+    share is as long as the one that it shares with its next neighbour on that side.
+    """
     width = 2 * DEPTH
     rows = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     rows = rows.select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("label"), "node")
@@ -92,10 +96,13 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
             labels = np.frombuffer(b"".join(part.column("label").to_pylist()), ">u2").reshape(-1, DEPTH)
             tree, node = np.append(tree, part.column("tree").to_numpy()), np.append(node, part.column("node").to_numpy())
             label = np.concatenate([label, labels])
+            # The number of minimum hashes that each node shares with the one before it.
+            prefix = np.append(0, np.logical_and.accumulate(label[1:] == label[:-1], axis=1).sum(1) * (tree[1:] == tree[:-1]))[: len(node)]
             for step in STEPS:
                 right = np.arange(max(old, step), len(node))
                 left = right - step
-                near = (label[right, :LEAST_PREFIX] == label[left, :LEAST_PREFIX]).all(1) & (tree[right] == tree[left])
+                shared = np.minimum.reduce([prefix[right - k] for k in range(step)])
+                near = (shared >= LEAST_PREFIX) & ((shared == prefix[right]) | (shared == prefix[left + 1]))
                 a, b = node[left[near]], node[right[near]]
                 yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
             tree, label, node = tree[-max(STEPS) :], label[-max(STEPS) :], node[-max(STEPS) :]
