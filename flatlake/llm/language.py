@@ -154,6 +154,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if the model has learned no language. Equal shares go to the first language by name.
     """
 
+    docs = docs.drop("lang_pred", "score")
     columns = docs.columns
 
     def detect(part: pa.RecordBatch) -> dict:

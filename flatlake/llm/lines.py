@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flatlake.llm.spans import Units, covered, repeated_runs, with_starts
+from flatlake.llm.spans import STARTS, Units, covered, repeated_runs, with_starts
 from flatlake.llm.words import Batch, map_texts, span_hashes
 
 RUN = 3
@@ -51,10 +51,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     other's lines.
     """
 
+    docs = docs.drop("n_lines", "n_removed")
     columns = docs.columns
 
     def clean(part: pa.RecordBatch) -> dict:
-        rows = [_keep(t, s) for t, s in zip(part.column("text").to_pylist(), part.column("starts").to_pylist())]
+        rows = [_keep(t, s) for t, s in zip(part.column("text").to_pylist(), part.column(STARTS).to_pylist())]
         text, n_lines, n_removed = zip(*rows)
         return {**{k: part.column(k) for k in columns}, "text": pa.array(text, pa.string()), "n_lines": n_lines, "n_removed": n_removed}
 

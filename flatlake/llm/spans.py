@@ -18,10 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.llm.bits import key_filter, may_hold
+from flatlake.llm.store import stored
 from flatlake.llm.words import map_texts, span_hashes
 
 # Bits of the filter of shared anchors that every task holds: 16 MB.
 FILTER_BITS = 27
+# Bits of the filter of documents that hold repeated runs: 2 MB.
+DOC_FILTER_BITS = 24
+# Column names that no table of documents has.
+KEY, DOC, STARTS = "__document_key", "__document", "__run_starts"
 
 
 @dataclass
@@ -82,9 +87,25 @@ def repeated_runs(docs: DataFrame, find: Callable[[list], Units], size: int, anc
 
 
 def with_starts(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """``docs`` with the column ``starts`` of its repeated runs, null where it has none."""
+    """``docs`` with the column ``STARTS`` of its repeated runs, null where it has none.
+
+    Only the texts that may have runs are sent to meet them.
+    """
+    runs = stored(runs.select(F.col("doc").alias(DOC), F.col("starts").alias(STARTS)), "repeated-runs")
+    table = key_filter(runs.select(F.xxhash64(DOC).alias("key")), DOC_FILTER_BITS)
     key = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    return docs.join(runs, key == F.col("doc"), "left").drop("doc")
+    keyed = docs.withColumn(KEY, F.xxhash64(key))
+
+    def among(wanted: bool) -> DataFrame:
+        def pick(batches):
+            for part in batches:
+                held = may_hold(table.value, part.column(KEY).to_numpy().view(np.uint64))
+                yield part.filter(pa.array(held == wanted))
+
+        return keyed.mapInArrow(pick, keyed.schema)
+
+    met = among(True).join(runs, key == F.col(DOC), "left").drop(DOC, KEY)
+    return met.unionByName(among(False).withColumn(STARTS, F.lit(None).cast("array<int>")).drop(KEY))
 
 
 def covered(n: int, starts: list | None, size: int) -> np.ndarray:

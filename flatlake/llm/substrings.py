@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flatlake.llm.spans import Units, covered, repeated_runs, with_starts
+from flatlake.llm.spans import STARTS, Units, covered, repeated_runs, with_starts
 from flatlake.llm.words import Batch, map_texts
 
 RUN = 50
@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def remove(part: pa.RecordBatch) -> dict:
         out = {"doc_id": part.column("doc_id"), "n_words": [], "n_removed": [], "kept_sha256": [], "kept_text": []}
-        for text, starts in zip(part.column("text").to_pylist(), part.column("starts").to_pylist()):
+        for text, starts in zip(part.column("text").to_pylist(), part.column(STARTS).to_pylist()):
             words = (text or "").encode().split()
             n = len(words)
             if starts:
