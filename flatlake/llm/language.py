@@ -98,7 +98,7 @@ class LanguageModel:
         self.switch = 4 * np.eye(len(labels))
 
     def emissions(self, slots: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(self.weights[slots], first, axis=0) if len(first) else np.zeros((0, len(self.labels)))
+        return np.stack([np.add.reduceat(w[slots], first) for w in np.ascontiguousarray(self.weights.T)], 1) if len(first) else np.zeros((0, len(self.labels)))
 
     def label_words(self, batch: Batch) -> np.ndarray:
         """Probability of each language for each word."""
@@ -125,8 +125,8 @@ class LanguageModel:
             found, pairs = forward_backward(np.where(inside[:, :, None], emission[at], 0), self.switch, inside)
             error = np.zeros_like(gold)
             error[at[inside]] = found[inside]
-            error = np.repeat((error - gold) / n, size, axis=0)
-            slope = np.stack([np.bincount(slots, e, SLOTS) for e in error.T], 1) + decay / n * self.weights
+            error = (error - gold) / n
+            slope = np.stack([np.bincount(slots, np.repeat(e, size), SLOTS) for e in error.T], 1) + decay / n * self.weights
             past += slope**2
             self.weights -= (rate * slope / np.sqrt(past)).astype(np.float32)
             # Labels come by document, so switches are never seen: hold them to at least one in a hundred words.

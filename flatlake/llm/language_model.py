@@ -183,6 +183,8 @@ def _backoff_weights(table: DataFrame, shared, factor: np.ndarray, bits: int) ->
         vocabulary = Vocabulary(**shared.value)
         single = vocabulary.single
         for bucket, pairs, counts in each_row(batches):
+            if not pairs:  # held-out texts alone have pairs here
+                continue
             first, second = _numbers(np.frombuffer(pairs, np.uint32), bucket, bits)
             word, inverse = np.unique(first, return_inverse=True)
             used = np.bincount(inverse, _lowered(np.frombuffer(counts, np.int32), factor), len(word))
