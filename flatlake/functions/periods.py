@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A lenient month: four-digit year, '-', month in one or two digits.
-LOOSE_MONTH = r"^([0-9]{4})-([0-9]{1,2})$"
+LOOSE_MONTH = r"^([0-9]{4})-([0-9]{1,2})\z"
 # A strict month text: two-digit month 01-12.
-STRICT_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+STRICT_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # A strict day text.
-STRICT_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+STRICT_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_month(text: Column) -> Column:

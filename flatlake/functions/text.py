@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # 'Y years MM months', 'Y years', 'Y year' or a bare 'Y'; case-insensitive,
 # runs of spaces count as one.
-_LEASE = r"^([0-9]+)(?: +(?:years?)(?: +([0-9]+) +months?)?)?$"
+_LEASE = r"^([0-9]+)(?: +(?:years?)(?: +([0-9]+) +months?)?)?\z"
 # 'A TO B': decimal floor numbers, single spaces, 'TO' in any case.
-_STOREY = r"^([0-9]+) (?i:TO) ([0-9]+)$"
+_STOREY = r"^([0-9]+) (?i:TO) ([0-9]+)\z"
 
 
 def lease_months(text: Column) -> Column:
@@ -17,10 +17,11 @@ def lease_months(text: Column) -> Column:
     t = F.lower(F.trim(text))
     years = F.regexp_extract(t, _LEASE, 1)
     months = F.regexp_extract(t, _LEASE, 2)
-    value = years.try_cast("int") * 12 + F.when(months == "", F.lit(0)).otherwise(
+    # Summed as bigint, so that a number of months beyond int gives NULL.
+    value = years.try_cast("int").cast("bigint") * 12 + F.when(months == "", F.lit(0)).otherwise(
         months.try_cast("int")
     )
-    return F.when(t.rlike(_LEASE), value.cast("int"))
+    return F.when(t.rlike(_LEASE), value.try_cast("int"))
 
 
 def storey_low(text: Column) -> Column:

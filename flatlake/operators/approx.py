@@ -82,6 +82,6 @@ def audit_sample(resale_with_key: DataFrame, k: int = 20) -> DataFrame:
 
 def sample_key(seed: int) -> tuple[Column, Column]:
     """(key, position) columns for rows of a Parquet scan of the raw records."""
-    pos = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    key = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    pos = F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    key = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     return key, pos

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from flatlake.functions.numeric import positive, valid_price
 from flatlake.functions.stats import exact_median
-from flatlake.functions.text import storey_high, storey_low
+from flatlake.functions.text import normalize_town, storey_high, storey_low
 
 # The per-town solver runs in Python workers; ship it by value so workers need
 # no installed copy of this package.
@@ -84,9 +84,9 @@ def regression() -> LinearRegression:
                             solver="normal")
 
 
-# A training row whose price is this far (in log units) from the first fit is
-# treated as mis-keyed and left out of the second fit.
-OUTLIER_LOG_DISTANCE = 0.7
+# Distance from the first fit, in log units, at which a training row has half
+# of its weight in the second fit.
+HALF_WEIGHT_DISTANCE = 0.25
 
 
 def fit_price_model(train: DataFrame) -> PipelineModel:
@@ -94,9 +94,9 @@ def fit_price_model(train: DataFrame) -> PipelineModel:
 
     The categorical encoders are fitted once. Each regression solves the normal
     equations from one aggregated pass (weighted least squares over a few
-    hundred features); the second leaves out rows more than ``exp(0.7)``
-    (about 2x) away from the first fit, so prices keyed 1000 times too large do
-    not bend the model. The assembled rows are persisted (memory, spilling to
+    hundred features); the second trains on all rows too, but weighs them less the
+    further they are from the first fit, so prices keyed 1000 times too large
+    hardly bend the model. The assembled rows are persisted (memory, spilling to
     disk) while fitting; a lost executor recomputes its part from lineage.
     """
     from pyspark import StorageLevel
@@ -108,10 +108,10 @@ def fit_price_model(train: DataFrame) -> PipelineModel:
             StorageLevel.MEMORY_AND_DISK)
         try:
             first = regression().fit(assembled)
-            kept = first.transform(assembled).where(
-                F.abs(F.col("label") - F.col("prediction")) <= OUTLIER_LOG_DISTANCE
-            ).select("features", "label")
-            second = regression().fit(kept)
+            distance = (F.col("label") - F.col("prediction")) / HALF_WEIGHT_DISTANCE
+            weighted = first.transform(assembled).select(
+                "features", "label", (1 / (1 + distance * distance)).alias("weight"))
+            second = regression().setWeightCol("weight").fit(weighted)
         finally:
             assembled.unpersist()
     finally:
@@ -182,7 +182,7 @@ def town_price_clusters(resale: DataFrame, k: int = 4, seed: int = 7) -> DataFra
     psm = F.when(positive(F.col("resale_price")) & positive(area),
                  F.col("resale_price").cast("double") / area)
     rows = (resale.where(F.col("town").isNotNull())
-            .select("town", F.year("month").alias("year"), psm.alias("psm"))
+            .select(normalize_town(F.col("town")).alias("town"), F.year("month").alias("year"), psm.alias("psm"))
             .where(F.col("psm").isNotNull()))
     town_year = rows.groupBy("town", "year").agg(exact_median(F.col("psm")).alias("m"))
     all_year = rows.groupBy("year").agg(exact_median(F.col("psm")).alias("m_all"))
@@ -254,13 +254,15 @@ def _solve_index(pdf):
             xty[pos[a]] += v
         else:
             pairs[pos[a]] += v
-    # The first month is the base (index 100); a tiny ridge keeps months that
-    # are linked to the base only weakly solvable.
-    keep = list(range(1, n))
-    beta = np.zeros(n)
-    if keep:
-        a_mat = xtx[np.ix_(keep, keep)] + 1e-6 * np.eye(len(keep))
-        beta[keep] = np.linalg.solve(a_mat, xty[keep])
+    # The first month is the base (index 100). Months that no chain of sale
+    # pairs links to it have no index.
+    linked = np.arange(n) == 0
+    while (more := linked | (xtx[linked] != 0).any(axis=0)).sum() > linked.sum():
+        linked = more
+    keep = np.flatnonzero(linked)[1:]
+    beta = np.where(linked, 0.0, np.nan)
+    if len(keep):
+        beta[keep] = np.linalg.solve(xtx[np.ix_(keep, keep)], xty[keep])
     return pd.DataFrame({
         "town": town,
         "t": months,
@@ -277,7 +279,7 @@ def repeat_sales_index(resale: DataFrame) -> DataFrame:
     normal equations (a months x months system, whatever the number of sales);
     each town's system is then solved in one ``applyInPandas`` group.
     """
-    pairs = repeat_sale_pairs(resale)
+    pairs = repeat_sale_pairs(resale.withColumn("town", normalize_town(F.col("town"))))
     one, y = F.lit(1.0), F.col("y")
     t1, t2 = F.col("t1"), F.col("t2")
 
@@ -296,5 +298,5 @@ def repeat_sales_index(resale: DataFrame) -> DataFrame:
     solved = summed.groupBy("town").applyInPandas(
         _solve_index, "town string, t int, index double, n_pairs long")
     month = F.make_date(F.lit(1990) + F.floor(F.col("t") / 12).cast("int"),
-                        (F.col("t") % 12 + 1).cast("int"), F.lit(1))
+                        (F.pmod("t", F.lit(12)) + 1).cast("int"), F.lit(1))
     return solved.select("town", month.alias("month"), "index", "n_pairs")

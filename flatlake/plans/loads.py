@@ -32,7 +32,7 @@ from flatlake.schemas import (
 from flatlake.session import scratch_dir
 from flatlake.sinks.lake import (
     LakeLayout, append_commits, batch_name, land_raw, read_commits, read_month_table,
-    with_folder_key, write_folders, write_month_table,
+    table_exists, with_folder_key, write_folders, write_month_table,
 )
 from flatlake.sources import feed
 from flatlake.sources.manifest import batches, data_files
@@ -84,6 +84,7 @@ def resale_first_load(spark: SparkSession, source_dir: str, lake_root: str | Non
     loadable = exclude_open_month(curated.where(F.col("month").isNotNull()), "month", as_of)
     quarantine = curated.where(F.col("month").isNull()).select("_raw.*").withColumn(
         "reason", F.lit("null_month"))
+    quarantine.write.mode("overwrite").parquet(layout.quarantine("resale"))
     lo, hi, n = _month_range(loadable)
     if n == 0:
         return _empty_resale(spark)
@@ -91,8 +92,7 @@ def resale_first_load(spark: SparkSession, source_dir: str, lake_root: str | Non
     raw_path = layout.raw_batch("resale", batch)
     land_raw(loadable.select("_raw.*"), raw_path)
     landed = spark.read.schema(RESALE_RAW_SCHEMA).json(raw_path)
-    write_month_table(curate_resale(landed, lake.town_classes), layout.table("resale"))
-    quarantine.write.mode("overwrite").parquet(layout.quarantine("resale"))
+    write_month_table(curate_resale(landed, lake.town_classes), layout.table("resale"), whole=True)
     append_commits(spark, layout.commits("resale"), "resale", [(batch, lo, hi, n)])
     return read_month_table(spark, layout.table("resale"))
 
@@ -109,7 +109,7 @@ def resale_lake_rebuild(spark: SparkSession, source_dir: str, lake_root: str | N
     classified.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     loaded = staged.where(F.col("reason").isNull())
-    write_month_table(loaded, layout.table("resale"))
+    write_month_table(loaded, layout.table("resale"), whole=True)
     (staged.where(F.col("reason").isNotNull())
      .select("file_id", "batch", F.col("_raw_month").alias("raw_month"), *RESALE_COLUMNS[1:],
              "reason")
@@ -156,7 +156,8 @@ def resale_load_recovery(spark: SparkSession, source_dir: str, lake_root: str |
     """Reload only the months whose winning batch was never fully committed."""
     lake = Lake(spark, source_dir)
     layout = _layout(spark, lake_root, "resale-recovery")
-    pending = pending_resale_months(lake.raw_files, as_of)
+    loaded = read_commits(spark, layout.commits("resale")).select("batch").distinct()
+    pending = pending_resale_months(lake.raw_files, as_of).join(loaded, "batch", "left_anti")
     rows = rebuild.resale_table_rows(lake.resale_records, lake.raw_files, lake.town_classes, as_of)
     redo = filter_months(rows, "month", pending.select("month"))
     write_month_table(redo, layout.table("resale"))
@@ -272,7 +273,7 @@ def rates_daily_load(spark: SparkSession, source_dir: str, lake_root: str | None
     layout = _layout(spark, lake_root, "rates-daily")
     table_path = layout.table("rates")
     commits = read_commits(spark, layout.commits("rates"))
-    if commits.limit(1).count() == 0:
+    if not table_exists(spark, table_path):
         # The table state the increment starts from: committed batches before as_of.
         _committed_rate_rows(lake, as_of).write.mode("overwrite").parquet(table_path)
     mark = _watermark(lake.raw_files, commits, "rates", as_of)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatlake.operators.lookup import bounded_rows
-from flatlake.schemas import RESALE_CLUSTER_KEYS, RESALE_COLUMNS
+from flatlake.schemas import RESALE_CLUSTER_KEYS, RESALE_COLUMNS, RESALE_SCHEMA
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()),
@@ -99,28 +99,35 @@ def land_raw(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
-def write_month_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_month_table(df: DataFrame, path: str, mode: str = "overwrite", whole: bool = False) -> None:
     """Write the resale table partitioned by month, files sorted by the cluster
     keys within each month.
 
     Range partitioning on ``(month, *cluster keys)`` splits a busy month over
     several tasks, each writing one sorted file of a key range, so Parquet
     min/max statistics prune well and no month is bound to a single task. With
-    ``mode='overwrite'`` only the months present in ``df`` are replaced.
+    ``mode='overwrite'`` only the months present in ``df`` are replaced, or with
+    ``whole`` the whole table, so that months that lost all rows are empty too.
     """
     keys = ["month", *RESALE_CLUSTER_KEYS]
     (df.select(*RESALE_COLUMNS)
        .repartitionByRange(*keys)
        .sortWithinPartitions(*keys)
        .write.mode(mode)
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", "static" if whole else "dynamic")
        .partitionBy("month")
        .parquet(path))
 
 
 def read_month_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the resale table back in table column order."""
-    return spark.read.parquet(path).select(*RESALE_COLUMNS)
+    return spark.read.schema(RESALE_SCHEMA).parquet(path).select(*RESALE_COLUMNS)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the table's folder exists in its file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
 def append_commits(spark: SparkSession, path: str, dataset: str,

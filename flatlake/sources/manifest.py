@@ -26,11 +26,11 @@ def name_of(path: Column) -> Column:
 
 
 def _strict(pattern: str) -> str:
-    return pattern.strip("^$")
+    return pattern.removeprefix("^").removesuffix(r"\z")
 
 
-RESALE_BATCH_PATTERN = f"^({_strict(STRICT_MONTH)})_({_strict(STRICT_MONTH)})$"
-RATES_BATCH_PATTERN = f"^({_strict(STRICT_DAY)})_({_strict(STRICT_DAY)})$"
+RESALE_BATCH_PATTERN = f"^({_strict(STRICT_MONTH)})_({_strict(STRICT_MONTH)})\\z"
+RATES_BATCH_PATTERN = f"^({_strict(STRICT_DAY)})_({_strict(STRICT_DAY)})\\z"
 
 
 def _valid_day(text: Column) -> Column:

@@ -82,7 +82,8 @@ def test_compounded_check_on_constant_rate(spark):
 
 def test_town_clusters_cover_every_town(spark, sf_dir, duck):
     got = estimates.town_price_clusters(spark, sf_dir).collect()
-    towns = {t for (t,) in duck.execute(f"""
+    # Spellings of one town count together.
+    towns = {" ".join(t.upper().split()).replace(" / ", "/") for (t,) in duck.execute(f"""
         WITH resale AS ({ref.RESALE_LAKE_REBUILD_SQL})
         SELECT DISTINCT town FROM resale WHERE town IS NOT NULL AND {ref.psm_sql()} IS NOT NULL
     """).fetchall()}
