@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from flatlake.functions.numeric import positive, valid_price
 from flatlake.functions.stats import exact_median, median_from_counts
 from flatlake.functions.text import lease_months
-from flatlake.operators.joins import checked_broadcast
 
 def _price() -> Column:
     return valid_price(F.col("resale_price"))
@@ -184,10 +183,10 @@ def lease_decay_curve(resale: DataFrame, first_month: str = "2015-01") -> DataFr
     )
 
 
-def town_rank_by_month(resale: DataFrame, listed_towns: list[str]) -> DataFrame:
+def town_rank_by_month(resale: DataFrame, town_classes: DataFrame) -> DataFrame:
     """Listed towns ranked by median price within each month (ties share)."""
     med = (
-        resale.where(F.col("town").isin(listed_towns))
+        resale.join(town_classes.select("town"), "town", "left_semi")
         .select("month", "town", _price().alias("p"))
         .where(F.col("p").isNotNull())
         .groupBy("month", "town")
@@ -229,7 +228,7 @@ def busiest_addresses(history: DataFrame, k: int = 20) -> DataFrame:
         (F.coalesce(F.sum("n_addr").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
          + 1).alias("rank"),
     ).where(F.col("rank") <= k)
-    return history.join(checked_broadcast(ranked), "n_sales").select(
+    return history.join(ranked, "n_sales").select(
         *ADDRESS, "n_sales", F.col("rank").cast("int").alias("rank")
     )
 
@@ -241,7 +240,7 @@ def price_outliers(resale: DataFrame, factor: float = 3.0) -> DataFrame:
         "floor_area_sqm", F.year("month").alias("year"), _psm().alias("psm"),
     ).where(F.col("psm").isNotNull())
     ref = rows.groupBy("town", "year").agg(exact_median(F.col("psm")).alias("ref"))
-    ref = checked_broadcast(ref.select(F.col("town").alias("rt"), F.col("year").alias("ry"), "ref"))
+    ref = ref.select(F.col("town").alias("rt"), F.col("year").alias("ry"), "ref")
     cond = rows["town"].eqNullSafe(ref["rt"]) & rows["year"].eqNullSafe(ref["ry"])
     return (
         rows.join(ref, cond)

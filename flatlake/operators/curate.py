@@ -13,39 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.functions.periods import parse_day, parse_month
-from flatlake.operators.lookup import TownLookup
-from flatlake.schemas import RATE_KEPT_COLUMNS, RATE_VALUE_COLUMNS, UNCATEGORIZED
+from flatlake.operators.lookup import with_town_class
+from flatlake.schemas import RATE_KEPT_COLUMNS, RATE_VALUE_COLUMNS
 
 
-def curate_resale_columns(lookup: TownLookup, keep: list[str] | None = None) -> list:
-    """Select list turning raw resale columns into curated ones.
+def curate_resale(records: DataFrame, town_classes: DataFrame,
+                  keep: list[str] | None = None) -> DataFrame:
+    """Type and classify raw resale records; the row count is unchanged.
 
     ``keep`` names extra columns (e.g. ``file_id``) to carry in front.
     """
-    town = F.col("town")
-    cols = [F.col(c) for c in (keep or [])]
-    cols += [
+    return with_town_class(records, town_classes).select(
+        *(keep or []),
         parse_month(F.col("month")).alias("month"),
-        town,
-        F.col("flat_type"),
-        F.col("block"),
-        F.col("street_name"),
-        F.col("storey_range"),
+        "town",
+        "flat_type",
+        "block",
+        "street_name",
+        "storey_range",
         F.col("floor_area_sqm").cast("float").alias("floor_area_sqm"),
-        F.col("flat_model"),
+        "flat_model",
         F.col("lease_commence_date").cast("int").alias("lease_commence_date"),
-        F.col("remaining_lease"),
+        "remaining_lease",
         F.col("resale_price").cast("float").alias("resale_price"),
-        F.coalesce(lookup.maturity(town), F.lit(UNCATEGORIZED)).alias("maturity"),
-        F.coalesce(lookup.region(town), F.lit(UNCATEGORIZED)).alias("region"),
-    ]
-    return cols
-
-
-def curate_resale(records: DataFrame, town_classes: DataFrame,
-                  keep: list[str] | None = None) -> DataFrame:
-    """Type and classify raw resale records; the row count is unchanged."""
-    return records.select(*curate_resale_columns(TownLookup(town_classes), keep))
+        "maturity",
+        "region",
+    )
 
 
 def complete_rates(df: DataFrame) -> DataFrame:

@@ -1,51 +1,28 @@
-"""Small dimension lookups turned into literal map expressions.
-
-The town classification is a fixed dimension. Rather than joining every record
-against it, the lookup is read once (after proving it is small) and applied as a
-literal map, so classification is a projection inside whole-stage codegen and
-never shuffles the large side.
-"""
+"""Classification of towns by a lookup table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LOOKUP_ROWS = 100_000
-
-
-def bounded_rows(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> list:
-    """Collect a DataFrame that must be small; fail when it has more rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lookup has more than {max_rows} rows; refusing to collect it")
-    return rows
-
-
-def literal_map(rows: list, key: str, value: str) -> Column:
-    """A literal ``map<key, value>`` built from collected rows."""
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    items = []
-    for r in rows:
-        items += [F.lit(r[key]), F.lit(r[value])]
-    return F.create_map(*items)
-
-
-class TownLookup:
-    """Maturity and region of listed towns, matched exactly (case-sensitive)."""
-
-    def __init__(self, town_classes: DataFrame):
-        rows = bounded_rows(town_classes.select("town", "maturity", "region"))
-        self.towns = sorted(r["town"] for r in rows)
-        self._maturity = literal_map(rows, "town", "maturity")
-        self._region = literal_map(rows, "town", "region")
-
-    def maturity(self, town: Column) -> Column:
-        return F.try_element_at(self._maturity, town)
-
-    def region(self, town: Column) -> Column:
-        return F.try_element_at(self._region, town)
-
-    def is_listed(self, town: Column) -> Column:
-        return F.coalesce(town.isin(self.towns), F.lit(False))
+from flatlake.schemas import UNCATEGORIZED
+
+
+def with_town_class(df: DataFrame, town_classes: DataFrame, town: Column | None = None) -> DataFrame:
+    """Add ``maturity``, ``region`` and ``listed`` of each row's town.
+
+    Towns match exactly (case-sensitive); ``town`` defaults to the column of that
+    name. A town without a class is uncategorized and not listed. The row count is
+    unchanged, as a town has one class.
+    """
+    classes = town_classes.select(F.col("town").alias("_class_town"), F.col("maturity").alias("_maturity"),
+                                  F.col("region").alias("_region"))
+    names = [c for c in df.columns if c not in ("maturity", "region", "listed")]
+    joined = df.withColumn("_town", F.col("town") if town is None else town).join(
+        classes, F.col("_town") == F.col("_class_town"), "left")
+    return joined.select(
+        *names,
+        F.coalesce("_maturity", F.lit(UNCATEGORIZED)).alias("maturity"),
+        F.coalesce("_region", F.lit(UNCATEGORIZED)).alias("region"),
+        F.col("_class_town").isNotNull().alias("listed"),
+    )

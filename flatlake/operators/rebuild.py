@@ -10,8 +10,8 @@ reconciliation reports.
 Rates: every curated row with a day is kept once; overlapping batches repeat a
 day unchanged and collapse, while a revised value stays as a second row.
 
-Only small, per-batch and per-month frames are broadcast, after a size check;
-the record tables are never shuffled to apply these rules.
+The rules come as per-file and per-month frames joined to the records. Spark
+broadcasts them while they are small.
 """
 
 from __future__ import annotations
@@ -22,9 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlake.functions.periods import month_start, parse_day
-from flatlake.operators.curate import complete_rates, curate_resale_columns, type_rates
-from flatlake.operators.joins import checked_broadcast
-from flatlake.operators.lookup import TownLookup
+from flatlake.operators.curate import complete_rates, curate_resale, type_rates
 from flatlake.schemas import RATE_KEPT_COLUMNS, RATE_VALUE_COLUMNS, RESALE_COLUMNS
 from flatlake.sources.manifest import batches, data_files
 
@@ -86,19 +84,16 @@ def classify_resale_records(records: DataFrame, raw_files: DataFrame,
     winners = month_winners(batches(files), as_of).select(
         "month", F.col("batch").alias("_winner")
     )
-    lookup = TownLookup(town_classes)
     keep = ["file_id", "batch", "lo", "hi"] + (["_raw_month"] if keep_raw else []) + (carry or [])
     src = records
     if keep_raw:
         src = src.withColumn("_raw_month", F.col("month"))
-    joined = src.join(
-        checked_broadcast(files.select("file_id", "batch", "lo", "hi")), "file_id"
-    )
-    cur = joined.select(*curate_resale_columns(lookup, keep))
+    joined = src.join(files.select("file_id", "batch", "lo", "hi"), "file_id")
+    cur = curate_resale(joined, town_classes, keep)
     lo = F.to_date(F.concat("lo", F.lit("-01")))
     hi = F.to_date(F.concat("hi", F.lit("-01")))
     open_month = month_start(as_of)
-    with_winner = cur.join(checked_broadcast(winners), "month", "left")
+    with_winner = cur.join(winners, "month", "left")
     reason = (
         F.when(F.col("month").isNull(), F.lit("null_month"))
         .when((F.col("month") < lo) | (F.col("month") > hi), F.lit("outside_range"))
@@ -120,9 +115,7 @@ def rate_data_rows(records: DataFrame, raw_files: DataFrame,
                    extra: list[str] | None = None) -> DataFrame:
     """Raw rate records of rate data files, with the file's batch and time."""
     files = data_files(raw_files, "rates").select("file_id", "batch", "modified", "committed")
-    return records.select("file_id", *RATE_KEPT_COLUMNS, *(extra or [])).join(
-        checked_broadcast(files), "file_id"
-    )
+    return records.select("file_id", *RATE_KEPT_COLUMNS, *(extra or [])).join(files, "file_id")
 
 
 def rates_table_rows(records: DataFrame, raw_files: DataFrame) -> DataFrame:

@@ -19,20 +19,16 @@ from flatlake.functions.periods import (
     STRICT_MONTH, as_timestamp, month_start, month_text, parse_day, parse_month,
 )
 from flatlake.operators import rebuild
-from flatlake.operators.curate import (
-    complete_rates, curate_resale, curate_resale_columns, type_rates,
-)
+from flatlake.operators.curate import complete_rates, curate_resale, type_rates
 from flatlake.operators.filters import exclude_open_month, filter_date_range, filter_months
 from flatlake.operators.incremental import load_watermark
-from flatlake.operators.joins import checked_broadcast
-from flatlake.operators.lookup import TownLookup
 from flatlake.schemas import (
     RATE_KEPT_COLUMNS, RESALE_COLUMNS, RESALE_RAW_COLUMNS, RESALE_RAW_SCHEMA, RESALE_SCHEMA,
 )
 from flatlake.session import scratch_dir
 from flatlake.sinks.lake import (
-    LakeLayout, append_commits, batch_name, land_raw, read_commits, read_month_table,
-    table_exists, with_folder_key, write_folders, write_month_table,
+    LakeLayout, append_commits, batch_name, commit_record, land_raw, read_commits,
+    read_month_table, table_exists, with_folder_key, write_folders, write_month_table,
 )
 from flatlake.sources import feed
 from flatlake.sources.manifest import batches, data_files
@@ -78,9 +74,8 @@ def resale_first_load(spark: SparkSession, source_dir: str, lake_root: str | Non
     lake = Lake(spark, source_dir)
     layout = _layout(spark, lake_root, "resale-first-load")
     raw = scan_snapshot(lake.snapshot_lines).select(*RESALE_RAW_COLUMNS)
-    lookup_cols = curate_resale_columns(TownLookup(lake.town_classes))
     staged = raw.select(*RESALE_RAW_COLUMNS, F.struct(*RESALE_RAW_COLUMNS).alias("_raw"))
-    curated = staged.select("_raw", *lookup_cols)
+    curated = curate_resale(staged, lake.town_classes, keep=["_raw"])
     loadable = exclude_open_month(curated.where(F.col("month").isNotNull()), "month", as_of)
     quarantine = curated.where(F.col("month").isNull()).select("_raw.*").withColumn(
         "reason", F.lit("null_month"))
@@ -93,7 +88,7 @@ def resale_first_load(spark: SparkSession, source_dir: str, lake_root: str | Non
     land_raw(loadable.select("_raw.*"), raw_path)
     landed = spark.read.schema(RESALE_RAW_SCHEMA).json(raw_path)
     write_month_table(curate_resale(landed, lake.town_classes), layout.table("resale"), whole=True)
-    append_commits(spark, layout.commits("resale"), "resale", [(batch, lo, hi, n)])
+    append_commits(spark, layout.commits("resale"), "resale", commit_record(spark, batch, lo, hi, n))
     return read_month_table(spark, layout.table("resale"))
 
 
@@ -114,8 +109,7 @@ def resale_lake_rebuild(spark: SparkSession, source_dir: str, lake_root: str | N
      .select("file_id", "batch", F.col("_raw_month").alias("raw_month"), *RESALE_COLUMNS[1:],
              "reason")
      .write.mode("overwrite").parquet(layout.quarantine("resale")))
-    done = [(r["batch"], r["lo"], r["hi"], r["n"]) for r in
-            loaded.groupBy("batch", "lo", "hi").agg(F.count(F.lit(1)).alias("n")).collect()]
+    done = loaded.groupBy("batch", "lo", "hi").agg(F.count(F.lit(1)).alias("rows"))
     append_commits(spark, layout.commits("resale"), "resale", done)
     return read_month_table(spark, layout.table("resale"))
 
@@ -138,9 +132,8 @@ def rates_lake_rebuild(spark: SparkSession, source_dir: str, lake_root: str | No
      .withColumn("reason", F.lit("bad_day"))
      .write.mode("overwrite").parquet(layout.quarantine("rates")))
     b = batches(data_files(lake.raw_files, "rates")).select("batch", "lo", "hi")
-    counts = staged.groupBy("batch").agg(F.count(F.lit(1)).alias("n"))
-    done = [(r["batch"], r["lo"], r["hi"], r["n"] or 0)
-            for r in b.join(counts, "batch", "left").collect()]
+    counts = staged.groupBy("batch").agg(F.count(F.lit(1)).alias("rows"))
+    done = b.join(counts, "batch", "left").fillna(0, ["rows"])
     append_commits(spark, layout.commits("rates"), "rates", done)
     return spark.read.parquet(layout.table("rates")).select(*RATE_KEPT_COLUMNS)
 
@@ -157,15 +150,16 @@ def resale_load_recovery(spark: SparkSession, source_dir: str, lake_root: str |
     lake = Lake(spark, source_dir)
     layout = _layout(spark, lake_root, "resale-recovery")
     loaded = read_commits(spark, layout.commits("resale")).select("batch").distinct()
-    pending = pending_resale_months(lake.raw_files, as_of).join(loaded, "batch", "left_anti")
+    # Written once: the commit log it depends on changes below.
+    pending = _staged(pending_resale_months(lake.raw_files, as_of).join(loaded, "batch", "left_anti"),
+                      layout.staging("resale", "pending"))
     rows = rebuild.resale_table_rows(lake.resale_records, lake.raw_files, lake.town_classes, as_of)
     redo = filter_months(rows, "month", pending.select("month"))
     write_month_table(redo, layout.table("resale"))
-    done = [(r["batch"], r["lo"], r["hi"], 0) for r in
-            pending.select("batch", "lo", "hi").distinct().collect()]
+    done = pending.select("batch", "lo", "hi", F.lit(0).alias("rows")).distinct()
     append_commits(spark, layout.commits("resale"), "resale", done)
-    months = [r["month"] for r in pending.select("month").collect()]
-    return read_month_table(spark, layout.table("resale")).where(F.col("month").isin(months))
+    return filter_months(read_month_table(spark, layout.table("resale")), "month",
+                         pending.select("month")).select(*RESALE_COLUMNS)
 
 
 def curated_batch_write(spark: SparkSession, source_dir: str, lake_root: str | None = None
@@ -174,7 +168,7 @@ def curated_batch_write(spark: SparkSession, source_dir: str, lake_root: str | N
     lake = Lake(spark, source_dir)
     layout = _layout(spark, lake_root, "curated-batches")
     files = data_files(lake.raw_files, "resale").select("file_id", "batch")
-    rows = lake.resale_records.join(checked_broadcast(files), "file_id")
+    rows = lake.resale_records.join(files, "file_id")
     curated = curate_resale(rows, lake.town_classes, keep=["batch"])
     written = write_folders(curated, "batch", lambda b: layout.curated_batch("resale", b),
                             "parquet", layout.staging("resale", "curated"))
@@ -187,14 +181,18 @@ def curated_batch_write(spark: SparkSession, source_dir: str, lake_root: str | N
 def resale_feed_land(spark: SparkSession, source_dir: str, lake_root: str | None = None
                      ) -> DataFrame:
     """Land the records of each fetch session (one ``filters`` value) as a raw
-    batch named by the session's least and greatest month."""
+    batch named by the session's least and greatest month.
+
+    Requests without a filter form one session; a session without any month is
+    landed as ``undated``.
+    """
     lake = Lake(spark, source_dir)
     layout = _layout(spark, lake_root, "resale-feed-land")
     rows = feed.resale_feed_rows(lake.feed_pages).withColumn(
         "filters", F.get_json_object("params", "$.filters"))
-    rng = rows.groupBy("filters").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    named = rows.join(checked_broadcast(rng), "filters").withColumn(
-        "batch", F.concat_ws("_", "lo", "hi")).where(F.col("lo").isNotNull())
+    rng = rows.groupBy(F.col("filters").alias("session")).agg(
+        F.coalesce(F.concat(F.min("month"), F.lit("_"), F.max("month")), F.lit("undated")).alias("batch"))
+    named = rows.join(rng, F.col("filters").eqNullSafe(F.col("session")))
     written = write_folders(named.select("batch", *RESALE_RAW_COLUMNS), "batch",
                             lambda b: layout.raw_batch("resale", b), "json",
                             layout.staging("resale", "landed"))
@@ -210,7 +208,7 @@ def _staged(df: DataFrame, path: str) -> DataFrame:
     follow (gate, range, landing) do not parse the feed pages again and a lost
     executor does not force a re-fetch."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _watermark(raw_files: DataFrame, commits: DataFrame, dataset: str, as_of) -> str | None:
@@ -227,7 +225,7 @@ def resale_monthly_load(spark: SparkSession, source_dir: str, lake_root: str | N
     layout = _layout(spark, lake_root, "resale-monthly")
     commits = read_commits(spark, layout.commits("resale"))
     mark = _watermark(lake.raw_files, commits, "resale", as_of)
-    source = _staged(feed.resale_feed_extract(lake.feed_pages), layout.staging("resale", "fetched"))
+    source = feed.resale_feed_extract(lake.feed_pages)
     latest = source.where(F.col("month").rlike(STRICT_MONTH)).agg(F.max("month")).first()[0]
     info = {"watermark_before": mark, "has_new": latest is not None and (mark is None or latest > mark),
             "rows_loaded": 0, "watermark_after": mark}
@@ -240,7 +238,7 @@ def resale_monthly_load(spark: SparkSession, source_dir: str, lake_root: str | N
     cond = m.isNotNull() & (m < F.lit(open_month))
     if mark is not None:
         cond = cond & (m > F.to_date(F.lit(mark + "-01")))
-    delta = source.where(cond)
+    delta = _staged(source.where(cond), layout.staging("resale", "fetched"))
     lo, hi, n = _month_range(delta.select(m.alias("month")))
     if n == 0:
         return _empty_resale(spark)
@@ -249,7 +247,7 @@ def resale_monthly_load(spark: SparkSession, source_dir: str, lake_root: str | N
     land_raw(delta.select(*RESALE_RAW_COLUMNS), raw_path)
     landed = spark.read.schema(RESALE_RAW_SCHEMA).json(raw_path)
     write_month_table(curate_resale(landed, lake.town_classes), layout.table("resale"))
-    append_commits(spark, layout.commits("resale"), "resale", [(batch, lo, hi, n)])
+    append_commits(spark, layout.commits("resale"), "resale", commit_record(spark, batch, lo, hi, n))
     if report is not None:
         report.update(rows_loaded=n, watermark_after=hi)
     lo_d, hi_d = F.to_date(F.lit(lo + "-01")), F.to_date(F.lit(hi + "-01"))
@@ -261,7 +259,7 @@ def _committed_rate_rows(lake: Lake, as_of) -> DataFrame:
     files = data_files(lake.raw_files, "rates").where(
         F.col("committed") & (F.col("modified") < F.lit(as_timestamp(as_of)).cast("timestamp")))
     rows = lake.rate_records.select("file_id", *RATE_KEPT_COLUMNS).join(
-        checked_broadcast(files.select("file_id")), "file_id", "left_semi")
+        files.select("file_id"), "file_id", "left_semi")
     return type_rates(complete_rates(rows)).where(F.col("end_of_day").isNotNull()).distinct()
 
 
@@ -277,7 +275,7 @@ def rates_daily_load(spark: SparkSession, source_dir: str, lake_root: str | None
         # The table state the increment starts from: committed batches before as_of.
         _committed_rate_rows(lake, as_of).write.mode("overwrite").parquet(table_path)
     mark = _watermark(lake.raw_files, commits, "rates", as_of)
-    source = _staged(feed.rates_feed_extract(lake.feed_pages), layout.staging("rates", "fetched"))
+    source = feed.rates_feed_extract(lake.feed_pages)
     day = parse_day(F.col("end_of_day"))
     latest = source.select(day.alias("d")).agg(F.max("d")).first()[0]
     info = {"watermark_before": mark,
@@ -288,25 +286,25 @@ def rates_daily_load(spark: SparkSession, source_dir: str, lake_root: str | None
     if not info["has_new"]:
         return spark.createDataFrame([], "end_of_day date, sora float, sora_index float, "
                                          "comp_1m_sora float, comp_3m_sora float, comp_6m_sora float")
-    kept = complete_rates(source.select(*RATE_KEPT_COLUMNS)).distinct()
-    typed = type_rates(kept).where(F.col("end_of_day").isNotNull())
-    lo = dt.date.fromisoformat(mark) if mark is not None else None
-    window = filter_date_range(typed, "end_of_day", lo, latest)
+    since = dt.date.fromisoformat(mark) if mark is not None else None
+    fetched = _staged(filter_date_range(source.withColumn("_day", day), "_day", since, latest).drop("_day"),
+                      layout.staging("rates", "fetched"))
+    typed = type_rates(complete_rates(fetched.select(*RATE_KEPT_COLUMNS)).distinct())
     stored = spark.read.parquet(table_path)
-    delta = window.distinct().join(stored, RATE_KEPT_COLUMNS, "left_anti")
+    delta = typed.distinct().join(stored, RATE_KEPT_COLUMNS, "left_anti")
     staging = layout.staging("rates", "delta")
     delta.write.mode("overwrite").parquet(staging)
     delta = spark.read.parquet(staging)
-    r = delta.agg(F.min("end_of_day"), F.max("end_of_day"), F.count(F.lit(1))).first()
-    if r[2] == 0:
+    newest, n = delta.agg(F.max("end_of_day"), F.count(F.lit(1))).first()
+    if n == 0:
         return delta
-    lo, hi, n = str(r[0]), str(r[1]), r[2]
+    lo, hi = (str(d) for d in fetched.agg(F.min(day), F.max(day)).first())
     batch = batch_name(lo, hi)
-    land_raw(source.where(day.between(F.lit(r[0]), F.lit(r[1]))), layout.raw_batch("rates", batch))
+    land_raw(fetched, layout.raw_batch("rates", batch))
     delta.write.mode("append").parquet(table_path)
-    append_commits(spark, layout.commits("rates"), "rates", [(batch, lo, hi, n)])
+    append_commits(spark, layout.commits("rates"), "rates", commit_record(spark, batch, lo, hi, n))
     if report is not None:
-        report.update(rows_loaded=n, watermark_after=hi)
+        report.update(rows_loaded=n, watermark_after=str(newest))
     return delta
 
 
@@ -314,17 +312,21 @@ def lake_run(spark: SparkSession, source_dir: str, lake_root: str | None = None,
              as_of: str = INCREMENT_AS_OF) -> DataFrame:
     """One scheduled run: gate and load resale, then rates; report each.
 
-    Each dataset has its own gate, writes and commit records, so a failure in
-    the rates load leaves the resale commit intact (and is reported as an error
-    after the resale report is kept).
+    Each dataset has its own gate, writes and commit records. When one load
+    fails the other still runs and commits; the failure is raised at the end.
     """
     layout = _layout(spark, lake_root, "lake-run")
-    reports = []
+    reports, failures = [], []
     for dataset, job in (("resale", resale_monthly_load), ("rates", rates_daily_load)):
         info: dict = {}
-        job(spark, source_dir, layout.root, as_of=as_of, report=info)
+        try:
+            job(spark, source_dir, layout.root, as_of=as_of, report=info)
+        except Exception as e:
+            failures.append(e)
         reports.append((dataset, info.get("watermark_before"), info.get("has_new"),
                         int(info.get("rows_loaded") or 0), info.get("watermark_after")))
+    if failures:
+        raise ExceptionGroup("loads failed", failures)
     return spark.createDataFrame(
         reports, "dataset string, watermark_before string, has_new boolean, "
                  "rows_loaded bigint, watermark_after string")

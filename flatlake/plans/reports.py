@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.operators import analytics, rates
-from flatlake.operators.lookup import TownLookup
 from flatlake.plans.tables import rates_current, resale_table
 from flatlake.sources.tables import Lake
 
@@ -59,7 +58,7 @@ def lease_decay_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def town_rank_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listed towns ranked by median price within each month (ties share a rank)."""
-    towns = TownLookup(Lake(spark, source_dir).town_classes).towns
+    towns = Lake(spark, source_dir).town_classes
     return analytics.town_rank_by_month(resale_table(spark, source_dir), towns)
 
 

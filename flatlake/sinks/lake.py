@@ -16,17 +16,16 @@ only appended after the data write it describes has finished.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import re
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 from typing import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatlake.operators.lookup import bounded_rows
 from flatlake.schemas import RESALE_CLUSTER_KEYS, RESALE_COLUMNS, RESALE_SCHEMA
 
 COMMIT_SCHEMA = T.StructType([
@@ -38,10 +37,8 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
-# Folders written by one call of ``write_folders`` at a time.
-MAX_PARALLEL_WRITES = 16
-# Most distinct folders ``write_folders`` will write in one call.
-MAX_FOLDERS = 100_000
+# Files that ``write_folders`` deals a folder's rows over.
+FILES_PER_FOLDER = 8
 
 
 _SAFE_SEGMENT = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
@@ -130,14 +127,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
-def append_commits(spark: SparkSession, path: str, dataset: str,
-                   batches: list[tuple[str, str, str, int]]) -> None:
-    """Append commit records ``(batch, lo, hi, rows)``; call after the data write."""
-    if not batches:
-        return
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(dataset, b, lo, hi, int(n), now) for b, lo, hi, n in batches]
-    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+def commit_record(spark: SparkSession, batch: str, lo: str, hi: str, rows: int) -> DataFrame:
+    """One batch as ``append_commits`` takes it."""
+    return spark.createDataFrame([(batch, lo, hi, int(rows))], "batch string, lo string, hi string, rows bigint")
+
+
+def append_commits(spark: SparkSession, path: str, dataset: str, batches: DataFrame) -> None:
+    """Append a commit record for each row ``(batch, lo, hi, rows)``; call after the data write."""
+    records = batches.select(F.lit(dataset).alias("dataset"), "batch", "lo", "hi",
+                             F.col("rows").cast("bigint").alias("rows"),
+                             F.current_timestamp().alias("committed_at"))
+    records.coalesce(1).write.mode("append").parquet(path)
 
 
 def read_commits(spark: SparkSession, path: str) -> DataFrame:
@@ -154,23 +154,36 @@ def write_folders(df: DataFrame, key: str, folder_of: Callable[[str], str], fmt:
                   staging: str) -> list[str]:
     """Write each value of ``key`` to its own folder ``folder_of(value)``.
 
-    The frame is written once, partitioned by ``key``, to ``staging`` (a written
-    copy in shared storage, so nothing is recomputed per folder and a lost
-    executor does not lose it); each folder is then copied from its pruned
-    partition by concurrent jobs. Returns the values written.
+    One job writes all folders, partitioned by ``key``, below a new folder in
+    ``staging``; they are then renamed into place. A folder that was there before
+    moves to ``<staging>/replaced`` with the run's name. Returns the values written.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").partitionBy(key).parquet(staging)
-    staged = spark.read.parquet(staging)
-    values = [r[0] for r in bounded_rows(staged.select(key).distinct(), MAX_FOLDERS)]
-
-    def copy(value: str) -> str:
-        part = staged.where(F.col(key) == value).drop(key)
-        part.write.mode("overwrite").format(fmt).save(folder_of(value))
-        return value
-
-    with ThreadPoolExecutor(MAX_PARALLEL_WRITES) as pool:
-        return list(pool.map(copy, values))
+    run = uuid.uuid4().hex
+    # A large batch is dealt over several tasks, each writing one file of it.
+    salt = F.pmod(F.xxhash64(*[c for c in df.columns if c != key]), F.lit(FILES_PER_FOLDER))
+    df.repartition(F.col(key), salt).write.partitionBy(key).format(fmt).save(f"{staging}/{run}")
+
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(staging).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def move(source: str, target: str) -> None:
+        files.mkdirs(path(target).getParent())
+        if not files.rename(path(source), path(target)):
+            raise OSError(f"cannot rename {source} to {target}")
+
+    written = []
+    for entry in files.listStatus(path(f"{staging}/{run}")):
+        name = entry.getPath().getName()
+        if not name.startswith(f"{key}="):
+            continue
+        value = unquote(name[len(key) + 1:])
+        folder = folder_of(value)
+        if files.exists(path(folder)):
+            move(folder, f"{staging}/replaced/{run}/{safe_segment(value)}")
+        move(f"{staging}/{run}/{name}", folder)
+        written.append(value)
+    return written
 
 
 def with_folder_key(df: DataFrame, values: list[str], key: str) -> DataFrame:
@@ -180,5 +193,5 @@ def with_folder_key(df: DataFrame, values: list[str], key: str) -> DataFrame:
     mapping = spark.createDataFrame([(safe_segment(v), v) for v in values],
                                     f"_segment string, {key} string")
     folder = F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -2), "/", 1)
-    return df.select("*", folder.alias("_segment")).join(F.broadcast(mapping), "_segment").drop(
+    return df.select("*", folder.alias("_segment")).join(mapping, "_segment").drop(
         "_segment")

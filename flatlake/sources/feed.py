@@ -19,23 +19,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.functions.periods import as_timestamp
-from flatlake.operators.joins import checked_broadcast
 from flatlake.schemas import RATE_EXTRA_COLUMNS, RATE_VALUE_COLUMNS, RESALE_RAW_COLUMNS
 
 ENVELOPE = "struct<result: struct<total: string, records: array<map<string,string>>>>"
 
 
+# Everything outside numbers (text between them, whole strings), then a number.
+BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def number(text: Column) -> Column:
+    """A double from its text, else NULL; type suffixes as in '85D' are no numbers."""
+    t = F.trim(text)
+    return F.when(~t.rlike(r"[0-9.][dDfF]\z"), t.try_cast("double"))
+
+
 def whole_number(text: Column) -> Column:
     """A whole number from its text ('1985', '1985.0'), else NULL."""
     t = F.trim(text)
-    d = t.try_cast("double")
-    return (F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
+    d = number(t)
+    return (F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("bigint"))
             .when(~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < 9.0e18), d.cast("bigint")))
 
 
 def parsed_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
-    """Pages with ``records`` (array, NULL when the body has none) and ``total``."""
-    env = F.from_json(F.col("body"), ENVELOPE)
+    """Pages with ``records`` (array, NULL when the body has none) and ``total``.
+
+    Numbers are quoted before parsing, so that they keep their text (``400000.00``).
+    """
+    env = F.from_json(F.regexp_replace("body", BARE_NUMBER, '$1"$2"'), ENVELOPE)
     return pages.select(
         "page_id", "dataset", "requested_at", "params", "status",
         *(["body"] if keep_body else []),
@@ -63,14 +75,24 @@ def is_probe(params: Column) -> Column:
 
 
 def latest_ok_pages(pages: DataFrame, dataset: str, drop_probes: bool) -> DataFrame:
-    """Successful pages of ``dataset``, only the latest one per ``params`` value."""
+    """Successful pages of ``dataset``, only the latest one per ``params`` value.
+
+    The query fails when the pages of a request hold fewer records than its total.
+    """
     p = parsed_pages(pages.where(F.col("dataset") == dataset)).where(page_ok())
     if drop_probes:
         p = p.where(~is_probe(F.col("params")))
-    keys = p.select("params", "requested_at", "page_id").groupBy("params").agg(
-        F.max_by("page_id", F.struct("requested_at", "page_id")).alias("page_id")
-    )
-    return p.join(checked_broadcast(keys.select("page_id")), "page_id", "left_semi")
+    at = F.struct("requested_at", "page_id")
+    keys = p.groupBy("params").agg(
+        F.max_by(F.struct("page_id", "total", F.size("records").alias("n")), at).alias("k"), F.max(at).alias("at")
+    ).select("k.*", "at", request_key(F.lit(dataset), F.col("params")).alias("request"))
+    requests = keys.groupBy(F.col("request").alias("asked")).agg(
+        F.sum("n").alias("received"), F.max_by("total", "at").alias("declared"))
+    short = F.raise_error(F.format_string(
+        "request %s delivered %d of %d records", F.coalesce("asked", F.lit("without filter")), "received", "declared"))
+    whole = keys.join(requests, F.col("request").eqNullSafe(F.col("asked"))).where(
+        F.when(F.col("received") < F.col("declared"), short.cast("boolean")).otherwise(F.lit(True)))
+    return p.join(whole.select("page_id"), "page_id", "left_semi")
 
 
 def _records(pages: DataFrame) -> DataFrame:
@@ -90,7 +112,7 @@ def resale_record_columns(r: Column) -> list[Column]:
     for c in RESALE_RAW_COLUMNS:
         v = r[c]
         if c in ("floor_area_sqm", "resale_price"):
-            v = F.trim(v).try_cast("double")
+            v = number(v)
         elif c == "lease_commence_date":
             v = whole_number(v)
         cols.append(v.alias(c))
@@ -108,7 +130,7 @@ def rates_feed_extract(pages: DataFrame) -> DataFrame:
     r = F.col("r")
     return rec.select(
         r["end_of_day"].alias("end_of_day"),
-        *[F.trim(r[c]).try_cast("double").alias(c) for c in RATE_VALUE_COLUMNS],
+        *[number(r[c]).alias(c) for c in RATE_VALUE_COLUMNS],
         *[r[c].alias(c) for c in RATE_EXTRA_COLUMNS],
     )
 
@@ -130,28 +152,21 @@ def page_plan_check(pages: DataFrame, page_sizes: dict[str, int]) -> DataFrame:
         "requested_at", "page_id", "total", "status", "records",
         F.size("records").alias("n_rec"),
     )
-    ok = p.where(page_ok())
-    latest_total = ok.groupBy("dataset", "request").agg(
-        F.max_by("total", F.struct("requested_at", "page_id")).alias("total")
-    )
-    per_offset = ok.groupBy("dataset", "request", "offset").agg(
-        F.max_by("n_rec", F.struct("requested_at", "page_id")).alias("n_rec")
-    ).groupBy("dataset", "request").agg(
-        F.count(F.lit(1)).cast("int").alias("offsets_received"),
-        F.sum("n_rec").cast("bigint").alias("records_received"),
-    )
-    reqs = p.select("dataset", "request").distinct()
+    ok_at = F.when(page_ok(), F.struct("requested_at", "page_id"))
+    offsets = p.groupBy("dataset", "request", "offset").agg(
+        F.max(ok_at).alias("at"), F.max_by("n_rec", ok_at).alias("n_rec"), F.max_by("total", ok_at).alias("total"))
+    out = offsets.groupBy("dataset", "request").agg(
+        F.max_by("total", "at").alias("total"),
+        F.count("at").cast("int").alias("offsets_received"),
+        F.coalesce(F.sum("n_rec"), F.lit(0)).cast("bigint").alias("records_received"))
     size = F.lit(None).cast("int")
     for ds, n in page_sizes.items():
         size = F.when(F.col("dataset") == ds, F.lit(n)).otherwise(size)
-    out = reqs.join(latest_total, ["dataset", "request"], "left").join(
-        per_offset, ["dataset", "request"], "left")
     expected = F.when(F.col("total") == 0, F.lit(1)).otherwise(
         F.ceil(F.col("total") / size)).cast("int")
     return out.select(
         "dataset", "request", "total", expected.alias("pages_expected"),
-        F.coalesce("offsets_received", F.lit(0)).alias("offsets_received"),
-        F.coalesce("records_received", F.lit(0)).cast("bigint").alias("records_received"),
+        "offsets_received", "records_received",
     ).withColumn(
         "complete",
         (F.col("records_received") == F.col("total"))

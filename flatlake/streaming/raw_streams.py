@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 
 from flatlake.functions.periods import month_start, parse_day, parse_month
 from flatlake.operators.curate import complete_rates, curate_resale, type_rates
-from flatlake.operators.lookup import bounded_rows
 from flatlake.operators.rebuild import batch_months, winners_of
 from flatlake.schemas import (
     RATE_KEPT_COLUMNS, RATE_RAW_SCHEMA, RATE_VALUE_COLUMNS, RESALE_RAW_SCHEMA,
@@ -103,7 +102,8 @@ class ResaleRawStream:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        folders = [r["batch"] for r in bounded_rows(batch.select("batch").distinct())]
+        # Names of the folders to read, as Spark's file listing holds them too.
+        folders = [r["batch"] for r in batch.select("batch").distinct().collect()]
         if not folders:
             return
         # Whole folders: every file of a touched folder, as present now, parsed
@@ -119,27 +119,21 @@ class ResaleRawStream:
         touched = whole.groupBy("batch").agg(F.max("file_time").alias("batch_time")).select(
             "batch", F.split("batch", "_")[0].alias("lo"), F.split("batch", "_")[1].alias("hi"),
             "batch_time", F.lit(epoch).cast("long").alias("epoch"))
-        touched_rows = touched.collect()
         seen = _read_or_empty(spark, self.registry, REGISTRY_SCHEMA)
         seen = seen.where(~F.col("batch").isin(folders))
         latest = seen.groupBy("batch", "lo", "hi").agg(F.max("batch_time").alias("batch_time"))
-        current = spark.createDataFrame(touched_rows, REGISTRY_SCHEMA).select(
-            "batch", "lo", "hi", "batch_time")
+        current = touched.select("batch", "lo", "hi", "batch_time")
         all_batches = latest.unionByName(current).select(
             "*", F.lit(True).alias("any_committed"), F.lit(True).alias("all_committed"))
         open_month = month_start(self.as_of)
         months = batch_months(all_batches).where(F.col("month") < F.lit(open_month))
         won = winners_of(months).where(F.col("batch").isin(folders)).select(
             "month", F.col("batch").alias("_winner"))
-        won_rows = bounded_rows(won)
-        if won_rows:
-            won_months = F.broadcast(spark.createDataFrame(won_rows, won.schema))
-            curated = curate_resale(whole, self.town_classes, keep=["batch"])
-            rows = curated.join(won_months, "month").where(F.col("batch") == F.col("_winner"))
-            write_month_table(rows, self.table)
+        curated = curate_resale(whole, self.town_classes, keep=["batch"])
+        rows = curated.join(won, "month").where(F.col("batch") == F.col("_winner"))
+        write_month_table(rows, self.table)
         # Registry last: a folder counts as processed once its months are written.
-        spark.createDataFrame(touched_rows, REGISTRY_SCHEMA).write.mode("append").parquet(
-            self.registry)
+        touched.write.mode("append").parquet(self.registry)
 
     def run_available(self) -> None:
         """Process every file present now, then stop (``availableNow``)."""
@@ -225,7 +219,7 @@ class RatesUpsertStream:
             F.col("timestamp").alias("k_stamp"),
         ).where(F.col("end_of_day").isNotNull())
         incoming = self._best(rows)
-        years = [r["year"] for r in bounded_rows(incoming.select("year").distinct())]
+        years = [r["year"] for r in incoming.select("year").distinct().collect()]
         if not years:
             return
         stored = _read_or_empty(spark, self.table, UPSERT_SCHEMA).where(F.col("year").isin(years))

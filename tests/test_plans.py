@@ -14,9 +14,9 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_curation_is_one_stage_without_python(spark, sf_dir):
+def test_curation_shuffles_nothing_and_runs_no_python(spark, sf_dir):
     plan = _plan(raw_zone.curate_resale(spark, sf_dir))
-    assert "Exchange" not in plan
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
