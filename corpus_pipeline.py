@@ -20,10 +20,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without text in any language; name the language of the others.
 
-    A text that mixes languages stays, under the one with most of its words.
+    A text that mixes languages stays, under the one with most of its words. If no
+    document names its language, there is none to learn and ``lang`` stays as it is.
     """
     docs = docs.select(*COLUMNS)
-    found = language.detect_languages(docs, language.fit_language_model(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    model = language.fit_language_model(docs)
+    if not model.labels:
+        return docs.where(r"text RLIKE '\\p{L}'")
+    found = language.detect_languages(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
