@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.llm.folds import held_out, training_sample
+from flatlake.llm.folds import held_out, sample_of_each
 from flatlake.llm.words import BYTE_VALUES, NOT_ALPHANUMERIC, Batch, map_texts, mix, span_hashes
 
-# Training takes excerpts of this many characters from at most this many documents.
-TRAINING_ROWS = 3000
+# Training takes excerpts of this many characters from at most this many documents of each language.
+TRAINING_ROWS = 750
 EXCERPT = 800
+# Word probabilities that training holds at a time.
+PART = 1 << 21
 CHAIN = 32
 SLOTS = 1 << 17
 UNKNOWN = "und"
@@ -111,22 +113,34 @@ class LanguageModel:
 
     def fit(self, texts: list[str], label: np.ndarray, steps: int = 40, rate: float = 0.15, decay: float = 1e-3) -> None:
         """Raise the likelihood of the labels by gradient steps scaled per weight (Adagrad)."""
-        batch = Batch(texts)
-        slots, first = word_features(batch)
-        at, size, n = chains(batch), np.diff(np.append(first, len(slots))), len(batch.start)
+        gold, same, n, parts = np.eye(len(self.labels)), np.zeros_like(self.switch), 0, []
+        several = max(PART // (EXCERPT * len(self.labels)), 1)
+        for k in range(0, len(texts), several):
+            batch = Batch(texts[k : k + several])
+            if not len(batch.start):
+                continue
+            slots, first = word_features(batch)
+            at, own = chains(batch), label[k : k + several][batch.owner]
+            pairs = at[:, 1:] >= 0
+            np.add.at(same, (own[at[:, :-1][pairs]], own[at[:, 1:][pairs]]), 1)
+            parts.append((slots.astype(np.int32), first, at, own))
+            n += len(first)
         if not n:
             return
-        gold = np.eye(len(self.labels))[label[batch.owner]]
-        inside = at >= 0
-        same = np.einsum("ni,nj->ij", gold[at[:, 1:][inside[:, 1:]]], gold[at[:, :-1][inside[:, 1:]]])
         past, past_switch = np.full(self.weights.shape, 1e-6), np.full(self.switch.shape, 1e-6)
         for _ in range(steps):
-            emission = self.emissions(slots, first)
-            found, pairs = forward_backward(np.where(inside[:, :, None], emission[at], 0), self.switch, inside)
-            error = np.zeros_like(gold)
-            error[at[inside]] = found[inside]
-            error = (error - gold) / n
-            slope = np.stack([np.bincount(slots, np.repeat(e, size), SLOTS) for e in error.T], 1) + decay / n * self.weights
+            slope, pairs = decay / n * self.weights.astype(float), np.zeros_like(self.switch)
+            for slots, first, at, own in parts:
+                inside = at >= 0
+                emission = self.emissions(slots, first)
+                found, switches = forward_backward(np.where(inside[:, :, None], emission[at], 0), self.switch, inside)
+                error = np.zeros((len(own), len(self.labels)))
+                error[at[inside]] = found[inside]
+                error = (error - gold[own]) / n
+                size = np.diff(np.append(first, len(slots)))
+                for j, e in enumerate(error.T):
+                    slope[:, j] += np.bincount(slots, np.repeat(e, size), SLOTS)
+                pairs += switches
             past += slope**2
             self.weights -= (rate * slope / np.sqrt(past)).astype(np.float32)
             # Labels come by document, so switches are never seen: hold them to at least one in a hundred words.
@@ -136,10 +150,10 @@ class LanguageModel:
 
 
 def fit_language_model(known: DataFrame) -> LanguageModel:
-    """Learn from ``known`` (``doc_id``, ``text``, ``lang``), an excerpt of each of a bounded sample."""
+    """Learn every ``lang`` of ``known`` (``doc_id``, ``text``, ``lang``) from excerpts of a bounded sample of its documents."""
     room = F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1
     excerpt = F.substr("text", (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(EXCERPT))
-    rows = training_sample(known.where("text is not null and lang is not null").select("doc_id", excerpt.alias("text"), "lang"), TRAINING_ROWS).toArrow().to_pandas()
+    rows = sample_of_each(known.where("text is not null and lang is not null").select("doc_id", excerpt.alias("text"), "lang"), "lang", TRAINING_ROWS).toArrow().to_pandas()
     labels, at = np.unique(rows["lang"].to_numpy(str), return_inverse=True)
     model = LanguageModel([str(x) for x in labels])
     if len(rows):

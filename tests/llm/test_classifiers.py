@@ -39,3 +39,14 @@ def test_naming_a_group_is_not_toxic(spark):
     labels = spark.createDataFrame([(t[0], t[2]) for t in texts], "doc_id long, toxic int")
     score = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(docs, labels).collect()}
     assert max(score[1001], score[1002]) < 0.5 and abs(score[1001] - score[1002]) < 0.1
+
+
+def test_rare_languages_are_learned(spark):
+    """Made-up texts, a few of them in a language that one in 2,000 documents has."""
+    texts = [(k, f"the house of number{k} and the garden", "en") for k in range(20_000)]
+    texts += [(k, f"das Haus mit Nummer{k} und der Garten", "de") for k in range(20_000, 20_010)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs)
+    assert model.labels == ["de", "en"]
+    found = language.detect_languages(docs.where("doc_id > 19900"), model).collect()
+    assert all(r["lang_pred"] == r["lang"] for r in found)
