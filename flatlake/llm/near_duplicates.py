@@ -6,6 +6,9 @@ a greater depth, a sparse one at a smaller. A document at the rim of a large gro
 have only other rim documents around it, so the best-linked members of each group
 are compared with all that came near the group. Links are confirmed on the full sets.
 
+This finds most links, not all. An exact join then looks for links between different
+groups: of two similar sets, even the rarest fifths have a shingle in common.
+
 Documents with equal sets are one node from the start, so copies cost nothing.
 """
 
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +38,11 @@ STEPS = (1, 2, 4, 8)
 LEAST_AGREEMENT = 0.66
 HUBS = 5
 FILTER_BITS = 24
+# Bits of the filter of shingles that several groups hold: 16 MB.
+SHARED_BITS = 27
+# Shingles are ordered by how often their first bits occur in one of so many documents.
+RARITY_BITS = 22
+RARITY_PART = 8
 
 
 def shingle_sets(texts: list[str | None], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -160,6 +169,67 @@ def _hub_pairs(compared: DataFrame, groups: DataFrame) -> DataFrame:
     return near.select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")).distinct()
 
 
+def _frequencies(docs: DataFrame, size: int) -> Broadcast:
+    """Rough frequencies of shingles by their first bits. They only set an order, so a part of ``docs`` will do."""
+
+    def count(part: pa.RecordBatch) -> dict:
+        shingles, _ = shingle_sets(part.column("text").to_pylist(), size)
+        slots, n = np.unique(shingles >> np.uint64(64 - RARITY_BITS), return_counts=True)
+        return {"slot": slots.view(np.int64), "n": n}
+
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(RARITY_PART)) == 0).select("text")
+    found = map_texts(some, "slot long, n long", count).groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    table = np.zeros(1 << RARITY_BITS, np.uint8)
+    table[found.column("slot").to_numpy()] = np.minimum(8 * np.log2(found.column("n").to_numpy()), 255)
+    return docs.sparkSession.sparkContext.broadcast(table)
+
+
+def _rarest(docs: DataFrame, size: int) -> DataFrame:
+    """The rarest shingles of each document, rarest first: so many that any similar set holds one of them."""
+    frequency = _frequencies(docs, size)
+
+    def choose(part: pa.RecordBatch) -> dict:
+        shingles, first = shingle_sets(part.column("text").to_pylist(), size)
+        n = np.diff(first)
+        owner = np.repeat(np.arange(len(n)), n)
+        order = np.lexsort((shingles, frequency.value[shingles >> np.uint64(64 - RARITY_BITS)], owner))
+        taken = np.where(n > 0, n + SIMILAR * -n // 100 + 1, 0)
+        keys = shingles[order][np.arange(len(owner)) - first[owner] < taken[owner]]
+        offsets = np.concatenate([[0], np.cumsum(taken)])
+        return {"node": part.column("doc_id"), "n": n, "keys": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.view(np.int64)))}
+
+    return map_texts(docs.where("doc_id is not null").select("doc_id", "text"), "node long, n long, keys array<long>", choose)
+
+
+def _pairs_between_groups(docs: DataFrame, roots: DataFrame, size: int) -> DataFrame:
+    """All pairs of nodes with different roots that may be similar.
+
+    Up to the last rare shingle that two sets share, their common ones are counted;
+    after it, they have at most as many as the shorter rest.
+    """
+    rare = stored(_rarest(docs, size).join(roots, "node"), "rare-shingles")
+    held = rare.select("root", F.explode("keys").alias("key")).groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    table = key_filter(held.where("low < high"), SHARED_BITS)
+
+    def spread(batches):
+        for part in batches:
+            keys = part.column("keys")
+            n = keys.value_lengths().to_numpy()
+            owner, key = np.repeat(np.arange(len(n)), n), keys.flatten().to_numpy()
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+            some = may_hold(table.value, key.view(np.uint64))
+            node, root, total = (part.column(c).to_numpy()[owner[some]] for c in ("node", "root", "n"))
+            yield pa.RecordBatch.from_pydict({"key": key[some], "node": node, "root": root, "n": total, "rest": total - place[some] - 1})
+
+    spread_out = stored(rare.mapInArrow(spread, "key long, node long, root long, n long, rest long").distinct(), "shared-shingles")
+    a, b = (spread_out.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "rest")]) for x in ("a", "b"))
+    sizes = (100 * F.col("n_a") >= SIMILAR * F.col("n_b")) & (100 * F.col("n_b") >= SIMILAR * F.col("n_a"))
+    met = a.join(b, (a["key"] == b["key"]) & (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & sizes)
+    most = F.count("*") + F.least(F.min("rest_a"), F.min("rest_b"))
+    met = met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(most.alias("most"), F.first(F.col("n_a") + F.col("n_b")).alias("total"))
+    return met.where((100 + SIMILAR) * F.col("most") >= SIMILAR * F.col("total")).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """Group the documents that links of at least 80 % common shingles connect.
 
@@ -179,6 +249,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     groups = components(compared.where("similar"))
     more = _compared(_promising(_hub_pairs(compared, groups), nodes), sets).where("similar").select("a", "b")
     groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    known = nodes.select("node").join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    pairs = stored(_pairs_between_groups(docs, known, shingle), "pairs-between-groups")
+    more = _compared(pairs, _sets(docs, pairs, shingle)).where("similar").select("a", "b")
+    groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     roots = nodes.join(groups, "node", "left").select(*same, F.coalesce("root", "node").alias("root"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "doc_id")).otherwise(F.col("doc_id"))
     out = described.select("doc_id", *same).join(roots, same, "left")

@@ -113,6 +113,36 @@ def test_near_duplicate_groups(docs, rows, empty, size):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_large_family_of_edited_copies(spark):
+    """Made-up copies of one text, most of them too far from each other to be linked."""
+    rng = random.Random(5)
+    text = [f"w{k}" for k in range(304)]
+    made = []
+    for i in range(1500):
+        words = list(text)
+        for k in rng.sample(range(304), rng.randint(4, 9)):
+            words[k] = f"e{i}x{k}"
+        made.append((i, " ".join(words)))
+    ids: dict[tuple, int] = {}
+    held = np.zeros((len(made), 300), np.float32)
+    sizes = np.zeros(len(made))
+    for i, (_, t) in enumerate(made):
+        words = t.split()
+        grams = {tuple(words[k : k + 5]) for k in range(300)}
+        sizes[i] = len(grams)
+        # Shingles with an edit are in one text only.
+        for gram in grams:
+            if all(w[0] == "w" for w in gram):
+                held[i, ids.setdefault(gram, len(ids))] = 1
+    common = held @ held.T
+    linked = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    root = np.arange(len(made))
+    while (lower := np.where(linked | np.eye(len(made), dtype=bool), root, len(made)).min(1)).tolist() != root.tolist():
+        root = lower
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(root.tolist()))
+
+
 def test_benchmark_copies(spark, empty):
     question = "Tom has 12 apples and gives 5 of them to Mary before walking 3 miles back to the old farm"
     other = question.replace("Tom", "Anna").replace("12", "40").replace("5", "7").replace("3 miles", "9 km")
