@@ -2,8 +2,8 @@
 
 Winnowing marks, of any three lines in a row, the one with the smallest hash. Two
 equal runs of three lines mark the same line, so marked lines that occur elsewhere
-lead to every repeated run. Single repeated lines, such as headings and licence
-notes, stay.
+lead to every repeated run. One or two repeated lines go if they hold a passage of
+50 words; shorter ones, such as headings, stay.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flatlake.llm.spans import STARTS, Units, covered, repeated_runs, with_starts
 from flatlake.llm.words import Batch, map_texts, span_hashes
 
 RUN = 3
+# Words from which one or two lines are a passage.
+PASSAGE = 50
 
 
 def winnowed_lines(texts: list[str | None]) -> Units:
@@ -29,6 +32,25 @@ def winnowed_lines(texts: list[str | None]) -> Units:
     return Units(hashes, first, np.unique(lowest))
 
 
+def line_passages(texts: list[str | None]) -> Units:
+    """Each line of ``texts`` that holds a word, then each pair of lines in a row, text by text.
+
+    The last line of a text counts as a pair too. Those with enough words are anchors.
+    """
+    batch = Batch(texts)
+    start, end, owner = batch.lines()
+    lines = span_hashes(batch.byte_values(), start, end)
+    words = np.concatenate([[0], np.cumsum(np.searchsorted(batch.start, end) - np.searchsorted(batch.start, start))])
+    first = np.searchsorted(owner, np.arange(len(batch) + 1))
+    at = np.arange(len(lines))
+    after = np.minimum(at + 2, first[owner + 1])
+    single, pair = at + first[owner], at + first[owner + 1]
+    hashes, long = np.empty(2 * len(lines), np.uint64), np.zeros(2 * len(lines), bool)
+    hashes[single], hashes[pair] = span_hashes(lines, at, at + 1), span_hashes(lines, at, after)
+    long[single], long[pair] = words[at + 1] - words[at] >= PASSAGE, (words[after] - words[at] >= PASSAGE) & (after == at + 2)
+    return Units(hashes, 2 * first, np.flatnonzero(long))
+
+
 def _keep(text: str | None, starts: list | None) -> tuple[str | None, int, int]:
     """The text without its repeated runs, its number of lines with a word, and of deleted ones."""
     lines = (text or "").encode().split(b"\n")
@@ -37,17 +59,18 @@ def _keep(text: str | None, starts: list | None) -> tuple[str | None, int, int]:
     if not starts:
         return text, n, 0
     gone = np.zeros(len(lines), bool)
-    gone[filled] = covered(n, starts, RUN)
+    passages = np.array([-1 - s for s in starts if s < 0], int)
+    runs = covered(n, [s for s in starts if s >= 0], RUN)
+    gone[filled] = runs | covered(n, passages[passages < n], 1) | covered(n, passages[passages >= n] - n, 2)
     return b"\n".join(line for line, g in zip(lines, gone) if not g).decode(), n, int(gone.sum())
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Delete runs of three or more lines that an earlier place holds too.
+    """Delete runs of at least three lines, or of 50 words, that an earlier place holds too.
 
     Earlier means a smaller ``doc_id``, or further up in the same text. Returns the
     columns of ``docs`` with the text that is left, and ``n_lines`` (lines that held a
-    word) and ``n_removed``. Null texts stay null and texts of fewer lines stay as they
-    are; a null id counts as the largest; rows that repeat an id do not delete each
+    word) and ``n_removed``. Null texts stay null; a null id counts as the largest; rows that repeat an id do not delete each
     other's lines.
     """
 
@@ -60,5 +83,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         return {**{k: part.column(k) for k in columns}, "text": pa.array(text, pa.string()), "n_lines": n_lines, "n_removed": n_removed}
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
-    runs = repeated_runs(docs, winnowed_lines, RUN, 1, within=True)
+    # Passages have negative starts, to tell them from runs.
+    passages = repeated_runs(docs, line_passages, 1, 1, within=True).select("doc", F.transform("starts", lambda s: -1 - s).alias("starts"))
+    runs = repeated_runs(docs, winnowed_lines, RUN, 1, within=True).union(passages)
+    runs = runs.groupBy("doc").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     return map_texts(with_starts(docs, runs), f"{schema}, n_lines long, n_removed long", clean)

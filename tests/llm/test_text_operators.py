@@ -95,6 +95,14 @@ def test_repeated_lines(spark, docs, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_on_few_lines(spark):
+    """Made-up notices of 60 words on one line and on two; a heading and half a notice stay."""
+    one, half, rest = (" ".join(f"{x}{k}" for k in range(n)) for x, n in (("a", 60), ("b", 30), ("c", 30)))
+    made = [(1, f"Heading\nx\n{one}\ny\n{half}\n{rest}"), (2, f"Heading\nfirst\n{one}\nlast"), (3, f"z\n\n{half}\n{rest}\nend"), (4, f"{half}\nother\n{rest}"), (5, one)]
+    found = lines.remove_repeated_lines(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in found} == {1: (made[0][1], 0), 2: ("Heading\nfirst\nlast", 1), 3: ("z\n\nend", 2), 4: (made[3][1], 0), 5: ("", 1)}
+
+
 @pytest.mark.parametrize("size", [4, 5])
 def test_near_duplicate_groups(docs, rows, empty, size):
     sets = {}
