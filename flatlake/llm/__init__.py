@@ -9,5 +9,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Executors need only PySpark, NumPy and PyArrow: this code travels with the tasks.
+# Executors need only PySpark, NumPy, PyArrow and, to find personal data, pyahocorasick:
+# this code travels with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatlake.llm import (
     decontamination,
@@ -10,7 +11,9 @@ from flatlake.llm import (
     language_model,
     lines,
     near_duplicates,
+    personal_data,
     quality,
+    ranking,
     repetition,
     sampling,
     substrings,
@@ -71,3 +74,28 @@ def near_duplicates_by_document(spark: SparkSession, source_dir: str) -> DataFra
 def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability of every document under a language model of the training part."""
     return language_model.score_texts(table(spark, source_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 best documents for every item of the benchmark."""
+    return ranking.best_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def personal_data_by_document(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of items of each common kind of personal data in every document, and where they are.
+
+    ``spans`` lists all items as kind:start:end; ``base_sha256`` is the digest of
+    the same list without the kinds that need an introducing word or a scheme.
+    """
+    found = personal_data.find_personal_data(table(spark, source_dir, "documents"))
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    by_form = "filter(spans, s -> s.kind IN ({}))".format(", ".join(f"'{kind}'" for kind in personal_data.FORMS))
+    return found.select(
+        "doc_id",
+        *[F.expr(f"CAST(size(filter(spans, s -> s.kind = '{kind}')) AS long)").alias(f"n_{kind}") for kind in personal_data.FORMS],
+        F.sha2(F.expr(listed(by_form)), 256).alias("base_sha256"),
+        F.expr(listed("spans")).alias("spans"),
+    )
