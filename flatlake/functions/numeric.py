@@ -19,6 +19,12 @@ def valid_price(price: Column) -> Column:
     return F.when(positive(d), d)
 
 
+def valid_number(x: Column) -> Column:
+    """``x`` widened to double, NULL instead of NaN."""
+    d = x.cast("double")
+    return F.when(~F.isnan(d), d)
+
+
 def narrow_numerics(df: DataFrame) -> DataFrame:
     """Cast top-level integral columns to 32-bit int and doubles to 32-bit float.
 

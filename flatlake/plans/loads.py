@@ -296,10 +296,15 @@ def rates_daily_load(spark: SparkSession, source_dir: str, lake_root: str | None
     delta.write.mode("overwrite").parquet(staging)
     delta = spark.read.parquet(staging)
     newest, n = delta.agg(F.max("end_of_day"), F.count(F.lit(1))).first()
-    if n == 0:
-        return delta
     lo, hi = (str(d) for d in fetched.agg(F.min(day), F.max(day)).first())
     batch = batch_name(lo, hi)
+    if n == 0:
+        stored_to = stored.agg(F.max("end_of_day")).first()[0]
+        if stored_to is not None and (mark is None or str(stored_to) > mark):
+            # An earlier run stored these rows but stopped before its commit.
+            n = typed.join(stored, RATE_KEPT_COLUMNS, "left_semi").count()
+            append_commits(spark, layout.commits("rates"), "rates", commit_record(spark, batch, lo, str(stored_to), n))
+        return delta
     land_raw(fetched, layout.raw_batch("rates", batch))
     delta.write.mode("append").parquet(table_path)
     append_commits(spark, layout.commits("rates"), "rates", commit_record(spark, batch, lo, hi, n))

@@ -127,12 +127,16 @@ def resale_feed_extract(pages: DataFrame) -> DataFrame:
 def rates_feed_extract(pages: DataFrame) -> DataFrame:
     """Typed raw rate records of the latest successful page per request."""
     rec = _records(latest_ok_pages(pages, "rates", drop_probes=False))
-    r = F.col("r")
-    return rec.select(
+    return rec.select(*rate_record_columns(F.col("r")))
+
+
+def rate_record_columns(r: Column) -> list[Column]:
+    """Typed rate raw columns read by name from a record map."""
+    return [
         r["end_of_day"].alias("end_of_day"),
         *[number(r[c]).alias(c) for c in RATE_VALUE_COLUMNS],
         *[r[c].alias(c) for c in RATE_EXTRA_COLUMNS],
-    )
+    ]
 
 
 def request_key(dataset: Column, params: Column) -> Column:
