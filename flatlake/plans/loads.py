@@ -23,7 +23,7 @@ from flatlake.operators.curate import complete_rates, curate_resale, type_rates
 from flatlake.operators.filters import exclude_open_month, filter_date_range, filter_months
 from flatlake.operators.incremental import load_watermark
 from flatlake.schemas import (
-    RATE_KEPT_COLUMNS, RESALE_COLUMNS, RESALE_RAW_COLUMNS, RESALE_RAW_SCHEMA, RESALE_SCHEMA,
+    RATE_KEPT_COLUMNS, RATE_RAW_SCHEMA, RESALE_COLUMNS, RESALE_RAW_COLUMNS, RESALE_RAW_SCHEMA, RESALE_SCHEMA,
 )
 from flatlake.session import scratch_dir
 from flatlake.sinks.lake import (
@@ -32,6 +32,7 @@ from flatlake.sinks.lake import (
 )
 from flatlake.sources import feed
 from flatlake.sources.manifest import batches, data_files
+from flatlake.sources.rawzone import read_split_documents
 from flatlake.sources.snapshot import csv_snapshot_scan as scan_snapshot
 from flatlake.sources.tables import Lake
 
@@ -92,14 +93,11 @@ def resale_first_load(spark: SparkSession, source_dir: str, lake_root: str | Non
     return read_month_table(spark, layout.table("resale"))
 
 
-def resale_lake_rebuild(spark: SparkSession, source_dir: str, lake_root: str | None = None,
-                        as_of: str = LAKE_AS_OF) -> DataFrame:
-    """Write the resale table from every landed batch (newest batch wins a
-    month), quarantine what is not loaded, then commit the loaded batches."""
-    lake = Lake(spark, source_dir)
-    layout = _layout(spark, lake_root, "resale-rebuild")
-    classified = rebuild.classify_resale_records(
-        lake.resale_records, lake.raw_files, lake.town_classes, as_of, keep_raw=True)
+def rebuild_resale(spark: SparkSession, layout: LakeLayout, records: DataFrame, raw_files: DataFrame,
+                   town_classes: DataFrame, as_of: str) -> DataFrame:
+    """Write the resale table from landed ``records`` (newest batch wins a month),
+    quarantine what is not loaded, then commit the loaded batches."""
+    classified = rebuild.classify_resale_records(records, raw_files, town_classes, as_of, keep_raw=True)
     staging = layout.staging("resale", "classified")
     classified.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
@@ -114,12 +112,17 @@ def resale_lake_rebuild(spark: SparkSession, source_dir: str, lake_root: str | N
     return read_month_table(spark, layout.table("resale"))
 
 
-def rates_lake_rebuild(spark: SparkSession, source_dir: str, lake_root: str | None = None
-                       ) -> DataFrame:
-    """Write the rates table from every landed rate batch, each curated row once."""
+def resale_lake_rebuild(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                        as_of: str = LAKE_AS_OF) -> DataFrame:
+    """The resale table, written from every landed batch."""
     lake = Lake(spark, source_dir)
-    layout = _layout(spark, lake_root, "rates-rebuild")
-    rows = rebuild.rate_data_rows(lake.rate_records, lake.raw_files)
+    return rebuild_resale(spark, _layout(spark, lake_root, "resale-rebuild"), lake.resale_records, lake.raw_files,
+                          lake.town_classes, as_of)
+
+
+def rebuild_rates(spark: SparkSession, layout: LakeLayout, records: DataFrame, raw_files: DataFrame) -> DataFrame:
+    """Write the rates table from landed ``records``, each curated row once; commit their batches."""
+    rows = rebuild.rate_data_rows(records, raw_files)
     complete = complete_rates(rows).withColumn("_raw_day", F.col("end_of_day"))
     typed = type_rates(complete, keep=["batch", "_raw_day"])
     staging = layout.staging("rates", "typed")
@@ -131,13 +134,39 @@ def rates_lake_rebuild(spark: SparkSession, source_dir: str, lake_root: str | No
      .select("batch", F.col("_raw_day").alias("end_of_day"), *RATE_KEPT_COLUMNS[1:])
      .withColumn("reason", F.lit("bad_day"))
      .write.mode("overwrite").parquet(layout.quarantine("rates")))
-    b = batches(data_files(lake.raw_files, "rates")).select("batch", "lo", "hi")
+    b = batches(data_files(raw_files, "rates")).select("batch", "lo", "hi")
     counts = staged.groupBy("batch").agg(F.count(F.lit(1)).alias("rows"))
     done = b.join(counts, "batch", "left").fillna(0, ["rows"])
     append_commits(spark, layout.commits("rates"), "rates", done)
     return spark.read.parquet(layout.table("rates")).select(*RATE_KEPT_COLUMNS)
 
 
+def rates_lake_rebuild(spark: SparkSession, source_dir: str, lake_root: str | None = None
+                       ) -> DataFrame:
+    """The rates table, written from every landed rate batch."""
+    lake = Lake(spark, source_dir)
+    return rebuild_rates(spark, _layout(spark, lake_root, "rates-rebuild"), lake.rate_records, lake.raw_files)
+
+
+def import_split_lake(spark: SparkSession, raw_zone: str, raw_files: DataFrame, town_classes: DataFrame,
+                      layout: LakeLayout, as_of: str) -> DataFrame:
+    """Build both curated tables from a raw zone of split-layout JSON documents.
+
+    ``raw_zone`` holds ``<dataset>/raw/<batch>/<document>``, and ``raw_files`` lists its
+    objects. Values get the declared types, whatever a document holds. The rules
+    are those of the rebuilds; returns the resale table.
+    """
+    names = raw_files.select("file_id", "dataset", F.substring_index("path", "/", -2).alias("name"))
+
+    def records(dataset: str, schema: T.StructType) -> DataFrame:
+        rows = read_split_documents(spark, f"{raw_zone}/{dataset}/raw", schema)
+        rows = rows.withColumn("name", F.substring_index("path", "/", -2)).drop("path")
+        return rows.join(names.where(F.col("dataset") == dataset).drop("dataset"), "name").drop("name")
+
+    rebuild_rates(spark, layout, records("rates", RATE_RAW_SCHEMA), raw_files)
+    return rebuild_resale(spark, layout, records("resale", RESALE_RAW_SCHEMA), raw_files, town_classes, as_of)
+
+
 def pending_resale_months(raw_files: DataFrame, as_of: str) -> DataFrame:
     """Months before the open month whose newest batch is not fully committed."""
     w = rebuild.month_winners(batches(data_files(raw_files, "resale")), as_of)
