@@ -30,6 +30,7 @@ from flatlake.sinks.lake import (
     LakeLayout, append_commits, batch_name, commit_record, land_raw, read_commits,
     read_month_table, table_exists, with_folder_key, write_folders, write_month_table,
 )
+from flatlake.sinks.versions import MonthVersions
 from flatlake.sources import feed
 from flatlake.sources.manifest import batches, data_files
 from flatlake.sources.rawzone import read_split_documents
@@ -167,6 +168,23 @@ def import_split_lake(spark: SparkSession, raw_zone: str, raw_files: DataFrame,
     return rebuild_resale(spark, layout, records("resale", RESALE_RAW_SCHEMA), raw_files, town_classes, as_of)
 
 
+def load_landed_batches(versions: MonthVersions, records: DataFrame, raw_files: DataFrame, town_classes: DataFrame,
+                        as_of: str) -> None:
+    """Load every landed resale batch that the month log does not have, one run each."""
+    files = data_files(raw_files, "resale")
+    rows = curate_resale(records.join(files.select("file_id", "batch"), "file_id"), town_classes, keep=["batch"])
+    versions.load(batches(files), rows, as_of)
+
+
+def resale_month_replacements(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                              as_of: str = LAKE_AS_OF) -> DataFrame:
+    """Load all landed batches one by one; return which months each run replaced, and their rows before and after."""
+    lake = Lake(spark, source_dir)
+    versions = MonthVersions(spark, _layout(spark, lake_root, "month-replacements").dataset("resale"))
+    load_landed_batches(versions, lake.resale_records, lake.raw_files, lake.town_classes, as_of)
+    return versions.log().select(F.col("run").cast("int").alias("run"), "batch", "month", "rows_before", "rows_after")
+
+
 def pending_resale_months(raw_files: DataFrame, as_of: str) -> DataFrame:
     """Months before the open month whose newest batch is not fully committed."""
     w = rebuild.month_winners(batches(data_files(raw_files, "resale")), as_of)

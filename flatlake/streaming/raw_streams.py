@@ -8,10 +8,9 @@ written idempotently, so a micro-batch that is retried after a failure gives
 the same table.
 
 * ``ResaleRawStream`` re-reads every batch folder a trigger touched in full (a
-  folder is always processed whole, even if its files land across triggers),
-  works out which months each folder now wins (newest folder by file time,
-  then greater ``hi``, then ``lo``) against an append-only registry of folders
-  already processed, and replaces exactly those months in the table.
+  folder is always processed whole, even if its files land across triggers) and
+  loads it into a table that keeps the versions of its months: each folder
+  replaces the months of its range that no newer folder holds.
 * ``RatesRawStream`` curates each trigger's rows and appends only rows the
   table does not already hold (anti-join on all six columns).
 * ``RatesUpsertStream`` keeps one row per day, merging each trigger's rows by
@@ -27,25 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatlake.functions.periods import month_start, parse_day, parse_month
+from flatlake.functions.periods import parse_day, parse_month
 from flatlake.operators.curate import complete_rates, curate_resale, type_rates
-from flatlake.operators.rebuild import batch_months, winners_of
 from flatlake.schemas import (
     RATE_KEPT_COLUMNS, RATE_RAW_SCHEMA, RATE_VALUE_COLUMNS, RESALE_RAW_SCHEMA,
 )
-from flatlake.sinks.lake import read_month_table, write_month_table
+from flatlake.sinks.versions import MonthVersions
 from flatlake.sources.manifest import (
     RATES_BATCH_PATTERN, RESALE_BATCH_PATTERN, folder_of, name_of,
 )
 
 FILE_ID = T.StructField("file_id", T.LongType())
-REGISTRY_SCHEMA = T.StructType([
-    T.StructField("batch", T.StringType()),
-    T.StructField("lo", T.StringType()),
-    T.StructField("hi", T.StringType()),
-    T.StructField("batch_time", T.TimestampType()),
-    T.StructField("epoch", T.LongType()),
-])
 
 
 def with_file_id(schema: T.StructType) -> T.StructType:
@@ -87,13 +78,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 class ResaleRawStream:
-    """Load resale raw batches into the month-partitioned table as they land."""
+    """Load resale raw batches into the versioned table below ``table`` as they land."""
 
-    def __init__(self, raw_zone: str, table: str, registry: str, checkpoint: str,
-                 staging: str, town_classes: DataFrame, as_of: str | dt.date):
+    def __init__(self, raw_zone: str, table: str, checkpoint: str, staging: str,
+                 town_classes: DataFrame, as_of: str | dt.date):
         self.raw_zone = raw_zone.rstrip("/")
-        self.table = table
-        self.registry = registry
+        self.versions = MonthVersions(town_classes.sparkSession, table)
         self.checkpoint = checkpoint
         self.staging = staging
         self.town_classes = town_classes
@@ -117,23 +107,8 @@ class ResaleRawStream:
          .write.mode("overwrite").parquet(stage))
         whole = spark.read.parquet(stage)
         touched = whole.groupBy("batch").agg(F.max("file_time").alias("batch_time")).select(
-            "batch", F.split("batch", "_")[0].alias("lo"), F.split("batch", "_")[1].alias("hi"),
-            "batch_time", F.lit(epoch).cast("long").alias("epoch"))
-        seen = _read_or_empty(spark, self.registry, REGISTRY_SCHEMA)
-        seen = seen.where(~F.col("batch").isin(folders))
-        latest = seen.groupBy("batch", "lo", "hi").agg(F.max("batch_time").alias("batch_time"))
-        current = touched.select("batch", "lo", "hi", "batch_time")
-        all_batches = latest.unionByName(current).select(
-            "*", F.lit(True).alias("any_committed"), F.lit(True).alias("all_committed"))
-        open_month = month_start(self.as_of)
-        months = batch_months(all_batches).where(F.col("month") < F.lit(open_month))
-        won = winners_of(months).where(F.col("batch").isin(folders)).select(
-            "month", F.col("batch").alias("_winner"))
-        curated = curate_resale(whole, self.town_classes, keep=["batch"])
-        rows = curated.join(won, "month").where(F.col("batch") == F.col("_winner"))
-        write_month_table(rows, self.table)
-        # Registry last: a folder counts as processed once its months are written.
-        touched.write.mode("append").parquet(self.registry)
+            "batch", F.split("batch", "_")[0].alias("lo"), F.split("batch", "_")[1].alias("hi"), "batch_time")
+        self.versions.load(touched, curate_resale(whole, self.town_classes, keep=["batch"]), self.as_of)
 
     def run_available(self) -> None:
         """Process every file present now, then stop (``availableNow``)."""
@@ -145,7 +120,7 @@ class ResaleRawStream:
         q.awaitTermination()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return read_month_table(spark, self.table)
+        return self.versions.read()
 
 
 class RatesRawStream:
