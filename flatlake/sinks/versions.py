@@ -56,10 +56,16 @@ class MonthVersions:
         newest = F.max_by(F.struct(*[c for c in LOG_COLUMNS if c != "month"]), "run")
         return self.log().groupBy("month").agg(newest.alias("e")).select("month", "e.*")
 
-    def read(self) -> DataFrame:
-        """The rows of the table as they stand now."""
-        held = self.current().where("rows_after > 0").select("load", "run", "month")
-        return self._stored(self.rows_path, ROWS_SCHEMA).join(held, ["load", "run", "month"]).select(*RESALE_COLUMNS)
+    def read(self, months: DataFrame | None = None) -> DataFrame:
+        """The rows of the table as they stand now.
+
+        Given ``months``, as ``load``, ``run`` and ``month``, the rows of these versions with
+        the two columns that name them.
+        """
+        version = ["load", "run", "month"]
+        held = self.current().where("rows_after > 0").select(*version) if months is None else months
+        rows = self._stored(self.rows_path, ROWS_SCHEMA).join(held, version)
+        return rows.select(*RESALE_COLUMNS, *([] if months is None else ["load", "run"]))
 
     def load(self, batches: DataFrame, rows: DataFrame, as_of: str | dt.date) -> None:
         """Load ``batches`` (``batch, lo, hi, batch_time``), one run each, the oldest first.
