@@ -753,3 +753,20 @@ SELECT day AS end_of_day,
                             CAST(comp_3m_sora AS FLOAT), CAST(comp_6m_sora AS FLOAT))) AS INT) AS n_values
 FROM c WHERE day IS NOT NULL GROUP BY day
 """
+
+FLAT_VALUATION_SQL = with_resale("""
+, s AS (
+  SELECT regexp_replace(trim(regexp_replace(upper(town), '\\s+', ' ', 'g')), ' ?/ ?', '/', 'g') AS town, street_name, block,
+         flat_type, floor_area_sqm::DOUBLE AS a, resale_price::DOUBLE / floor_area_sqm::DOUBLE AS r, year(month) = 2026 AS recent
+  FROM resale WHERE resale_price > 0 AND NOT isnan(resale_price) AND floor_area_sqm > 0 AND NOT isnan(floor_area_sqm)
+    AND town IS NOT NULL AND street_name IS NOT NULL AND block IS NOT NULL AND flat_type IS NOT NULL),
+known AS (SELECT town, street_name, block, flat_type, median(a) AS area FROM s GROUP BY ALL),
+b AS (SELECT town, street_name, block, flat_type, count(*) AS n, median(r) AS m FROM s WHERE recent GROUP BY ALL),
+t AS (SELECT town, street_name, flat_type, count(*) AS n, median(r) AS m FROM s WHERE recent GROUP BY ALL),
+w AS (SELECT town, flat_type, count(*) AS n, median(r) AS m FROM s WHERE recent GROUP BY ALL)
+SELECT k.*, CASE WHEN b.n >= 3 THEN 'block' WHEN t.n >= 3 THEN 'street' WHEN w.n >= 3 THEN 'town' END AS basis,
+       CASE WHEN b.n >= 3 THEN b.n WHEN t.n >= 3 THEN t.n WHEN w.n >= 3 THEN w.n END AS n_sales,
+       area * CASE WHEN b.n >= 3 THEN b.m WHEN t.n >= 3 THEN t.m WHEN w.n >= 3 THEN w.m END AS value
+FROM known k LEFT JOIN b USING (town, street_name, block, flat_type) LEFT JOIN t USING (town, street_name, flat_type)
+LEFT JOIN w USING (town, flat_type)
+""")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlake.operators import analytics, rates
+from flatlake.operators import analytics, rates, valuation
 from flatlake.plans.tables import rates_current, resale_table
 from flatlake.sources.tables import Lake
 
@@ -124,3 +126,14 @@ def price_rate_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per region: Pearson correlation of monthly median price and monthly mean overnight rate."""
     by_month = rates.rate_trend(rates_current(spark, source_dir))
     return rates.price_rate_correlation(resale_table(spark, source_dir), by_month)
+
+
+def flat_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every known address: what it would sell for now, by the nearest sales of 2026."""
+    return valuation.flat_valuation(resale_table(spark, source_dir), dt.date(2026, 1, 1), dt.date(2026, 12, 1))
+
+
+def home_loan_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For the median flat of each month and type: what a 25-year loan has cost so far, month by month."""
+    trend = rates.rate_trend(rates_current(spark, source_dir))
+    return valuation.home_loan_costs(resale_table(spark, source_dir), trend, dt.date(2026, 12, 1))

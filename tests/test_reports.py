@@ -27,6 +27,7 @@ CASES = [
     ("rate_day_gaps", ref.RATE_DAY_GAPS_SQL),
     ("price_vs_rate", ref.PRICE_VS_RATE_SQL),
     ("rate_asof_join", ref.RATE_ASOF_JOIN_SQL),
+    ("flat_valuation", ref.FLAT_VALUATION_SQL),
     ("price_rate_correlation", ref.PRICE_RATE_CORRELATION_SQL),
 ]
 
