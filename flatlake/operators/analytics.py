@@ -6,8 +6,7 @@ and > 0, widened to double; price per square metre also needs a floor area that
 is not NULL, not NaN and > 0. Medians are exact.
 
 Scale notes: every report is a grouped aggregate that combines map-side; joins
-only ever attach per-group results (one row per group) to rows, broadcast after
-a size check; top-k reports use ``rank() <= k``, which Spark plans with a
+only ever attach per-group results (one row per group) to rows; top-k reports use ``rank() <= k``, which Spark plans with a
 map-side group limit so only candidate rows are shuffled.
 """
 

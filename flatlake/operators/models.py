@@ -3,9 +3,9 @@
 The price model is a linear model of log price on one-hot town, flat type and
 flat model, log floor area, lease start year, storey, and a piecewise-linear
 time trend (hinge terms at fixed knots, so the latest slope extrapolates into
-months the model has not seen). It is fitted by least squares twice, the
-second time without the rows the first fit finds grossly mispriced (prices
-keyed 1000 times too large). Each fit aggregates the normal equations on the
+months the model has not seen). It is fitted by least squares twice; the
+second time, rows far from the first fit (such as prices keyed 1000 times too
+large) weigh less. Each fit aggregates the normal equations on the
 executors in one pass; no rows leave them.
 """
 
@@ -80,8 +80,9 @@ def feature_pipeline() -> Pipeline:
 
 
 def regression() -> LinearRegression:
+    # Solves the normal equations; with too many features for them, it iterates.
     return LinearRegression(featuresCol="features", labelCol="label", regParam=1e-6,
-                            solver="normal")
+                            solver="auto")
 
 
 # Distance from the first fit, in log units, at which a training row has half

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flatlake.operators import approx, rebuild
+from flatlake.operators import approx, forecast, rebuild
 from flatlake.plans.tables import LAKE_AS_OF, resale_table
+from flatlake.session import scratch_dir
 from flatlake.sources.tables import Lake
 
 # Seed of the audit sample drawn by the scheduled report.
@@ -57,10 +61,6 @@ def price_model(spark: SparkSession, source_dir: str, model_dir: str | None = No
                 ) -> DataFrame:
     """Train on sales up to 2024-12, save the model, and report its median
     absolute percentage error on each month of 2025-2026 (never seen)."""
-    import datetime as dt
-
-    from flatlake.session import scratch_dir
-
     models = _models()
     rows = models.eligible(resale_table(spark, source_dir))
     train, test = models.split_by_month(rows, dt.date(2024, 12, 1), dt.date(2025, 1, 1),
@@ -98,3 +98,26 @@ def compounded_rate_check(spark: SparkSession, source_dir: str) -> DataFrame:
     from flatlake.plans.tables import rates_current
 
     return check(rates_current(spark, source_dir))
+
+
+def forecast_region_prices(resale: DataFrame, models: str) -> DataFrame:
+    """Forecasts of 2026, learned from the months before it, and of 2027, learned from all, beside what was paid.
+
+    The models are saved below the new folder ``models``, one table for each year.
+    """
+    spark = resale.sparkSession
+    monthly = forecast.monthly_prices(resale)
+    years = []
+    for year in (2026, 2027):
+        path = f"{models}/{year}"
+        forecast.fit_price_models(monthly, dt.date(year - 1, 12, 1)).write.parquet(path)
+        years.append(forecast.forecast_prices(spark.read.parquet(path), dt.date(year, 1, 1), dt.date(year, 12, 1)))
+    known = spark.read.parquet(f"{models}/2026").select("region")
+    rows = years[0].unionByName(years[1].join(known, "region", "left_semi")).join(monthly, ["region", "month"], "left")
+    return rows.select("region", "month", "forecast", F.coalesce("n_sales", F.lit(0)).alias("n_sales"), "actual",
+                       (F.abs(F.col("forecast") - F.col("actual")) / F.col("actual")).alias("error"))
+
+
+def price_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each region's expected median price for the coming year, and how last year's forecast turned out."""
+    return forecast_region_prices(resale_table(spark, source_dir), scratch_dir(spark, "price-forecast"))

@@ -89,3 +89,15 @@ def test_town_clusters_cover_every_town(spark, sf_dir, duck):
     """).fetchall()}
     assert {r["town"] for r in got} == towns
     assert len({r["cluster"] for r in got}) <= 4
+
+
+def test_price_model_takes_any_number_of_towns(spark):
+    """5,000 made-up town names, more than the normal equations can hold."""
+    from flatlake.operators.models import fit_price_model, predict
+
+    rows = spark.range(10_000).selectExpr(
+        "DATE'2020-01-01' AS month", "concat('TOWN ', id % 5000) AS town", "'3 ROOM' AS flat_type", "'Improved' AS flat_model",
+        "'01 TO 03' AS storey_range", "CAST(60 + id % 40 AS float) AS floor_area_sqm", "1990 AS lease_commence_date",
+        "CAST(5000 * (60 + id % 40) AS float) AS resale_price")
+    found = predict(fit_price_model(rows), rows)
+    assert found.where("predicted_price > 0 AND predicted_price < double('inf')").count() == 10_000
