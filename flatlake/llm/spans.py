@@ -25,6 +25,8 @@ from flatlake.llm.words import map_texts, span_hashes
 FILTER_BITS = 27
 # Bits of the filter of documents that hold repeated runs: 2 MB.
 DOC_FILTER_BITS = 24
+# Texts are handled together up to this many bytes: hashes of their runs take many times as much.
+PIECE_BYTES = 1 << 18
 # Column names that no table of documents has.
 KEY, DOC, STARTS = "__document_key", "__document", "__run_starts"
 
@@ -60,7 +62,7 @@ def repeated_runs(docs: DataFrame, find: Callable[[list], Units], size: int, anc
         at = units.anchors
         return {"key": span_hashes(units.hashes, at, at + anchor).view(np.int64), "doc": ids[at]}
 
-    found = map_texts(docs, "key long, doc long", anchors).groupBy("key")
+    found = map_texts(docs, "key long, doc long", anchors, PIECE_BYTES).groupBy("key")
     shared = found.agg(F.count("*").alias("n")).where("n > 1") if within else found.agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b")
     table = key_filter(shared, FILTER_BITS)
 
@@ -79,7 +81,7 @@ def repeated_runs(docs: DataFrame, find: Callable[[list], Units], size: int, anc
             "start": (start - units.first[owner]).astype(np.int32),
         }
 
-    near = map_texts(docs, "key long, doc long, start int", runs)
+    near = map_texts(docs, "key long, doc long, start int", runs, PIECE_BYTES)
     place = F.struct("doc", "start") if within else F.col("doc")
     origin = near.groupBy("key").agg(F.min(place).alias("origin"), F.max(place).alias("last")).where("origin < last").select("key", "origin")
     later = near.join(origin, "key").where(F.col("origin") < place)

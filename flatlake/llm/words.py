@@ -154,12 +154,12 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(column[row].as_py() for column in batch.columns)
 
 
-def map_texts(docs: DataFrame, schema: str, function: Callable[[pa.RecordBatch], dict]) -> DataFrame:
-    """Apply ``function`` to pieces of ``docs``; it returns the columns of ``schema``."""
+def map_texts(docs: DataFrame, schema: str, function: Callable[[pa.RecordBatch], dict], limit: int = CHUNK_BYTES) -> DataFrame:
+    """Apply ``function`` to pieces of ``docs`` of about ``limit`` bytes; it returns the columns of ``schema``."""
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=limit):
                 yield pa.RecordBatch.from_pydict(function(part))
 
     return docs.mapInArrow(run, schema)
