@@ -1,14 +1,19 @@
 """Benchmark decontamination that also finds re-parameterised questions.
 
-Numbers, first names and units become typed placeholders, so a question with other
-values has the same template. Template windows of documents are joined with those
-of the benchmark by hash. Then the slots must agree: the same value in the question
-must always stand for the same value in the document, and different ones for
-different ones.
+Numbers, names and units become typed placeholders, so a question with other values
+has the same template. Template windows of documents are joined with those of the
+benchmark by hash. Then the slots must agree: a value of the question must stand for
+the same value wherever it occurs.
+
+Names are words with a capital. Texts without capitals have templates too, in which a
+list of first names takes the place of that rule. Questions too short for a template,
+and copies with a single changed value, are found word for word.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +27,10 @@ WINDOW = 8
 PROOF = 6
 # Ordinary words that a window needs to count.
 LEAST_WORDS = 4
+# So many equal words in a row prove a copy too, or all words of a shorter item.
+EQUAL_WORDS = 13
+# An item of fewer words is found only in a text that holds nothing else.
+LEAST_ITEM = 5
 FILTER_BITS = 24
 
 UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams ounce ounces pound pounds
@@ -42,13 +51,13 @@ def _hashes(words: list[str]) -> np.ndarray:
 
 
 class Template:
-    """The words of texts in lower case, with a placeholder's hash for each number, name and unit.
+    """The words of lower-case texts, with a placeholder's hash for each number, name and unit.
 
     Numbers next to each other, such as the parts of ``1,250.5``, are one number.
+    Names are the words that had a capital; if that is not given, those of ``NAMES``.
     """
 
-    def __init__(self, texts: list[str | None]):
-        batch = Batch([(t or "").lower() for t in texts], NOT_ALPHANUMERIC)
+    def __init__(self, batch: Batch, capitals: np.ndarray | None = None):
         hashes, owner = batch.word_hashes(), batch.owner
         digits = np.concatenate([[0], np.cumsum((batch.bytes >= 48) & (batch.bytes <= 57))])
         number = digits[batch.end] > digits[batch.start]
@@ -57,8 +66,11 @@ class Template:
         self.bytes, self.start, self.end = batch.bytes, batch.start[keep], batch.end[last]
         self.owner = owner[keep]
         self.first = np.searchsorted(self.owner, np.arange(len(batch) + 1))
+        # The place of each word of the text among the words of the template.
+        self.place = np.cumsum(keep) - 1
         self.hashes, number = hashes[keep], number[keep]
-        kind = np.where(number, 1, np.where(np.isin(self.hashes, _hashes(UNITS)), 2, np.where(np.isin(self.hashes, _hashes(NAMES)), 3, 0)))
+        name = np.isin(self.hashes, _hashes(NAMES)) if capitals is None else capitals[keep]
+        kind = np.where(number, 1, np.where(np.isin(self.hashes, _hashes(UNITS)), 2, np.where(name, 3, 0)))
         self.slot = kind > 0
         self.hashes = np.where(self.slot, kind.astype(np.uint64), self.hashes)
 
@@ -69,59 +81,107 @@ class Template:
         at = at[(self.first[self.owner[at] + 1] >= at + WINDOW) & (plain[at + WINDOW] - plain[at] >= LEAST_WORDS)]
         return at, span_hashes(self.hashes, at, at + WINDOW)
 
-    def rows(self, at: np.ndarray, keys: np.ndarray, ids: pa.Array) -> dict:
-        """A row for each of the given windows, with the values in its slots."""
+    def values(self, at: np.ndarray) -> list[list[str]]:
+        """The values in the slots of the given windows."""
         filled = [[k for k in range(a, a + WINDOW) if self.slot[k]] for a in at]
-        values = [[bytes(self.bytes[self.start[k] : self.end[k]]).decode(errors="replace") for k in ks] for ks in filled]
-        return {
-            "id": ids.take(pa.array(self.owner[at])),
-            "key": keys.view(np.int64),
-            "start": at - self.first[self.owner[at]],
-            "slots": pa.array(values, pa.list_(pa.string())),
-        }
+        return [[bytes(self.bytes[self.start[k] : self.end[k]]).decode(errors="replace") for k in ks] for ks in filled]
+
+
+def _capitals(texts: list[str], lower: Batch) -> np.ndarray:
+    """Which words begin with a letter that ``lower``, the same texts in lower case, has changed."""
+    batch = Batch(texts, NOT_ALPHANUMERIC)
+    byte, small = batch.bytes[batch.start], lower.bytes[lower.start]
+    # The letters outside ASCII differ in their second byte.
+    return (byte != small) | ((byte >= 0xC0) & (batch.bytes[batch.start + 1] != lower.bytes[lower.start + 1]))
 
 
-ROW = "id long, key long, start long, slots array<string>"
+def _runs(batch: Batch, lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words, lengths and hashes of all runs of words with the given lengths.
+
+    Runs shorter than ``LEAST_ITEM`` are whole texts.
+    """
+    words, counts = batch.word_hashes(), batch.counts
+    starts = [batch.window_starts(n) if n >= LEAST_ITEM else batch.first[:-1][counts == n] for n in lengths]
+    at = np.concatenate([np.zeros(0, np.int64), *starts])
+    size = np.repeat(np.array(lengths, np.int64), [len(s) for s in starts])
+    return at, size, span_hashes(words, at, at + size)
+
 
+ROW = "id long, key long, run int, start long, slots array<string>"
 
-def _windows(texts: DataFrame, held=None) -> DataFrame:
-    """Template windows of ``texts`` (``id``, ``text``); with a filter, those that it may hold."""
+
+def _rows(texts: DataFrame, lengths: list[int] | None = None, held=None) -> DataFrame:
+    """Hashed parts of ``texts`` (``id``, ``text``) and the places in their templates where they start.
+
+    Parts are template windows, with the values in their ``slots``, and runs of equal
+    words, ``run`` words long. Without ``lengths``, these are runs of ``EQUAL_WORDS``,
+    or all words of a shorter text. With a filter, only the parts that it may hold are
+    returned.
+    """
 
     def cut(part: pa.RecordBatch) -> dict:
-        template = Template(part.column("text").to_pylist())
-        at, keys = template.windows()
-        if held is not None:
-            some = may_hold(held.value, keys)
-            at, keys = at[some], keys[some]
-        return template.rows(at, keys, part.column("id"))
+        texts = [t or "" for t in part.column("text").to_pylist()]
+        batch = Batch([t.lower() for t in texts], NOT_ALPHANUMERIC)
+        found = []
+
+        def add(template, owner, key, run, start, at=None):
+            some = np.ones(len(key), bool) if held is None else may_hold(held.value, key)
+            slots = [[]] * int(some.sum()) if at is None else template.values(at[some])
+            start = (start - template.first[owner])[some]
+            found.append((owner[some], key[some].view(np.int64), run[some], start, slots))
+
+        for capitals in (_capitals(texts, batch), None):
+            template = Template(batch, capitals)
+            at, key = template.windows()
+            add(template, template.owner[at], key, np.zeros(len(at), np.int64), at, at)
+        at, run, key = _runs(batch, lengths or list(range(1, EQUAL_WORDS + 1)))
+        if lengths is None:
+            own = run == np.minimum(batch.counts, EQUAL_WORDS)[batch.owner[at]]
+            at, run, key = at[own], run[own], key[own]
+        add(template, batch.owner[at], key, run, template.place[at])
+        owner, key, run, start = (np.concatenate(column) for column in list(zip(*found))[:4])
+        slots = pa.array([values for *_, some in found for values in some], pa.list_(pa.string()))
+        return {"id": part.column("id").take(pa.array(owner)), "key": key, "run": pa.array(run, pa.int32()), "start": start, "slots": slots}
 
     return map_texts(texts, ROW, cut)
 
 
-def _count(pairs: Column, field: str | None = None) -> Column:
-    return F.size(F.array_distinct(F.transform(pairs, lambda p: p[field]) if field else pairs))
+def _agreeing(windows: list) -> tuple[int, bool]:
+    """Number of windows that agree on what each value of the item stands for, and whether it is always itself.
+
+    A value stands for what takes its place most often.
+    """
+    pairs = [(w["start"], list(zip(w["item"], w["doc"]))) for w in windows]
+    votes = Counter(pair for _, found in pairs for pair in found)
+    stands = dict(sorted(votes, key=lambda pair: (votes[pair], pair)))
+    agree = [(start, found) for start, found in pairs if all(stands[item] == doc for item, doc in found)]
+    return len({start for start, _ in agree}), all(item == doc for _, found in agree for item, doc in found)
 
 
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item or at least 13 words of one, word for word or with other values.
 
     Returns ``doc_id``, ``item_id``, ``first_word`` (where in the document the item
-    would begin, with placeholders as one word), ``n_windows`` (matching windows of
-    eight words) and ``same_values`` (whether all values equal the item's). Case and
-    punctuation do not count. Null texts and items of fewer than eight words match
+    would begin, with numbers as one word), ``n_windows`` (template windows of eight
+    words that match and agree on the values) and ``same_values`` (whether these hold
+    the item's own values). Case and punctuation do not count. Items of fewer than
+    eight words are found word for word only, and those of fewer than five only in
+    texts without other words. Null texts, texts without words and empty tables match
     nothing. Documents with the same id, or a null one, count as one document.
     """
-    items = _windows(benchmark.select(F.col("item_id").cast("long").alias("id"), "text"))
+    items = _rows(benchmark.select(F.col("item_id").cast("long").alias("id"), "text"))
     items = items.withColumnsRenamed({"id": "item_id", "start": "item_start", "slots": "item_slots"})
-    found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), key_filter(items, FILTER_BITS))
-    needed = items.groupBy("item_id").agg(F.least(F.countDistinct("item_start"), F.lit(PROOF)).alias("needed"))
-    pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
+    # At most EQUAL_WORDS different lengths.
+    lengths = [row["run"] for row in items.where("run > 0").select("run").distinct().collect()]
+    found = _rows(docs.select(F.col("doc_id").alias("id"), "text"), lengths or [EQUAL_WORDS], key_filter(items, FILTER_BITS))
+    needed = items.where("run = 0").groupBy(F.col("item_id").alias("item")).agg(F.least(F.countDistinct("item_start"), F.lit(PROOF)).alias("needed"))
+    window = F.when(F.col("run") == 0, F.struct(F.col("item_start").alias("start"), F.col("item_slots").alias("item"), F.col("slots").alias("doc")))
+    agreeing = F.udf(_agreeing, "n_windows long, same_values boolean", useArrow=True)
     matches = (
-        found.join(items, "key")
+        found.join(items, ["key", "run"])
         .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("start") - F.col("item_start")).alias("first_word"))
-        .agg(F.countDistinct("item_start").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-        .where((F.size("pairs") == _count(F.col("pairs"), "item")) & (F.size("pairs") == _count(F.col("pairs"), "doc")))
-        .withColumn("same_values", F.forall("pairs", lambda p: p["item"] == p["doc"]))
+        .agg(F.max("run").alias("run"), F.collect_set(window).alias("windows"))
+        .select("doc_id", "item_id", "first_word", "run", agreeing("windows").alias("found"))
+        .join(needed, F.col("item_id").eqNullSafe(F.col("item")), "left")
     )
-    proved = matches.join(needed.withColumnRenamed("item_id", "i"), F.col("item_id").eqNullSafe(F.col("i"))).where("n_windows >= needed")
-    return proved.select("doc_id", "item_id", "first_word", "n_windows", "same_values")
+    return matches.where("run > 0 OR found.n_windows >= needed").select("doc_id", "item_id", "first_word", "found.*")

@@ -154,12 +154,35 @@ def test_large_family_of_edited_copies(spark):
 def test_benchmark_copies(spark, empty):
     question = "Tom has 12 apples and gives 5 of them to Mary before walking 3 miles back to the old farm"
     other = question.replace("Tom", "Anna").replace("12", "40").replace("5", "7").replace("3 miles", "9 km")
-    broken = question.replace("5", "12")  # one value stands for two of the question's
-    made = [(1, f"so: {question}. yes"), (2, f"well, {other}"), (3, broken), (4, "a clean text of words that nobody ever asked about on any farm"), (5, None), (6, "")]
+    equal = question.replace("5", "12")  # two values of the question become the same one
+    made = [(1, f"so: {question}. yes"), (2, f"well, {other}"), (3, equal), (4, "a clean text of words that nobody ever asked about on any farm"), (5, None), (6, "")]
+    docs = spark.createDataFrame([(*row, "x", "y", 1) for row in [*made, made[0]]], "doc_id long, text string, item_id string, key string, run int")
     items = spark.createDataFrame([(7, question), (8, None), (9, "short one")], "item_id long, text string")
-    found = decontamination.find_benchmark_copies(spark.createDataFrame(made, "doc_id long, text string"), items).collect()
-    assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in found} == {(1, 7, True), (2, 7, False)}
+    found = decontamination.find_benchmark_copies(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in found} == {(1, 7, True), (2, 7, False), (3, 7, False)}
     assert decontamination.find_benchmark_copies(empty, items).count() == 0
+    assert decontamination.find_benchmark_copies(docs, items.limit(0)).count() == 0
+
+
+def test_benchmark_copies_word_for_word(spark):
+    """Made-up questions: short ones, one with a changed number, and one with names that no list holds."""
+    short, sums = "Who painted the old bridge", "12 + 5 * 3 - 4 / 2 + 1 - 7 + 9 * 6 + 8 + 3"
+    long = "In spring a shop sells 20 red pens a day and in autumn it sells 20 blue ones so how many pens does it sell over both seasons if each has 90 days"
+    named = "Near the lake Zoltan counts the wild geese at dawn. Then Oyelaran counts them again at dusk"
+    items = [(1, short), (2, sums), (3, long), (4, named), (5, "Why")]
+    made = [
+        (10, f"quiz: {short.upper()}? next"),
+        (20, f"solve {sums} now"),
+        (30, long.replace("sells 20 blue", "sells 31 blue")),
+        (40, named.replace("Zoltan", "Ingrith").replace("Oyelaran", "Wenzeslaus")),
+        (50, "why?"),
+        (60, "why not paint the old bridge, who painted the new one"),
+        (70, sums.replace("5", "6").replace("9", "1")),
+        (80, named.replace("geese at dawn. Then", "geese at noon. Now").replace("wild", "tame")),
+    ]
+    tables = (spark.createDataFrame(rows, f"{name} long, text string") for rows, name in ((made, "doc_id"), (items, "item_id")))
+    found = decontamination.find_benchmark_copies(*tables).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(10, 1), (20, 2), (30, 3), (40, 4), (50, 5)}
 
 
 def test_source_mix(docs, rows, empty):
