@@ -11,8 +11,6 @@ a word, and chains of one length run side by side.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +27,6 @@ PART = 1 << 21
 CHAIN = 32
 SLOTS = 1 << 17
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -65,6 +62,15 @@ def chains(batch: Batch) -> np.ndarray:
     return np.where(at < np.repeat(batch.first[1:], per_text)[:, None], at, -1)
 
 
+def joined(at: np.ndarray) -> np.ndarray:
+    """The chains ``at`` after half of them, in pairs drawn at random, have swapped their second halves."""
+    half, at = CHAIN // 2, at.copy()
+    long = np.flatnonzero(at[:, half - 1] >= 0)
+    one, other = np.random.default_rng(5).permutation(long)[: len(long) // 4 * 2].reshape(2, -1)
+    at[one, half:], at[other, half:] = at[other, half:], at[one, half:]
+    return at
+
+
 def forward_backward(emission: np.ndarray, switch: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Label probabilities of each word of each chain, and expected numbers of switches.
 
@@ -120,7 +126,8 @@ class LanguageModel:
             if not len(batch.start):
                 continue
             slots, first = word_features(batch)
-            at, own = chains(batch), label[k : k + several][batch.owner]
+            # Documents come in one language each; joined chains show what a switch looks like.
+            at, own = joined(chains(batch)), label[k : k + several][batch.owner]
             pairs = at[:, 1:] >= 0
             np.add.at(same, (own[at[:, :-1][pairs]], own[at[:, 1:][pairs]]), 1)
             parts.append((slots.astype(np.int32), first, at, own))
@@ -143,7 +150,7 @@ class LanguageModel:
                 pairs += switches
             past += slope**2
             self.weights -= (rate * slope / np.sqrt(past)).astype(np.float32)
-            # Labels come by document, so switches are never seen: hold them to at least one in a hundred words.
+            # Languages that never met in a chain keep a small chance of a switch.
             slope = (pairs - same) / n + 0.01 * (self.switch - 4 * np.eye(len(self.labels)))
             past_switch += slope**2
             self.switch = self.switch - 0.1 * slope / np.sqrt(past_switch)
@@ -180,7 +187,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             speaks = letters[batch.end] > letters[batch.start]
             words = model.label_words(batch) * speaks[:, None]
             mass = np.stack([np.bincount(batch.owner, w, len(texts)) for w in words.T], 1)
-            known = np.array([bool(t and LETTER.search(t)) for t in texts], bool)
+            known = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
             names[known] = np.array(model.labels, object)[mass[known].argmax(1)]
             shares[known] = mass[known].max(1) / np.maximum(mass[known].sum(1), 1e-9)
         return {**{k: part.column(k) for k in columns}, "lang_pred": pa.array(names, pa.string()), "score": np.clip(shares, 0, 1)}
