@@ -205,7 +205,8 @@ def _pairs_between_groups(docs: DataFrame, roots: DataFrame, size: int) -> DataF
     """All pairs of nodes with different roots that may be similar.
 
     Up to the last rare shingle that two sets share, their common ones are counted;
-    after it, they have at most as many as the shorter rest.
+    after it, they have at most as many as the shorter rest. A shingle that comes too
+    late to be the first common one of similar sets brings no pair together.
     """
     rare = stored(_rarest(docs, size).join(roots, "node"), "rare-shingles")
     held = rare.select("root", F.explode("keys").alias("key")).groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
@@ -224,7 +225,8 @@ def _pairs_between_groups(docs: DataFrame, roots: DataFrame, size: int) -> DataF
     spread_out = stored(rare.mapInArrow(spread, "key long, node long, root long, n long, rest long").distinct(), "shared-shingles")
     a, b = (spread_out.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "rest")]) for x in ("a", "b"))
     sizes = (100 * F.col("n_a") >= SIMILAR * F.col("n_b")) & (100 * F.col("n_b") >= SIMILAR * F.col("n_a"))
-    met = a.join(b, (a["key"] == b["key"]) & (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & sizes)
+    early = (100 + SIMILAR) * (F.least("rest_a", "rest_b") + 1) >= SIMILAR * (F.col("n_a") + F.col("n_b"))
+    met = a.join(b, (a["key"] == b["key"]) & (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & sizes & early)
     most = F.count("*") + F.least(F.min("rest_a"), F.min("rest_b"))
     met = met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(most.alias("most"), F.first(F.col("n_a") + F.col("n_b")).alias("total"))
     return met.where((100 + SIMILAR) * F.col("most") >= SIMILAR * F.col("total")).select("a", "b")
