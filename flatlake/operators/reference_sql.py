@@ -770,3 +770,62 @@ SELECT k.*, CASE WHEN b.n >= 3 THEN 'block' WHEN t.n >= 3 THEN 'street' WHEN w.n
 FROM known k LEFT JOIN b USING (town, street_name, block, flat_type) LEFT JOIN t USING (town, street_name, flat_type)
 LEFT JOIN w USING (town, flat_type)
 """)
+
+PRICE_CHANGE_DRIVERS_SQL = with_resale(f"""
+, s AS (SELECT unnest([region, 'all']) AS area, year(month) AS y, town, flat_type, ln({price_sql()}) AS l FROM resale
+        WHERE {price_sql()} IS NOT NULL),
+t AS (SELECT area, y, count(*) AS n, avg(l) AS m FROM s GROUP BY ALL),
+g AS (SELECT s.area, s.y, town, flat_type, count(*) / any_value(t.n) AS share, avg(l) AS m FROM s JOIN t USING (area, y) GROUP BY ALL),
+e AS (SELECT a.area, a.y, sum((a.share + b.share) / 2 * (a.m - b.m)) AS effect FROM g a JOIN g b
+      ON a.area = b.area AND a.y = b.y + 1 AND a.town IS NOT DISTINCT FROM b.town AND a.flat_type IS NOT DISTINCT FROM b.flat_type
+      GROUP BY ALL)
+SELECT t.area, CAST(t.y AS INT) AS year, t.n AS n_sales, t.m - p.m AS change, coalesce(effect, 0) AS price_effect,
+       t.m - p.m - coalesce(effect, 0) AS mix_effect
+FROM t JOIN t p ON t.area = p.area AND t.y = p.y + 1 LEFT JOIN e ON e.area = t.area AND e.y = t.y
+""")
+
+HOMES_WITHIN_BUDGET_SQL = f"""
+WITH resale AS ({RESALE_LAKE_REBUILD_SQL}), cur AS ({RATES_CURRENT_BY_DAY_SQL}), r AS ({RATE_TREND_BODY}),
+s AS (SELECT month, town, {price_sql()} AS p, CAST(floor_area_sqm AS DOUBLE) AS a FROM resale),
+m AS (SELECT x.month, (SELECT max_by(comp_3m, r.month) FROM r WHERE r.month <= x.month AND comp_3m IS NOT NULL) AS rate
+      FROM (SELECT DISTINCT month FROM s) x),
+b AS (SELECT month, rate, budget, CASE WHEN rate = 0 THEN budget * 300.0::DOUBLE
+             ELSE budget * (1 - pow(1 + rate / 1200, -300)) / (rate / 1200) END AS max_price
+      FROM m, (SELECT CAST(unnest([1000, 2000, 3000, 4000]) AS INT) AS budget) WHERE rate IS NOT NULL)
+SELECT month, town, budget, rate, max_price, count(*) AS n_sales, count(*) FILTER (WHERE p <= max_price) AS n_within,
+       median(a) FILTER (WHERE p <= max_price AND a > 0 AND NOT isnan(a)) AS median_area
+FROM s JOIN b USING (month) WHERE p IS NOT NULL GROUP BY ALL
+"""
+
+FEED_SCHEMA_DRIFT_SQL = f"""
+WITH p AS (SELECT dataset, requested_at, body FROM feed_pages
+           WHERE coalesce(json_valid(body), false) AND json_type(body, '$.result.records') = 'ARRAY'),
+r AS (SELECT dataset, requested_at, unnest(CAST(json_extract(body, '$.result.records') AS JSON[])) AS rec FROM p),
+o AS (SELECT * FROM r WHERE json_type(rec) = 'OBJECT'),
+d AS (SELECT 'resale' AS dataset, unnest({[c.strip() for c in RAW_COLS.split(',')]}) AS field
+      UNION ALL SELECT 'rates', unnest({['end_of_day', *_RATE_VALUES, *_RATE_EXTRA]})),
+f AS (SELECT dataset, requested_at, rec, unnest(json_keys(rec)) AS field FROM o),
+t AS (SELECT dataset, requested_at, field, json_type(rec, '$."' || field || '"') AS k FROM f
+      UNION ALL SELECT o.dataset, requested_at, d.field, 'ABSENT' FROM o JOIN d USING (dataset) WHERE NOT list_contains(json_keys(rec), d.field))
+SELECT dataset, field, CASE WHEN k IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN 'integer' WHEN k = 'DOUBLE' THEN 'decimal'
+                            WHEN k = 'VARCHAR' THEN 'string' ELSE lower(k) END AS json_type,
+       (dataset, field) IN (SELECT (dataset, field) FROM d) AS declared,
+       count(*) AS n_records, min(requested_at) AS first_seen, max(requested_at) AS last_seen
+FROM t GROUP BY ALL
+"""
+
+AUDITED_RESALE_LOAD_SQL = f"""
+WITH c AS ({RESALE_CLASSIFIED_SQL}), f AS ({RESALE_FILES_SQL}),
+q AS (SELECT f.batch, {RULES_SQL} FROM resale_records JOIN f USING (file_id)),
+n AS (SELECT batch, count(*) AS n_records,
+             count(*) FILTER (WHERE f_month OR f_town OR f_price OR f_area OR f_lease_year OR f_storey) AS n_bad FROM q GROUP BY batch),
+a AS (SELECT b.*, coalesce(n_records, 0) AS n_records, coalesce(n_bad, 0) AS n_bad,
+             coalesce(n_records > 0 AND 20 * n_bad <= n_records, false) AS published
+      FROM (SELECT batch, lo, hi, max(modified) AS batch_time FROM f GROUP BY ALL) b LEFT JOIN n USING (batch)),
+w AS (SELECT batch, CAST(g AS DATE) AS month FROM a,
+             generate_series(CAST(lo || '-01' AS DATE), CAST(hi || '-01' AS DATE), INTERVAL 1 MONTH) t(g)
+      WHERE published AND g < DATE '2027-01-01'
+      QUALIFY row_number() OVER (PARTITION BY g ORDER BY batch_time DESC, hi DESC, lo DESC) = 1),
+l AS (SELECT batch, count(*) AS n_live FROM c JOIN w USING (batch, month) GROUP BY batch)
+SELECT batch, n_records, n_bad, published, coalesce(n_live, 0) AS n_live FROM a LEFT JOIN l USING (batch)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlake.operators import audit, incremental, rebuild
 from flatlake.plans.tables import LAKE_AS_OF
 from flatlake.schemas import RATES_PAGE_SIZE, RESALE_PAGE_SIZE
-from flatlake.sources import feed, manifest
+from flatlake.sources import feed, feed_fields, manifest
 from flatlake.sources.tables import Lake
 
 
@@ -179,6 +179,11 @@ def feed_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.feed_records(Lake(spark, source_dir).feed_pages)
 
 
+def feed_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field and JSON type that the captured API pages hold, and since when."""
+    return feed_fields.feed_schema_drift(Lake(spark, source_dir).feed_pages)
+
+
 def resale_feed_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed resale records of the latest successful page of each request (probes and failed pages
     left out).

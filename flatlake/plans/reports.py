@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlake.operators import analytics, rates, valuation
+from flatlake.operators import analytics, market, rates, valuation
 from flatlake.plans.tables import rates_current, resale_table
 from flatlake.sources.tables import Lake
 
@@ -137,3 +137,14 @@ def home_loan_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     """For the median flat of each month and type: what a 25-year loan has cost so far, month by month."""
     trend = rates.rate_trend(rates_current(spark, source_dir))
     return valuation.home_loan_costs(resale_table(spark, source_dir), trend, dt.date(2026, 12, 1))
+
+
+def price_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region and year: how much of the price change came from dearer flats and how much from the mix sold."""
+    return market.price_change_drivers(resale_table(spark, source_dir))
+
+
+def homes_within_budget(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and town: the sales that a loan of 1,000 to 4,000 a month over 25 years would have paid for."""
+    trend = rates.rate_trend(rates_current(spark, source_dir))
+    return market.homes_within_budget(resale_table(spark, source_dir), trend, (1000, 2000, 3000, 4000))

@@ -29,6 +29,8 @@ CASES = [
     ("rate_asof_join", ref.RATE_ASOF_JOIN_SQL),
     ("flat_valuation", ref.FLAT_VALUATION_SQL),
     ("price_rate_correlation", ref.PRICE_RATE_CORRELATION_SQL),
+    ("price_change_drivers", ref.PRICE_CHANGE_DRIVERS_SQL),
+    ("homes_within_budget", ref.HOMES_WITHIN_BUDGET_SQL),
 ]
 
 
