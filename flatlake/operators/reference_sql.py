@@ -829,3 +829,17 @@ w AS (SELECT batch, CAST(g AS DATE) AS month FROM a,
 l AS (SELECT batch, count(*) AS n_live FROM c JOIN w USING (batch, month) GROUP BY batch)
 SELECT batch, n_records, n_bad, published, coalesce(n_live, 0) AS n_live FROM a LEFT JOIN l USING (batch)
 """
+
+RAW_LAKE_ARCHIVE_SQL = f"""
+WITH m AS (SELECT * FROM ({RAW_FILE_MANIFEST_SQL}) WHERE is_data),
+b AS (SELECT batch, lo, hi, max(modified) AS batch_time FROM m WHERE dataset = 'resale' GROUP BY ALL),
+x AS (SELECT * FROM m WHERE modified <= TIMESTAMP '2027-01-10' - INTERVAL 30 DAY),
+r AS (SELECT file_id, {month_sql('month')} AS mo FROM resale_records UNION ALL SELECT file_id, NULL FROM rate_records),
+j AS (SELECT x.dataset, x.batch, x.file_id, r.file_id IS NOT NULL AS held, x.dataset = 'resale' AND coalesce(
+             strftime(mo, '%Y-%m') BETWEEN x.lo AND x.hi AND EXISTS (
+               FROM b n WHERE strftime(r.mo, '%Y-%m') BETWEEN n.lo AND n.hi AND (n.batch_time, n.hi, n.lo) > (o.batch_time, o.hi, o.lo)), false) AS replaced
+      FROM x LEFT JOIN r USING (file_id) LEFT JOIN b o ON o.batch = x.batch)
+SELECT dataset, batch, count(DISTINCT file_id) AS n_files, count(*) FILTER (WHERE held) AS n_records,
+       count(*) FILTER (WHERE held AND NOT replaced) AS n_archived
+FROM j GROUP BY ALL
+"""
