@@ -5,9 +5,10 @@ import json
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from flatlake.plans import loads
-from flatlake.sinks.lake import write_folders
+from flatlake.sinks.lake import with_folder_key, write_folders
 from flatlake.sources import feed
 from flatlake.sources.snapshot import csv_snapshot_scan
 from flatlake.streaming.feed_streams import PAGES_SCHEMA, FeedIngestStream
@@ -97,3 +98,18 @@ def test_failed_resale_load_leaves_rates_running(spark, sf_dir, monkeypatch):
     with pytest.raises(ExceptionGroup):
         loads.lake_run(spark, sf_dir)
     assert ran == [1]
+
+
+def test_large_folders_are_dealt_over_many_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        rows = spark.range(0, 200_000, 1, 40).select(F.lit("a").alias("k"), F.col("id").alias("v"))
+        write_folders(rows, "k", lambda k: str(tmp_path / "out" / k), "parquet", str(tmp_path / "staging"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "out" / "a").glob("*.parquet"))) > 8
+    back = with_folder_key(spark.read.parquet(str(tmp_path / "out" / "a")), ["a"], "k")
+    assert back.where("k = 'a'").count() == 200_000
+    assert "Exchange hashpartitioning" not in back._jdf.queryExecution().executedPlan().toString()
