@@ -1,7 +1,7 @@
 """Streams over the landed raw zone.
 
-The raw zone ``<root>/<dataset>/raw/<lo>_<hi>/*.json`` is read as a file
-stream: Spark's file source picks up new files in order of modification time
+The raw zone ``<root>/<dataset>/raw/<lo>_<hi>/*.json``, plain or with gzip
+(``*.json.gz``), is read as a file stream: Spark's file source picks up new files in order of modification time
 and its checkpoint records which files were processed, so a restart resumes
 without reading a file twice. Each trigger is handled by ``foreachBatch`` and
 written idempotently, so a micro-batch that is retried after a failure gives
@@ -53,7 +53,7 @@ def _name() -> F.Column:
 
 def _data_file(pattern: str) -> F.Column:
     name = _name()
-    return (name.endswith(".json") & ~name.startswith(".") & ~name.startswith("_")
+    return ((name.endswith(".json") | name.endswith(".json.gz")) & ~name.startswith(".") & ~name.startswith("_")
             & _folder().rlike(pattern))
 
 
