@@ -6,9 +6,9 @@
 * Heavy-hitter streets are counted exactly with a combinable grouped count,
   which is as cheap as a sketch here and has no error at all.
 * The audit sample keys every row by a seeded hash of its physical position in
-  the raw files and keeps the ``k`` smallest keys per month with
-  ``row_number() <= k``; Spark plans that with a map-side group limit, so each
-  task ships at most ``k`` rows per month.
+  the raw files and keeps the ``k`` smallest keys per month. Keys are first counted
+  in equal ranges, which shows the ranges that hold the ``k`` smallest; only rows
+  with keys in them are put in order.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from flatlake.functions.numeric import valid_price
 
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
+# Ranges of sample keys are told apart by so many leading bits.
+KEY_RANGE_BITS = 10
 DECILES = [i / 10 for i in range(1, 10)]
 
 
@@ -75,9 +77,16 @@ def audit_sample(resale_with_key: DataFrame, k: int = 20) -> DataFrame:
     ``resale_with_key`` carries ``_key`` (a seeded hash of the row's position)
     and ``_pos`` (the position itself, to break hash ties).
     """
+    key_range = F.shiftright("_key", 64 - KEY_RANGE_BITS)
+    held = resale_with_key.groupBy("month", key_range.alias("range")).agg(F.count("*").alias("held"))
+    before = F.sum("held").over(Window.partitionBy("month").orderBy("range")) - F.col("held")
+    # One row per month.
+    last = (held.withColumn("before", before).where(F.col("before") < k)
+            .groupBy(F.col("month").alias("_month")).agg(F.max("range").alias("_last")))
+    rows = resale_with_key.join(F.broadcast(last), F.col("month").eqNullSafe(F.col("_month")) & (key_range <= F.col("_last")))
     w = Window.partitionBy("month").orderBy("_key", "_pos")
-    return (resale_with_key.withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") <= k).drop("_rn", "_key", "_pos"))
+    return (rows.withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") <= k).drop("_rn", "_key", "_pos", "_month", "_last"))
 
 
 def sample_key(seed: int) -> tuple[Column, Column]:

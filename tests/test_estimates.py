@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from flatlake.operators import approx
 from flatlake.operators import reference_sql as ref
 from flatlake.plans import estimates
 from tests.compare import _norm
@@ -103,3 +106,12 @@ def test_audit_sample_laws(spark, sf_dir, duck):
         got = sample[month]
         assert sum(got.values()) == min(20, sum(rows.values()))
         assert not (got - rows), month
+
+
+def test_sample_orders_only_the_lowest_keys(spark):
+    rows = spark.range(5000).select((F.col("id") % 2).alias("month"), "id", F.xxhash64("id").alias("_key"), F.col("id").alias("_pos"))
+    sample = approx.audit_sample(rows, 20)
+    lowest = sorted((r.month, r["_key"], r.id) for r in rows.collect())
+    assert {r.id for r in sample.collect()} == {x[2] for m in (0, 1) for x in [y for y in lowest if y[0] == m][:20]}
+    # Rows meet the highest key that their month can need before any are sorted.
+    assert "BroadcastHashJoin" in sample._jdf.queryExecution().executedPlan().toString()
