@@ -30,8 +30,10 @@ def flat_valuation(resale: DataFrame, first_month: dt.date, last_month: dt.date,
         (F.col("resale_price").cast("double") / F.col("floor_area_sqm").cast("double")).alias("rate"),
         F.col("month").between(F.lit(first_month), F.lit(last_month)).alias("recent"))
     out = sales.groupBy(*ADDRESS).agg(exact_median(F.col("area")).alias("area"))
+    # The sales of the recent months only, read several times for each level.
+    recent = sales.where("recent").select(*ADDRESS, "rate").persist()
     for level, keys in LEVELS.items():
-        rates = group_medians(sales.where("recent"), keys, F.col("rate")).where(F.col("n") >= enough)
+        rates = group_medians(recent, keys, F.col("rate")).where(F.col("n") >= enough)
         out = out.join(rates.select(*keys, F.struct(F.lit(level).alias("basis"), "n", "median").alias(f"by_{level}")), keys, "left")
     best = F.coalesce(*[f"by_{level}" for level in LEVELS])
     return out.select(*ADDRESS, "area", best["basis"].alias("basis"), best["n"].alias("n_sales"),
