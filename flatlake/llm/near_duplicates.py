@@ -6,6 +6,9 @@ a greater depth, a sparse one at a smaller. A document at the rim of a large gro
 have only other rim documents around it, so the best-linked members of each group
 are compared with all that came near the group. Links are confirmed on the full sets.
 
+Groups that the first few trees connect are not searched for links within them, so the
+number of comparisons stays near the number of documents, however large a group is.
+
 This finds most links, not all. An exact join then looks for links between different
 groups: of two similar sets, even the rarest fifths have a shingle in common.
 
@@ -34,6 +37,10 @@ DEPTH = 8
 # Neighbours share at least this many minimum hashes, and lie this far apart in the order.
 LEAST_PREFIX = 3
 STEPS = (1, 2, 4, 8)
+# Equal minimum hashes of the eight that a tree sorts by.
+LEAST_EQUAL = 7
+# Next neighbours in so many trees connect most of a large group; only its other parts are searched further.
+FIRST_TREES = 3
 # Pairs go on if their signatures agree in this share: four standard errors below 80 %.
 LEAST_AGREEMENT = 0.66
 HUBS = 5
@@ -88,33 +95,35 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), "doc_id long, n_shingles long, set_a long, set_b long, signature binary", describe)
 
 
-def _neighbours(nodes: DataFrame) -> DataFrame:
+def _neighbours(nodes: DataFrame, trees: int, steps: tuple[int, ...]) -> DataFrame:
     """Pairs of nodes that are close in the order of a tree, ``a`` before ``b``.
 
-    Of two nodes further apart, one has no closer relative in between: the prefix they
+    Nodes with the same ``root`` are connected already and make no pair. Of two nodes further apart, one has no closer relative in between: the prefix they
     share is as long as the one that it shares with its next neighbour on that side.
     """
     width = 2 * DEPTH
-    rows = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    rows = rows.select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("label"), "node")
+    rows = nodes.select("node", "root", "signature", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    rows = rows.select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("label"), "node", "root")
 
     def pair(batches):
-        tree, label, node = np.zeros(0, np.int64), np.zeros((0, DEPTH), ">u2"), np.zeros(0, np.int64)
+        label = np.zeros((0, DEPTH), ">u2")
+        tree = node = root = np.zeros(0, np.int64)
         for part in batches:
             old = len(node)
             labels = np.frombuffer(b"".join(part.column("label").to_pylist()), ">u2").reshape(-1, DEPTH)
-            tree, node = np.append(tree, part.column("tree").to_numpy()), np.append(node, part.column("node").to_numpy())
+            tree, node, root = (np.append(had, part.column(c).to_numpy()) for had, c in ((tree, "tree"), (node, "node"), (root, "root")))
             label = np.concatenate([label, labels])
             # The number of minimum hashes that each node shares with the one before it.
             prefix = np.append(0, np.logical_and.accumulate(label[1:] == label[:-1], axis=1).sum(1) * (tree[1:] == tree[:-1]))[: len(node)]
-            for step in STEPS:
+            for step in steps:
                 right = np.arange(max(old, step), len(node))
                 left = right - step
                 shared = np.minimum.reduce([prefix[right - k] for k in range(step)])
-                near = (shared >= LEAST_PREFIX) & ((shared == prefix[right]) | (shared == prefix[left + 1]))
+                near = (shared >= LEAST_PREFIX) & ((shared == prefix[right]) | (shared == prefix[left + 1])) & (root[left] != root[right])
+                near &= (label[left] == label[right]).sum(1) >= LEAST_EQUAL
                 a, b = node[left[near]], node[right[near]]
                 yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-            tree, label, node = tree[-max(STEPS) :], label[-max(STEPS) :], node[-max(STEPS) :]
+            tree, label, node, root = (had[-max(steps) :] for had in (tree, label, node, root))
 
     ordered = rows.repartitionByRange("tree", "label", "node").sortWithinPartitions("tree", "label", "node")
     return ordered.mapInArrow(pair, "a long, b long").distinct()
@@ -155,6 +164,11 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", similar.alias("similar"))
 
 
+def _rooted(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``nodes`` with the ``root`` of their group; a node without links is its own."""
+    return nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _hub_pairs(compared: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of a node that came near a group without joining it, and each hub of that group."""
     links = compared.where("similar").select(F.explode(F.array("a", "b")).alias("node"))
@@ -245,13 +259,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     same = ["n_shingles", "set_a", "set_b"]
     nodes = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
     nodes = stored(nodes, "nodes")
-    pairs = stored(_promising(_neighbours(nodes), nodes), "pairs")
-    sets = stored(_sets(docs, pairs, shingle), "shingles")
-    compared = stored(_compared(pairs, sets), "compared")
+    first = stored(_promising(_neighbours(nodes.withColumn("root", F.col("node")), FIRST_TREES, STEPS[:1]), nodes), "first-pairs")
+    first = stored(_compared(first, _sets(docs, first, shingle)), "first-compared")
+    groups = components(first.where("similar"))
+    pairs = stored(_promising(_neighbours(_rooted(nodes, groups), TREES, STEPS), nodes).join(first, ["a", "b"], "left_anti"), "pairs")
+    sets = stored(_sets(docs, pairs.union(first.select("a", "b")), shingle), "shingles")
+    compared = stored(_compared(pairs, sets).union(first), "compared")
     groups = components(compared.where("similar"))
     more = _compared(_promising(_hub_pairs(compared, groups), nodes), sets).where("similar").select("a", "b")
     groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
-    known = nodes.select("node").join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    known = _rooted(nodes, groups).select("node", "root")
     pairs = stored(_pairs_between_groups(docs, known, shingle), "pairs-between-groups")
     more = _compared(pairs, _sets(docs, pairs, shingle)).where("similar").select("a", "b")
     groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))

@@ -151,6 +151,19 @@ def test_large_family_of_edited_copies(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(root.tolist()))
 
 
+def test_connected_texts_are_not_compared_again(spark):
+    signature = bytes(range(256))
+    made = [(i, i % 2, signature) for i in range(40)]
+    nodes = spark.createDataFrame(made, "node long, root long, signature binary")
+
+    def pairs(nodes):
+        return near_duplicates._neighbours(nodes, near_duplicates.TREES, near_duplicates.STEPS)
+
+    assert pairs(nodes.where("root = 0")).count() == 0
+    found = pairs(nodes).collect()
+    assert found and all((row["a"] + row["b"]) % 2 for row in found)
+
+
 def test_benchmark_copies(spark, empty):
     question = "Tom has 12 apples and gives 5 of them to Mary before walking 3 miles back to the old farm"
     other = question.replace("Tom", "Anna").replace("12", "40").replace("5", "7").replace("3 miles", "9 km")
