@@ -13,6 +13,7 @@ and copies with a single changed value, are found word for word.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.llm.bits import key_filter, may_hold
-from flatlake.llm.words import NOT_ALPHANUMERIC, Batch, map_texts, span_hashes
+from flatlake.llm.words import NOT_ALPHANUMERIC, PIECE_BYTES, Batch, map_texts, span_hashes
 
 WINDOW = 8
 # Windows in a row that prove a copy (13 words), unless the whole item has fewer.
@@ -95,16 +96,15 @@ def _capitals(texts: list[str], lower: Batch) -> np.ndarray:
     return (byte != small) | ((byte >= 0xC0) & (batch.bytes[batch.start + 1] != lower.bytes[lower.start + 1]))
 
 
-def _runs(batch: Batch, lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words, lengths and hashes of all runs of words with the given lengths.
+def _runs(batch: Batch, lengths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """First words, lengths and hashes of all runs of words, one of the given lengths after the other.
 
     Runs shorter than ``LEAST_ITEM`` are whole texts.
     """
     words, counts = batch.word_hashes(), batch.counts
-    starts = [batch.window_starts(n) if n >= LEAST_ITEM else batch.first[:-1][counts == n] for n in lengths]
-    at = np.concatenate([np.zeros(0, np.int64), *starts])
-    size = np.repeat(np.array(lengths, np.int64), [len(s) for s in starts])
-    return at, size, span_hashes(words, at, at + size)
+    for n in lengths:
+        at = batch.window_starts(n) if n >= LEAST_ITEM else batch.first[:-1][counts == n]
+        yield at, np.full(len(at), n), span_hashes(words, at, at + n)
 
 
 ROW = "id long, key long, run int, start long, slots array<string>"
@@ -134,16 +134,16 @@ def _rows(texts: DataFrame, lengths: list[int] | None = None, held=None) -> Data
             template = Template(batch, capitals)
             at, key = template.windows()
             add(template, template.owner[at], key, np.zeros(len(at), np.int64), at, at)
-        at, run, key = _runs(batch, lengths or list(range(1, EQUAL_WORDS + 1)))
-        if lengths is None:
-            own = run == np.minimum(batch.counts, EQUAL_WORDS)[batch.owner[at]]
-            at, run, key = at[own], run[own], key[own]
-        add(template, batch.owner[at], key, run, template.place[at])
+        for at, run, key in _runs(batch, lengths or list(range(1, EQUAL_WORDS + 1))):
+            if lengths is None:
+                own = run == np.minimum(batch.counts, EQUAL_WORDS)[batch.owner[at]]
+                at, run, key = at[own], run[own], key[own]
+            add(template, batch.owner[at], key, run, template.place[at])
         owner, key, run, start = (np.concatenate(column) for column in list(zip(*found))[:4])
         slots = pa.array([values for *_, some in found for values in some], pa.list_(pa.string()))
         return {"id": part.column("id").take(pa.array(owner)), "key": key, "run": pa.array(run, pa.int32()), "start": start, "slots": slots}
 
-    return map_texts(texts, ROW, cut)
+    return map_texts(texts, ROW, cut, PIECE_BYTES)
 
 
 def _agreeing(windows: list) -> tuple[int, bool]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from flatlake.llm.bits import key_filter, may_hold
 from flatlake.llm.components import components
 from flatlake.llm.store import stored
-from flatlake.llm.words import Batch, map_texts, mix, span_hashes
+from flatlake.llm.words import PIECE_BYTES, Batch, map_texts, mix, span_hashes
 
 # Words of a shingle, unless the caller asks for others.
 SHINGLE = 5
@@ -92,7 +92,7 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
             "signature": pa.array([row.tobytes() for row in signatures(shingles, first)], pa.binary()),
         }
 
-    return map_texts(docs.select("doc_id", "text"), "doc_id long, n_shingles long, set_a long, set_b long, signature binary", describe)
+    return map_texts(docs.select("doc_id", "text"), "doc_id long, n_shingles long, set_a long, set_b long, signature binary", describe, PIECE_BYTES)
 
 
 def _neighbours(nodes: DataFrame, trees: int, steps: tuple[int, ...]) -> DataFrame:
@@ -153,7 +153,7 @@ def _sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
         return {"node": part.column("doc_id"), "shingles": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))}
 
     keyed = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
-    return map_texts(keyed, "node long, shingles array<long>", collect)
+    return map_texts(keyed, "node long, shingles array<long>", collect, PIECE_BYTES)
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -192,7 +192,7 @@ def _frequencies(docs: DataFrame, size: int) -> Broadcast:
         return {"slot": slots.view(np.int64), "n": n}
 
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(RARITY_PART)) == 0).select("text")
-    found = map_texts(some, "slot long, n long", count).groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    found = map_texts(some, "slot long, n long", count, PIECE_BYTES).groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
     table = np.zeros(1 << RARITY_BITS, np.uint8)
     table[found.column("slot").to_numpy()] = np.minimum(8 * np.log2(found.column("n").to_numpy()), 255)
     return docs.sparkSession.sparkContext.broadcast(table)
@@ -212,7 +212,7 @@ def _rarest(docs: DataFrame, size: int) -> DataFrame:
         offsets = np.concatenate([[0], np.cumsum(taken)])
         return {"node": part.column("doc_id"), "n": n, "keys": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.view(np.int64)))}
 
-    return map_texts(docs.where("doc_id is not null").select("doc_id", "text"), "node long, n long, keys array<long>", choose)
+    return map_texts(docs.where("doc_id is not null").select("doc_id", "text"), "node long, n long, keys array<long>", choose, PIECE_BYTES)
 
 
 def _pairs_between_groups(docs: DataFrame, roots: DataFrame, size: int) -> DataFrame:

@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 
 from flatlake.llm.bits import key_filter, may_hold
 from flatlake.llm.store import stored
-from flatlake.llm.words import map_texts, span_hashes
+from flatlake.llm.words import PIECE_BYTES, map_texts, span_hashes
 
 # Bits of the filter of shared anchors that every task holds: 16 MB.
 FILTER_BITS = 27
 # Bits of the filter of documents that hold repeated runs: 2 MB.
 DOC_FILTER_BITS = 24
-# Texts are handled together up to this many bytes: hashes of their runs take many times as much.
-PIECE_BYTES = 1 << 18
 # Column names that no table of documents has.
 KEY, DOC, STARTS = "__document_key", "__document", "__run_starts"
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 
 # Texts are handled together up to this many bytes; a longer text comes alone.
 CHUNK_BYTES = 1 << 20
+# The same for steps that keep many hashes of every word.
+PIECE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -48,7 +50,7 @@ class Powers:
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Powers 0 to ``n`` at least."""
         if n >= len(self.up):
-            table = np.ones((2, 1 << max(20, int(n).bit_length())), np.uint64)
+            table = np.ones((2, 1 << max(16, int(n).bit_length())), np.uint64)
             table[0, 1:], table[1, 1:] = _BASE, _INVERSE
             self.up, self.down = np.multiply.accumulate(table, axis=1)
         return self.up, self.down

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flatlake.llm import decontamination, lines, near_duplicates, repetition, sampling, substrings
 from flatlake.llm.language_model import score_texts
+from flatlake.llm.words import Batch
 
 SCHEMA = "doc_id long, text string, lang string, source string, doc string, starts int, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -164,6 +166,19 @@ def test_connected_texts_are_not_compared_again(spark):
     assert found and all((row["a"] + row["b"]) % 2 for row in found)
 
 
+def test_runs_of_many_lengths_take_little_memory():
+    batch = Batch(["word " * 50_000])
+    tracemalloc.start()
+    try:
+        n = sum(len(at) for at, _, _ in decontamination._runs(batch, list(range(5, 14))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == sum(50_000 - size + 1 for size in range(5, 14))
+    # Less than the places, lengths and hashes of all runs together.
+    assert peak < 3 * 8 * n
+
+
 def test_benchmark_copies(spark, empty):
     question = "Tom has 12 apples and gives 5 of them to Mary before walking 3 miles back to the old farm"
     other = question.replace("Tom", "Anna").replace("12", "40").replace("5", "7").replace("3 miles", "9 km")
