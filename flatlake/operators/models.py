@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from flatlake.functions.numeric import positive, valid_price
 from flatlake.functions.stats import exact_median
 from flatlake.functions.text import normalize_town, storey_high, storey_low
+from flatlake.llm.store import stored
 
 # The per-town solver runs in Python workers; ship it by value so workers need
 # no installed copy of this package.
@@ -175,6 +176,9 @@ def town_price_clusters(resale: DataFrame, k: int = 4, seed: int = 7) -> DataFra
     ratio) to the median of all towns that year. A town's vector is its
     relative level per year (missing years take the town's mean level), its
     mean level and its yearly growth; towns are grouped with k-means.
+
+    K-means reads its input many times, so the sales are reduced to one stored row
+    per town before it starts.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -185,11 +189,12 @@ def town_price_clusters(resale: DataFrame, k: int = 4, seed: int = 7) -> DataFra
     rows = (resale.where(F.col("town").isNotNull())
             .select(normalize_town(F.col("town")).alias("town"), F.year("month").alias("year"), psm.alias("psm"))
             .where(F.col("psm").isNotNull()))
+    rows = stored(rows, "square-metre-prices")
     town_year = rows.groupBy("town", "year").agg(exact_median(F.col("psm")).alias("m"))
     all_year = rows.groupBy("year").agg(exact_median(F.col("psm")).alias("m_all"))
-    rel = town_year.join(all_year, "year").select(
-        "town", "year", F.log(F.col("m") / F.col("m_all")).alias("rel"), F.log("m").alias("lm"))
-    years = sorted(r["year"] for r in all_year.select("year").collect())
+    rel = stored(town_year.join(all_year, "year").select(
+        "town", "year", F.log(F.col("m") / F.col("m_all")).alias("rel"), F.log("m").alias("lm")), "town-levels")
+    years = sorted(r["year"] for r in rel.select("year").distinct().collect())
     per_town = rel.groupBy("town").agg(
         F.map_from_entries(F.collect_list(F.struct("year", "rel"))).alias("by_year"),
         F.avg("rel").alias("level"),
@@ -197,10 +202,10 @@ def town_price_clusters(resale: DataFrame, k: int = 4, seed: int = 7) -> DataFra
         F.count(F.lit(1)).cast("int").alias("n_years"),
     )
     level_per_year = [F.coalesce(F.col("by_year")[y], F.col("level")) for y in years]
-    vec = per_town.select(
+    vec = stored(per_town.select(
         "town", "level", F.coalesce("trend", F.lit(0.0)).alias("trend"), "n_years",
         array_to_vector(F.array(*level_per_year, F.col("level"),
-                                F.coalesce(F.col("trend"), F.lit(0.0)) * 10)).alias("features"))
+                                F.coalesce(F.col("trend"), F.lit(0.0)) * 10)).alias("features")), "town-vectors")
     n = vec.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(vec)

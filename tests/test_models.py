@@ -101,3 +101,22 @@ def test_price_model_takes_any_number_of_towns(spark):
         "CAST(5000 * (60 + id % 40) AS float) AS resale_price")
     found = predict(fit_price_model(rows), rows)
     assert found.where("predicted_price > 0 AND predicted_price < double('inf')").count() == 10_000
+
+
+def _counted(spark, sales):
+    """The ``sales``, and a count of the rows that have been read from them."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return spark.createDataFrame(sales, RESALE_SCHEMA).mapInArrow(count, RESALE_SCHEMA), read
+
+
+def test_clusters_read_the_sales_once(spark):
+    sales = [_sale(f"TOWN {n}", "1", dt.date(year, 1, 1), 1000.0 * n * (year - 2000)) for n in range(1, 6) for year in (2010, 2011)]
+    resale, read = _counted(spark, sales)
+    assert len(models.town_price_clusters(resale, k=2).collect()) == 5
+    assert read.value == len(sales)
