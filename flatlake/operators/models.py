@@ -33,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Knots of the time trend, as months since 1990-01.
 TREND_KNOTS = [m * 12 for m in (5, 10, 15, 20, 25, 30, 32)]
 CATEGORIES = ["town", "flat_type", "model_key"]
+NUMBERS = ["log_area", "lease_year", "log_storey", "t"] + [f"t_{k}" for k in TREND_KNOTS]
 
 
 def month_index(month: Column) -> Column:
@@ -74,8 +75,7 @@ def feature_pipeline() -> Pipeline:
            for c in CATEGORIES]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES],
                         outputCols=[f"{c}_v" for c in CATEGORIES], handleInvalid="keep")
-    numeric = ["log_area", "lease_year", "log_storey", "t"] + [f"t_{k}" for k in TREND_KNOTS]
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES] + numeric,
+    vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES] + NUMBERS,
                           outputCol="features")
     return Pipeline(stages=[*idx, enc, vec])
 
@@ -103,7 +103,7 @@ def fit_price_model(train: DataFrame) -> PipelineModel:
     """
     from pyspark import StorageLevel
 
-    rows = features(train).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = features(train).select(*CATEGORIES, *NUMBERS, "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         prep = feature_pipeline().fit(rows)
         assembled = prep.transform(rows).select("features", "label").persist(
@@ -149,13 +149,14 @@ def anomaly_scores(model: PipelineModel, resale: DataFrame) -> DataFrame:
     The centre and spread are the median and the median absolute deviation of
     the residuals (two scalars from ``percentile_approx``, merged map-side).
     Sales the model cannot price (no valid price, town, type or area) keep a
-    NULL score.
+    NULL score. The predictions are written once, as both scalars and the
+    scores need them.
     """
     ok = eligible_condition()
     keep = ["month", "town", "flat_type", "block", "street_name", "storey_range",
             "floor_area_sqm", "flat_model", "resale_price"]
-    scored = predict(model, resale.where(ok)).withColumn(
-        "residual", F.col("label") - F.col("prediction"))
+    scored = stored(predict(model, resale.where(ok)).select(
+        *keep, "predicted_price", (F.col("label") - F.col("prediction")).alias("residual")), "predictions")
     centre = scored.agg(F.percentile_approx("residual", 0.5, 10_000)).first()[0]
     mad = scored.agg(F.percentile_approx(F.abs(F.col("residual") - F.lit(centre)), 0.5,
                                          10_000)).first()[0]

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatlake.llm.store import stored
 from flatlake.operators import approx, forecast, rebuild
 from flatlake.plans.tables import LAKE_AS_OF, resale_table
 from flatlake.session import scratch_dir
@@ -73,7 +74,7 @@ def price_model(spark: SparkSession, source_dir: str, model_dir: str | None = No
 def price_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every sale by how far its price is from a model of all sales."""
     models = _models()
-    table = resale_table(spark, source_dir)
+    table = stored(resale_table(spark, source_dir), "sales")
     model = models.fit_price_model(models.eligible(table))
     return models.anomaly_scores(model, table)
 

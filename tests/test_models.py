@@ -120,3 +120,14 @@ def test_clusters_read_the_sales_once(spark):
     resale, read = _counted(spark, sales)
     assert len(models.town_price_clusters(resale, k=2).collect()) == 5
     assert read.value == len(sales)
+
+
+def test_scores_predict_each_sale_once(spark):
+    sales = [_sale("A", str(n), dt.date(2010 + n % 9, 1, 1), 1000.0 * (90 + n), 60.0 + n) for n in range(40)]
+    sales.append(_sale("A", "99", dt.date(2012, 1, 1), None))
+    resale, read = _counted(spark, sales)
+    model = models.fit_price_model(models.eligible(spark.createDataFrame(sales, RESALE_SCHEMA)))
+    found = models.anomaly_scores(model, resale).collect()
+    assert [r["block"] for r in found if r["score"] is None] == ["99"] and len(found) == 41
+    # Once for those with a price, once for the others.
+    assert read.value == 2 * len(sales)
