@@ -34,6 +34,13 @@ def test_top_k_limits_groups_before_the_shuffle(spark, sf_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_records_meet_before_they_are_grouped(spark, sf_dir):
+    # Grouped where they are read, a task would hold all records of its part of a file.
+    plan = _plan(raw_zone.cross_batch_duplicates(spark, sf_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rindex("Aggregate(") < plan.index("Exchange hashpartitioning")
+
+
 def test_stored_table_prunes_months_and_sorts_files(spark, sf_dir, tmp_path):
     path = str(tmp_path / "table")
     write_month_table(resale_table(spark, sf_dir), path)
