@@ -228,15 +228,17 @@ def repeat_sale_pairs(resale: DataFrame) -> DataFrame:
     cond = valid_price(F.col("resale_price")).isNotNull() & positive(F.col("floor_area_sqm"))
     for c in FLAT_KEY:
         cond = cond & F.col(c).isNotNull()
-    per_month = (resale.where(cond)
-                 .groupBy(*FLAT_KEY, "month")
-                 .agg(F.avg(F.log(F.col("resale_price").cast("double")
-                                  / F.col("floor_area_sqm").cast("double"))).alias("lp")))
+    ratio = F.log(F.col("resale_price").cast("double") / F.col("floor_area_sqm").cast("double"))
+    # All sales of a flat meet in one task, whose one sort serves both windows. A hash
+    # table of flats and months would grow with the part of a file that a task reads.
+    sales = resale.where(cond).select(*FLAT_KEY, "month", ratio.alias("ratio")).repartition(*FLAT_KEY)
+    means = sales.withColumn("lp", F.avg("ratio").over(Window.partitionBy(*FLAT_KEY, "month")))
     w = Window.partitionBy(*FLAT_KEY).orderBy("month")
-    return (per_month.select("town", "month", "lp",
-                             F.lag("month").over(w).alias("prev_month"),
-                             F.lag("lp").over(w).alias("prev_lp"))
-            .where(F.col("prev_month").isNotNull())
+    # The first sale of a month follows one of the flat's previous month.
+    return (means.select("town", "month", "lp",
+                         F.lag("month").over(w).alias("prev_month"),
+                         F.lag("lp").over(w).alias("prev_lp"))
+            .where(F.col("prev_month") < F.col("month"))
             .select("town", month_index(F.col("prev_month")).alias("t1"),
                     month_index(F.col("month")).alias("t2"),
                     (F.col("lp") - F.col("prev_lp")).alias("y")))

@@ -54,6 +54,15 @@ def test_repeat_sales_index_recovers_known_index(spark):
         assert math.isclose(got[m], 100 * v, rel_tol=1e-4), (m, got[m])
 
 
+def test_sales_of_one_month_count_as_their_mean(spark):
+    # Made-up sales of one flat: three in January, two of them alike, then two in March.
+    jan, mar = dt.date(2020, 1, 1), dt.date(2020, 3, 1)
+    rows = [_sale("TESTTOWN", "B1", m, p) for m, p in [(jan, 1e5), (mar, 9e5), (jan, 1e5), (jan, 8e5), (mar, 4e5)]]
+    pairs = models.repeat_sale_pairs(spark.createDataFrame(rows, RESALE_SCHEMA)).collect()
+    assert [(p["town"], p["t2"] - p["t1"]) for p in pairs] == [("TESTTOWN", 2)]
+    assert math.isclose(pairs[0]["y"], math.log(6e5 / 2e5), abs_tol=1e-9)
+
+
 def test_compounded_check_on_constant_rate(spark):
     start = dt.date(2021, 1, 4)
     days = [start + dt.timedelta(days=i) for i in range(240)

@@ -4,7 +4,7 @@ import glob
 
 import pyarrow.parquet as pq
 
-from flatlake.operators import analytics
+from flatlake.operators import analytics, models
 from flatlake.plans import raw_zone, reports
 from flatlake.plans.tables import resale_table
 from flatlake.sinks.lake import read_month_table, write_month_table
@@ -41,6 +41,11 @@ def test_records_meet_before_they_are_grouped(spark, sf_dir):
     assert plan.rindex("Aggregate(") < plan.index("Exchange hashpartitioning")
 
 
+def test_sale_pairs_need_one_shuffle_and_no_hash_table(spark, sf_dir):
+    plan = _plan(models.repeat_sale_pairs(resale_table(spark, sf_dir)))
+    assert plan.count("Exchange hashpartitioning(town") == 1 and "Aggregate(keys=[town" not in plan
+
+
 def test_stored_table_prunes_months_and_sorts_files(spark, sf_dir, tmp_path):
     path = str(tmp_path / "table")
     write_month_table(resale_table(spark, sf_dir), path)
