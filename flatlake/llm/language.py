@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.llm.folds import held_out, sample_of_each
-from flatlake.llm.words import BYTE_VALUES, NOT_ALPHANUMERIC, Batch, map_texts, mix, span_hashes
+from flatlake.llm.words import BYTE_VALUES, NOT_ALPHANUMERIC, PIECE_BYTES, Batch, map_texts, mix, span_hashes
 
 # Training takes excerpts of this many characters from at most this many documents of each language.
 TRAINING_ROWS = 750
@@ -193,7 +193,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return {**{k: part.column(k) for k in columns}, "lang_pred": pa.array(names, pa.string()), "score": np.clip(shares, 0, 1)}
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
-    return map_texts(docs, f"{schema}, lang_pred string, score double", detect)
+    return map_texts(docs, f"{schema}, lang_pred string, score double", detect, PIECE_BYTES)
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.llm.spans import STARTS, Units, covered, repeated_runs, with_starts
-from flatlake.llm.words import Batch, map_texts, span_hashes
+from flatlake.llm.spans import STARTS, Units, covered, map_with_starts, repeated_runs
+from flatlake.llm.words import Batch, span_hashes
 
 RUN = 3
 # Words from which one or two lines are a passage.
@@ -87,4 +87,4 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     passages = repeated_runs(docs, line_passages, 1, 1, within=True).select("doc", F.transform("starts", lambda s: -1 - s).alias("starts"))
     runs = repeated_runs(docs, winnowed_lines, RUN, 1, within=True).union(passages)
     runs = runs.groupBy("doc").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    return map_texts(with_starts(docs, runs), f"{schema}, n_lines long, n_removed long", clean)
+    return map_with_starts(docs, runs, f"{schema}, n_lines long, n_removed long", clean)

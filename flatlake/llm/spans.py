@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flatlake.llm.bits import key_filter, may_hold
 from flatlake.llm.store import stored
-from flatlake.llm.words import PIECE_BYTES, map_texts, span_hashes
+from flatlake.llm.words import PIECE_BYTES, map_texts, slices, span_hashes
 
 # Bits of the filter of shared anchors that every task holds: 16 MB.
 FILTER_BITS = 27
@@ -86,26 +86,30 @@ def repeated_runs(docs: DataFrame, find: Callable[[list], Units], size: int, anc
     return later.groupBy("doc").agg(F.collect_list("start").alias("starts"))
 
 
-def with_starts(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """``docs`` with the column ``STARTS`` of its repeated runs, null where it has none.
+def map_with_starts(docs: DataFrame, runs: DataFrame, schema: str, function: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+    """Apply ``function`` to pieces of ``docs`` with the column ``STARTS`` of their repeated runs, null where there are none.
 
-    Only the texts that may have runs are sent to meet them.
+    Only the texts that may have runs are sent to meet them. The others are handled
+    where they are read, so that no task needs two Python processes at a time.
     """
     runs = stored(runs.select(F.col("doc").alias(DOC), F.col("starts").alias(STARTS)), "repeated-runs")
     table = key_filter(runs.select(F.xxhash64(DOC).alias("key")), DOC_FILTER_BITS)
     key = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     keyed = docs.withColumn(KEY, F.xxhash64(key))
 
-    def among(wanted: bool) -> DataFrame:
-        def pick(batches):
-            for part in batches:
-                held = may_hold(table.value, part.column(KEY).to_numpy().view(np.uint64))
-                yield part.filter(pa.array(held == wanted))
+    def pick(batches, wanted=True):
+        for part in batches:
+            held = may_hold(table.value, part.column(KEY).to_numpy().view(np.uint64))
+            yield part.filter(pa.array(held == wanted))
 
-        return keyed.mapInArrow(pick, keyed.schema)
+    def others(batches):
+        for batch in pick(batches, wanted=False):
+            for part in slices(batch.append_column(STARTS, pa.nulls(batch.num_rows, pa.list_(pa.int32())))):
+                yield pa.RecordBatch.from_pydict(function(part))
 
-    met = among(True).join(runs, key == F.col(DOC), "left").drop(DOC, KEY)
-    return met.unionByName(among(False).withColumn(STARTS, F.lit(None).cast("array<int>")).drop(KEY))
+    # A merge join, as a broadcast one would run in the same task as both functions.
+    met = keyed.mapInArrow(pick, keyed.schema).join(runs.hint("merge"), key == F.col(DOC), "left").drop(DOC, KEY)
+    return map_texts(met, schema, function).union(keyed.mapInArrow(others, schema))
 
 
 def covered(n: int, starts: list | None, size: int) -> np.ndarray:

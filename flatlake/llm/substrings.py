@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flatlake.llm.spans import STARTS, Units, covered, repeated_runs, with_starts
-from flatlake.llm.words import Batch, map_texts
+from flatlake.llm.spans import STARTS, Units, covered, map_with_starts, repeated_runs
+from flatlake.llm.words import Batch
 
 RUN = 50
 PERIOD = 31
@@ -57,4 +57,4 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     docs = docs.select("doc_id", "text")
     runs = repeated_runs(docs, cover_anchors, RUN, ANCHOR, within=False)
-    return map_texts(with_starts(docs, runs), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string", remove)
+    return map_with_starts(docs, runs, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string", remove)

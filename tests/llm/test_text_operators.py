@@ -244,3 +244,17 @@ def test_language_model_base(docs, rows):
     expected = sorted((len(own), sum(counts[t] > 0 for t in own), total, round(sum(np.log10((counts[t] + 1) / (total + distinct + 1)) for t in own), 4)) for own in tokens)
     found = sorted((r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 4)) for r in score_texts(docs).collect())
     assert np.allclose(found, expected)
+
+
+def test_no_task_runs_two_python_functions_at_a_time(spark):
+    docs = spark.createDataFrame(made_up_texts(), SCHEMA)
+    for cleaned in (lines.remove_repeated_lines(docs), substrings.remove_repeated_passages(docs)):
+        above = []  # depth of each Python step that has no shuffle below it yet
+        for line in cleaned._jdf.queryExecution().executedPlan().toString().splitlines():
+            depth = len(line) - len(line.lstrip(" :+-*"))
+            above = [d for d in above if d < depth]
+            if "Exchange" in line:
+                above = []
+            elif "MapInArrow" in line:
+                assert not above, line
+                above.append(depth)
